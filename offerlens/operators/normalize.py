@@ -16,11 +16,8 @@ from ..functions.skills import tag_skills
 from ..schemas import CURATED_COLUMNS
 from ..vocab import DEFAULT_SKILLS, SOURCE_FT, SOURCE_WTTJ
 
-NULL_S = F.lit(None).cast("string")
-
-
-def ft_first_nested(df: DataFrame) -> Column:
-    return P.first_field("formations", "niveauLibelle")
+def null_string() -> Column:
+    return F.lit(None).cast("string")
 
 
 def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = True) -> DataFrame:
@@ -36,7 +33,7 @@ def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = Tr
         ville.alias("ville"),
         ville.alias("region"),
         P.contract_label(F.col("typeContrat"), F.lit(SOURCE_FT)).alias("type_contrat"),
-        NULL_S.alias("remote"),
+        null_string().alias("remote"),
         P.experience_years("experienceLibelle").alias("experience_annees"),
         F.col(f"{salary}.salaire_min").alias("salaire_min"),
         F.col(f"{salary}.salaire_max").alias("salaire_max"),
@@ -46,7 +43,7 @@ def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = Tr
         P.first_field("formations", "niveauLibelle").alias("niveau_etudes"),
         F.col("description").alias("description_full"),
         P.iso_calendar_date("dateCreation").alias("date_publication"),
-        NULL_S.alias("url_publique"),
+        null_string().alias("url_publique"),
         F.col("date").alias("date_partition"),
         tag_skills(F.col("description"), skills).alias("skills_nlp"),
         X.fingerprint(titre, entreprise, ville).alias("dedup_key"),
@@ -77,7 +74,7 @@ def normalize_wttj(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool =
         F.lit("annuel").alias("salaire_periode"),
         P.first_field("sectors", "parent_name").alias("secteur"),
         F.col("organization.nb_employees").try_cast("int").cast("string").alias("taille_entreprise"),
-        NULL_S.alias("niveau_etudes"),
+        null_string().alias("niveau_etudes"),
         F.col(desc).alias("description_full"),
         P.iso_calendar_date("published_at").alias("date_publication"),
         F.col("url_publique"),
@@ -99,9 +96,9 @@ def first_nested_values(ft: DataFrame, wttj: DataFrame) -> DataFrame:
     """Education (FT) and city, state, sector (WTTJ) from first array elements."""
     f = ft.select(F.lit(SOURCE_FT).alias("source"), F.col("id").alias("job_id"), "date", "landed_at",
                   P.first_field("formations", "niveauLibelle").alias("niveau_etudes"),
-                  NULL_S.alias("ville"), NULL_S.alias("region"), NULL_S.alias("secteur"))
+                  null_string().alias("ville"), null_string().alias("region"), null_string().alias("secteur"))
     w = wttj.select(F.lit(SOURCE_WTTJ).alias("source"), F.col("objectID").alias("job_id"), "date", "landed_at",
-                    NULL_S.alias("niveau_etudes"),
+                    null_string().alias("niveau_etudes"),
                     P.first_field("offices", "city").alias("ville"),
                     P.first_field("offices", "state").alias("region"),
                     P.first_field("sectors", "parent_name").alias("secteur"))

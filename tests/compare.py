@@ -35,11 +35,9 @@ def norm(v):
     if isinstance(v, datetime.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, norm(x)) for k, x in v.asDict().items())
     return v
 
 
