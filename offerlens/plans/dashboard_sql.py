@@ -239,3 +239,29 @@ walk(source, job_id, dedup_key) AS (
 ),
 lab AS (SELECT source, job_id, min(dedup_key) AS cluster_id FROM walk GROUP BY 1, 2)
 SELECT source, job_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab"""
+
+SINK_CURATED_PARQUET_SQL = "SELECT * FROM offer_snapshots"
+
+SCAN_CURATED_TABLE_SQL = f"WITH {LATEST} SELECT * FROM latest"
+
+DASHBOARD_SNAPSHOT_SQL = f"""WITH k AS ({KPI_SUMMARY_SQL}),
+cov AS ({SALARY_COVERAGE_SQL}),
+emp AS ({SALARY_BY_EMPLOYER_TYPE_SQL})
+SELECT 'kpi' AS report, 'offers' AS label, CAST(offers AS DOUBLE) AS value FROM k
+UNION ALL SELECT 'kpi', 'salary_disclosed_pct', salary_disclosed_pct FROM k
+UNION ALL SELECT 'kpi', 'median_salary', median_salary FROM k
+UNION ALL SELECT 'kpi', 'full_remote_pct', full_remote_pct FROM k
+UNION ALL SELECT 'kpi', 'new_offers', new_offers FROM k
+UNION ALL SELECT 'source_mix', label, offers FROM ({SOURCE_MIX_SQL})
+UNION ALL SELECT 'contract_mix', label, offers FROM ({CONTRACT_MIX_SQL})
+UNION ALL SELECT 'remote_mix', label, offers FROM ({REMOTE_MIX_SQL})
+UNION ALL SELECT 'experience_mix', label, offers FROM ({EXPERIENCE_MIX_SQL})
+UNION ALL SELECT 'top_employers', entreprise, offers FROM ({TOP_EMPLOYERS_SQL})
+UNION ALL SELECT 'top_skills', skill, offers FROM ({TOP_SKILLS_SQL})
+UNION ALL SELECT 'salary_coverage', 'offers', plausible_offers FROM cov
+UNION ALL SELECT 'salary_coverage', 'percent', plausible_pct FROM cov
+UNION ALL SELECT 'salary_by_role', role, median_salary FROM ({SALARY_BY_ROLE_SQL})
+UNION ALL SELECT 'salary_by_employer_type', employer_type || ':median', median_salary FROM emp
+UNION ALL SELECT 'salary_by_employer_type', employer_type || ':min', min_salary FROM emp
+UNION ALL SELECT 'salary_by_employer_type', employer_type || ':max', max_salary FROM emp
+UNION ALL SELECT 'salary_by_employer_type', employer_type || ':count', offers FROM emp"""

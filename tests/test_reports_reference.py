@@ -53,6 +53,9 @@ CASES = {
     "offer_lifecycle": (D.offer_lifecycle, Q.OFFER_LIFECYCLE_SQL),
     "snapshot_diff": (D.snapshot_diff, Q.SNAPSHOT_DIFF_SQL),
     "offer_identity_clusters": (D.offer_identity_clusters, Q.OFFER_IDENTITY_CLUSTERS_SQL),
+    "sink_curated_parquet": (D.sink_curated_parquet, Q.SINK_CURATED_PARQUET_SQL),
+    "scan_curated_table": (D.scan_curated_table, Q.SCAN_CURATED_TABLE_SQL),
+    "dashboard_snapshot": (D.dashboard_snapshot, Q.DASHBOARD_SNAPSHOT_SQL),
 }
 
 
