@@ -29,13 +29,14 @@ def has_french_office(offices="offices"):
 
 def land_ft(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFrame:
     """Landed FT offers of every captured run day (failed tasks excluded, first offer per id)."""
-    items = PG.unpack_pages(pages, SOURCE_FT, page_size, skip_failed_tasks=True)
+    items = PG.unpack_pages(pages, SOURCE_FT, page_size, skip_failed_tasks=True, drop_copies=False)
     return first_offer_per_id(items, "id").select(F.col("run_date").alias("date"), *FT_RAW_COLUMNS[1:])
 
 
 def land_wttj(pages: DataFrame) -> DataFrame:
     """Landed WTTJ hits: failed tasks excluded, French offices only, URL added, first per id."""
-    items = PG.unpack_pages(pages, SOURCE_WTTJ, skip_failed_tasks=True).where(has_french_office())
+    items = (PG.unpack_pages(pages, SOURCE_WTTJ, skip_failed_tasks=True, drop_copies=False)
+             .where(has_french_office()))
     return (first_offer_per_id(items, "objectID")
             .withColumn("url_publique", public_offer_url(F.col("organization.slug"), F.col("slug")))
             .select(F.col("run_date").alias("date"), *WTTJ_RAW_COLUMNS[1:]))
@@ -79,10 +80,11 @@ def collection_audit(spark, data_dir):
 
 def dedup_by_id(spark, data_dir):
     pages = _pages(spark, data_dir)
-    ft = PG.unpack_pages(pages, SOURCE_FT).select("run_date", F.lit(SOURCE_FT).alias("source"), "task_seq",
-                                                   "page", "pos", "id")
-    wttj = PG.unpack_pages(pages, SOURCE_WTTJ).select("run_date", F.lit(SOURCE_WTTJ).alias("source"), "task_seq",
-                                                       "page", "pos", F.col("objectID").alias("id"))
+    # The first-seen aggregation is a minimum, so items of pages logged twice may stay.
+    ft = PG.unpack_pages(pages, SOURCE_FT, drop_copies=False).select(
+        "run_date", F.lit(SOURCE_FT).alias("source"), "task_seq", "page", "pos", "id")
+    wttj = PG.unpack_pages(pages, SOURCE_WTTJ, drop_copies=False).select(
+        "run_date", F.lit(SOURCE_WTTJ).alias("source"), "task_seq", "page", "pos", F.col("objectID").alias("id"))
     return first_seen_ids(ft.unionByName(wttj))
 
 
@@ -133,7 +135,7 @@ def collection_volume_by_search(spark, data_dir):
     )
     ids = []
     for source, id_col in ((SOURCE_FT, "id"), (SOURCE_WTTJ, "objectID")):
-        items = PG.unpack_pages(pages, source, skip_failed_tasks=True, keep_task_fields=True)
+        items = PG.unpack_pages(pages, source, skip_failed_tasks=True, keep_task_fields=True, drop_copies=False)
         ids.append(items.select(F.lit(source).alias("source"), "query", "region", F.col(id_col).alias("id")))
     distinct_ids = (ids[0].unionByName(ids[1]).where(F.col("id").isNotNull() & (F.col("id") != ""))
                     .groupBy(*search).agg(F.count_distinct("id").alias("distinct_ids")))

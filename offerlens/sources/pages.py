@@ -11,6 +11,14 @@ of items, whether the page ends its task) are narrow rows; they are reduced
 to one row per task with a hash aggregation, which is immune to the very
 skewed task sizes, and that task table, bounded by the number of searches
 run, is broadcast back to the pages.  Pages are never shuffled by task.
+
+Pages logged twice are identical rows.  The task facts (first ending page,
+first bad page, distinct page numbers) do not change with copies, so they
+are computed on the raw pages; only outputs that list every item remove the
+copies, and the landing jobs need not, because their first-offer-per-id
+step keeps one of identical rows anyway.  Bodies are parsed once per branch:
+the item array is exploded with ``posexplode_outer`` so Spark infers no
+extra filter that would parse the body a second time.
 """
 
 from __future__ import annotations
@@ -68,7 +76,7 @@ def page_facts(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE) ->
     else:
         bad = ~valid
         ends = F.col("page") >= F.coalesce(F.col("_env").getField("nbPages"), F.lit(0)) - 1
-    return p.select(*TASK, "query", "region", "page", "status",
+    return p.select("capture_id", *TASK, "query", "region", "page", "status",
                     valid.alias("valid"), F.coalesce(bad, F.lit(True)).alias("bad"),
                     F.coalesce(ends, F.lit(True)).alias("ends"), n.alias("items"))
 
@@ -93,12 +101,11 @@ def task_bounds(facts: DataFrame) -> DataFrame:
 
 def collection_audit(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFrame:
     """Per task: query, region, pages captured, failed, offers up to the last page."""
-    pages = distinct_captures(pages)
     out = []
     for source in (SOURCE_FT, SOURCE_WTTJ):
         facts = page_facts(pages, source, page_size)
         bounds = task_bounds(facts)
-        offers = (facts.join(F.broadcast(bounds.select(*TASK, "last_page")), TASK)
+        offers = (distinct_captures(facts).join(F.broadcast(bounds.select(*TASK, "last_page")), TASK)
                   .where(F.col("page") <= F.col("last_page"))
                   .groupBy(*TASK).agg(F.sum("items").alias("offers")))
         out.append(bounds.join(offers, TASK, "left")
@@ -109,14 +116,16 @@ def collection_audit(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFra
 
 
 def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
-                 skip_failed_tasks: bool = False, keep_task_fields: bool = False) -> DataFrame:
+                 skip_failed_tasks: bool = False, keep_task_fields: bool = False,
+                 drop_copies: bool = True) -> DataFrame:
     """One row per item on the pages up to each task's last page.
 
     Columns: run_date, task_seq, page, pos (0-based) and the item's fields.
     Pages that are not valid yield nothing.  With ``skip_failed_tasks`` a
     failed task contributes nothing at all, not even its earlier pages.
+    ``drop_copies=False`` keeps the items of pages logged twice, for
+    callers whose next step is insensitive to identical rows.
     """
-    pages = distinct_captures(pages)
     facts = page_facts(pages, source, page_size)
     bounds = task_bounds(facts).select(*TASK, "last_page", "failed")
     if skip_failed_tasks:
@@ -125,12 +134,15 @@ def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
     fields = FT_OFFER_FIELDS if source == SOURCE_FT else WTTJ_HIT_FIELDS
     field = _items_field(source)
     status = F.col("status")
-    p = (pages.where((F.col("source") == F.lit(source)) & status.isNotNull() & (status < 400))
-         .join(F.broadcast(bounds), TASK)
+    p = pages.where((F.col("source") == F.lit(source)) & status.isNotNull() & (status < 400))
+    if drop_copies:
+        p = distinct_captures(p)
+    p = (p.join(F.broadcast(bounds), TASK)
          .where(F.col("page") <= F.col("last_page"))
          .withColumn("_items", F.from_json(F.col("body"), body).getField(field)))
     extra = ["query", "region"] if keep_task_fields else []
-    return (p.select("run_date", "task_seq", "page", *extra, F.posexplode("_items").alias("pos", "_item"))
+    return (p.select("run_date", "task_seq", "page", *extra, F.posexplode_outer("_items").alias("pos", "_item"))
+            .where(F.col("pos").isNotNull())
             .select("run_date", "task_seq", "page", F.col("pos").cast("int").alias("pos"), *extra,
                     *[F.col("_item").getField(f.name).alias(f.name) for f in fields.fields]))
 
