@@ -7,7 +7,7 @@ agree on (date, offer id, landed_at) are exact copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import FT_LANDED, FT_RAW, WTTJ_LANDED, WTTJ_RAW
@@ -78,10 +78,16 @@ def write_raw_days(df: DataFrame, root: str, days=None) -> None:
     overwrite).  Days listed in ``days`` with no rows are replaced by an empty
     folder, so rerunning a day that lost its offers leaves it empty.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("date").json(root))
+    out = df
     if days:
-        present = {r[0] for r in df.select("date").distinct().collect()}
+        # The days actually written are gathered during the write (one value
+        # per day), so the landing plan is not run a second time.
+        seen = Observation("landed_days")
+        out = df.observe(seen, F.collect_set("date").alias("days"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date").json(root))
+    if days:
+        present = set(seen.get.get("days") or [])
         empty = df.limit(0).drop("date")
         for d in sorted(set(days) - present):
             empty.write.mode("overwrite").json(f"{root.rstrip('/')}/date={d}")
