@@ -265,3 +265,16 @@ UNION ALL SELECT 'salary_by_employer_type', employer_type || ':median', median_s
 UNION ALL SELECT 'salary_by_employer_type', employer_type || ':min', min_salary FROM emp
 UNION ALL SELECT 'salary_by_employer_type', employer_type || ':max', max_salary FROM emp
 UNION ALL SELECT 'salary_by_employer_type', employer_type || ':count', offers FROM emp"""
+
+OFFER_LISTING_SQL = f"""WITH {LATEST}
+SELECT job_id, source, dedup_key,
+  CASE WHEN coalesce(date_publication >= DATE '2024-01-31' - INTERVAL 2 DAY, false) THEN 'NEW' ELSE '' END AS badge,
+  '<a href="' || {_HTML.format(x=_LINK)} || '" target="_blank">' || {_HTML.format(x="coalesce(titre, '')")} || '</a>' AS anchor,
+  strftime(date_publication, '%d/%m/%Y') AS date_text, entreprise, ville, {CONTRACT_GROUP} AS contract_group,
+  CASE WHEN salaire_min IS NULL OR salaire_min = 0 THEN 'N/R'
+       WHEN salaire_max IS NULL OR salaire_max = 0 THEN format('{{:,}}', salaire_min) || ' €'
+       ELSE format('{{:,}}', salaire_min) || '-' || format('{{:,}}', salaire_max) || ' €' END AS salary_text,
+  CASE WHEN {REMOTE_MIX_LABEL} = 'Non renseigné' THEN 'N/R' ELSE {REMOTE_MIX_LABEL} END AS remote_label,
+  {BAND} AS band,
+  CASE WHEN len(skills_nlp) = 0 THEN 'N/R' ELSE array_to_string(skills_nlp[1:4], ', ') END AS skills_text
+FROM latest"""

@@ -56,6 +56,7 @@ CASES = {
     "sink_curated_parquet": (D.sink_curated_parquet, Q.SINK_CURATED_PARQUET_SQL),
     "scan_curated_table": (D.scan_curated_table, Q.SCAN_CURATED_TABLE_SQL),
     "dashboard_snapshot": (D.dashboard_snapshot, Q.DASHBOARD_SNAPSHOT_SQL),
+    "offer_listing": (D.offer_listing, Q.OFFER_LISTING_SQL),
 }
 
 
@@ -72,7 +73,7 @@ def test_matches_reference_sql(spark, sf001, con, name):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", ["kpi_summary", "region_mix", "salary_by_region", "skills_by_role",
-                                  "classify_employer", "offer_link", "format_salary", "latest_offers",
+                                  "classify_employer", "offer_link", "format_salary", "latest_offers", "offer_listing",
                                   "snapshot_diff", "offer_identity_clusters", "daily_market_trend"])
 def test_matches_reference_sql_other_tables(spark, data_root, name, scale):
     import os
