@@ -6,11 +6,11 @@ Skills are tested independently, so overlapping matches all count:
 "azure synapse" yields "azure", "synapse" and "azure synapse".
 
 Plan: skills made only of word characters are found by splitting the text
-once on non-word runs and intersecting the tokens with the vocabulary (a hash
-set lookup, independent of the vocabulary size).  Only the few skills that
-hold spaces or punctuation ("ci/cd", "power bi") need a regex, and each is
-guarded by a cheap ``contains`` test.  One alternation regex would be wrong:
-it cannot report overlapping matches.
+once on non-word runs and keeping the tokens found in the vocabulary (a
+hash-set membership test per token, independent of the vocabulary size).
+Only the few skills that hold spaces or punctuation ("ci/cd", "power bi")
+need a regex, and each is guarded by a cheap ``contains`` test.  One
+alternation regex would be wrong: it cannot report overlapping matches.
 """
 
 from __future__ import annotations
@@ -38,11 +38,21 @@ def split_vocabulary(skills) -> tuple[list[str], list[str]]:
     return words, phrases
 
 
-def tag_skills(text, skills=DEFAULT_SKILLS) -> Column:
-    """Distinct matched skills, ascending by code point; [] for NULL or ''."""
-    src = F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+def skill_text(text) -> Column:
+    """The text skills are searched in: lower-cased, NULL as ''."""
+    return F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
+def tag_skills(text, skills=DEFAULT_SKILLS, lowered: bool = False) -> Column:
+    """Distinct matched skills, ascending by code point; [] for NULL or ''.
+
+    With ``lowered`` the input is already ``skill_text``; projecting it once
+    in its own column lets every pattern read it without lower-casing again.
+    """
+    src = (F.col(text) if isinstance(text, str) else text) if lowered else skill_text(text)
     words, phrases = split_vocabulary(skills)
-    found = F.array_intersect(F.split(src, NON_WORD_RUN), F.array(*[F.lit(w) for w in words])) if words \
+    vocab = set(words)
+    found = F.filter(F.split(src, NON_WORD_RUN), lambda tok: tok.isin(*vocab)) if words \
         else F.array().cast("array<string>")
     if phrases:
         hits = [

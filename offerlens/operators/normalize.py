@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from ..functions import text as X
-from ..functions.skills import tag_skills
+from ..functions.skills import skill_text, tag_skills
 from ..schemas import CURATED_COLUMNS
 from ..vocab import DEFAULT_SKILLS, SOURCE_FT, SOURCE_WTTJ
 
@@ -23,7 +23,8 @@ def null_string() -> Column:
 def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = True) -> DataFrame:
     """FT landed rows as curated rows (salary, experience, contract, skills, key)."""
     salary = "_salary"
-    out = df.withColumn(salary, P.salary_from_text(F.col("salaire.libelle")))
+    out = (df.withColumn(salary, P.salary_from_text(F.col("salaire.libelle")))
+           .withColumn("_skill_text", skill_text("description")))
     titre, entreprise, ville = F.col("intitule"), F.col("entreprise.nom"), F.col("lieuTravail.libelle")
     cols = [
         F.col("id").alias("job_id"),
@@ -45,7 +46,7 @@ def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = Tr
         P.iso_calendar_date("dateCreation").alias("date_publication"),
         null_string().alias("url_publique"),
         F.col("date").alias("date_partition"),
-        tag_skills(F.col("description"), skills).alias("skills_nlp"),
+        tag_skills("_skill_text", skills, lowered=True).alias("skills_nlp"),
         X.fingerprint(titre, entreprise, ville).alias("dedup_key"),
     ]
     if keep_landed_at and "landed_at" in df.columns:
@@ -56,7 +57,8 @@ def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = Tr
 def normalize_wttj(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = True) -> DataFrame:
     """WTTJ landed rows as curated rows (annual salaries, remote, description, key)."""
     desc = "_description"
-    out = df.withColumn(desc, X.build_description("key_missions", "profile"))
+    out = (df.withColumn(desc, X.build_description("key_missions", "profile"))
+           .withColumn("_skill_text", skill_text(desc)))
     titre, entreprise = F.col("name"), F.col("organization.name")
     ville = P.first_field("offices", "city")
     cols = [
@@ -79,7 +81,7 @@ def normalize_wttj(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool =
         P.iso_calendar_date("published_at").alias("date_publication"),
         F.col("url_publique"),
         F.col("date").alias("date_partition"),
-        tag_skills(F.col(desc), skills).alias("skills_nlp"),
+        tag_skills("_skill_text", skills, lowered=True).alias("skills_nlp"),
         X.fingerprint(titre, entreprise, ville).alias("dedup_key"),
     ]
     if keep_landed_at and "landed_at" in df.columns:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from ..functions import text as X
+from ..functions.skills import skill_text
 from ..functions.skills import tag_skills as tag_skills_expr
 from ..operators import normalize as N
 from ..session import table_path
@@ -66,8 +67,8 @@ def build_description(spark, data_dir):
 
 
 def tag_skills(spark, data_dir, skills=DEFAULT_SKILLS):
-    return distinct_landed(_ft(spark, data_dir), FT_ID).select(
-        "id", "date", "landed_at", tag_skills_expr("description", skills).alias("skills_nlp"))
+    rows = distinct_landed(_ft(spark, data_dir), FT_ID).withColumn("_text", skill_text("description"))
+    return rows.select("id", "date", "landed_at", tag_skills_expr("_text", skills, lowered=True).alias("skills_nlp"))
 
 
 def parse_salary_text(spark, data_dir):
