@@ -1,0 +1,25 @@
+"""Join helpers: broadcast a side only after checking how big it is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_root
+
+# Rows a side may hold and still be broadcast: a few tens of MB for the narrow
+# tables this is used on (keys and a couple of numbers per row).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to a shuffle.
+
+    The side is checkpointed to the session's shared checkpoint folder first,
+    so the count and the join read the same materialised rows and the plan
+    under it is not run twice.  Beyond the limit the join is a shuffle join,
+    whose skewed partitions adaptive execution splits.
+    """
+    checkpoint_root(df.sparkSession)
+    side = df.checkpoint(eager=True)
+    return F.broadcast(side) if side.count() <= max_rows else side

@@ -9,8 +9,9 @@ page ``nbPages - 1``.  Pages after a task's last page are ignored.
 Plan: per-page facts (status, whether the body is a valid envelope, number
 of items, whether the page ends its task) are narrow rows; they are reduced
 to one row per task with a hash aggregation, which is immune to the very
-skewed task sizes, and that task table, bounded by the number of searches
-run, is broadcast back to the pages.  Pages are never shuffled by task.
+skewed task sizes, and that task table (one row per search run, a few
+hundred a day) is broadcast back to the pages after a check of its row
+count, so pages are not shuffled by task.
 
 Pages logged twice are identical rows.  The task facts (first ending page,
 first bad page, distinct page numbers) do not change with copies, so they
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import broadcast_if_small
 from ..schemas import API_PAGES, FT_OFFER_FIELDS, FT_PAGE_BODY, WTTJ_HIT_FIELDS, WTTJ_PAGE_BODY
 from ..vocab import FT_PAGE_SIZE, SOURCE_FT, SOURCE_WTTJ
 
@@ -104,8 +106,8 @@ def collection_audit(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFra
     out = []
     for source in (SOURCE_FT, SOURCE_WTTJ):
         facts = page_facts(pages, source, page_size)
-        bounds = task_bounds(facts)
-        offers = (distinct_captures(facts).join(F.broadcast(bounds.select(*TASK, "last_page")), TASK)
+        bounds = broadcast_if_small(task_bounds(facts))
+        offers = (distinct_captures(facts).join(bounds.select(*TASK, "last_page"), TASK)
                   .where(F.col("page") <= F.col("last_page"))
                   .groupBy(*TASK).agg(F.sum("items").alias("offers")))
         out.append(bounds.join(offers, TASK, "left")
@@ -130,6 +132,7 @@ def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
     bounds = task_bounds(facts).select(*TASK, "last_page", "failed")
     if skip_failed_tasks:
         bounds = bounds.where(~F.col("failed"))
+    bounds = broadcast_if_small(bounds)
     body = FT_PAGE_BODY if source == SOURCE_FT else WTTJ_PAGE_BODY
     fields = FT_OFFER_FIELDS if source == SOURCE_FT else WTTJ_HIT_FIELDS
     field = _items_field(source)
@@ -137,7 +140,7 @@ def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
     p = pages.where((F.col("source") == F.lit(source)) & status.isNotNull() & (status < 400))
     if drop_copies:
         p = distinct_captures(p)
-    p = (p.join(F.broadcast(bounds), TASK)
+    p = (p.join(bounds, TASK)
          .where(F.col("page") <= F.col("last_page"))
          .withColumn("_items", F.from_json(F.col("body"), body).getField(field)))
     extra = ["query", "region"] if keep_task_fields else []
