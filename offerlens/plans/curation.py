@@ -6,6 +6,10 @@ row per day, normalise each feed in one code-generated projection, union by
 name, and keep one row per (date_partition, dedup_key) with a rank-one
 window whose map-side group limit makes it safe under hot fingerprints.
 One shuffle in total; exact copies tie and collapse in the same step.
+
+The daily write job also reports how many rows each stage held.  It uses
+two aggregations instead (copies, then fingerprints) so that every count
+is taken in the final stage, where an executor loss cannot count twice.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import iso_calendar_date
 from ..functions.parsing import first_field
 from ..functions.text import is_blank
-from ..operators.dedup import fingerprint_winners, keep_best_per_fingerprint
+from ..operators.dedup import fingerprint_winners, keep_best_per_fingerprint, source_priority
 from ..operators.normalize import normalize_ft, normalize_wttj, union_feeds
 from ..schemas import CURATED_COLUMNS
 from ..session import table_path, work_dir
@@ -60,6 +64,36 @@ def priority_winners(ft: DataFrame, wttj: DataFrame) -> DataFrame:
     return fingerprint_winners(normalized_union(ft, wttj, None, drop_copies=False))
 
 
+def curate_with_counts(ft: DataFrame, wttj: DataFrame, skills=DEFAULT_SKILLS) -> tuple[DataFrame, list]:
+    """Curated rows of the given latest landings, with per-group stage counts.
+
+    Two aggregations, each with map-side partial aggregation: exact copies
+    (same run day, fingerprint, source and id) collapse first, counting
+    their multiplicity; then each fingerprint keeps its best row, FT first
+    and then the smallest id, and sums what it absorbed.  The counts come
+    out of the last stage, whose task results Spark applies once even when
+    an executor is lost and earlier stages are recomputed.
+    """
+    rows = union_feeds(normalize_ft(ft, skills, keep_landed_at=False),
+                       normalize_wttj(wttj, skills, keep_landed_at=False))
+    copies = (rows.groupBy("date_partition", "dedup_key", "source", "job_id")
+              .agg(F.any_value(F.struct(*CURATED_COLUMNS)).alias("_row"), F.count(F.lit(1)).alias("_copies")))
+    is_ft = F.col("source") == F.lit(SOURCE_FT)
+    best = F.min_by(F.col("_row"), F.struct(source_priority().alias("p"), F.col("job_id")))
+    groups = copies.groupBy("date_partition", "dedup_key").agg(
+        best.alias("_best"),
+        F.sum(F.when(is_ft, F.col("_copies")).otherwise(F.lit(0))).alias("_raw_ft"),
+        F.sum(F.when(is_ft, F.lit(0)).otherwise(F.col("_copies"))).alias("_raw_wttj"),
+        F.count_if(is_ft).alias("_distinct_ft"),
+        F.count_if(~is_ft).alias("_distinct_wttj"),
+    )
+    metrics = [F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in (
+        ("_raw_ft", "raw_ft"), ("_raw_wttj", "raw_wttj"),
+        ("_distinct_ft", "distinct_ft"), ("_distinct_wttj", "distinct_wttj"))] + \
+        [F.count(F.lit(1)).alias("curated")]
+    return groups, metrics
+
+
 def curate_day_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_root: str, run_date: str,
                    fmt: str = "parquet", skills=DEFAULT_SKILLS) -> dict[str, int]:
     """Curate one run day and replace its partition; returns the stage counts.
@@ -69,15 +103,12 @@ def curate_day_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_ro
     """
     ft = latest_landing(read_ft_landed(spark, ft_path, run_date, fmt))
     wttj = latest_landing(read_wttj_landed(spark, wttj_path, run_date, fmt))
-    raw_ft, raw_wttj, dist_ft, dist_wttj, cur = (Observation(n) for n in
-                                                 ("raw_ft", "raw_wttj", "distinct_ft", "distinct_wttj", "curated"))
-    ft = distinct_landed(ft.observe(raw_ft, F.count(F.lit(1)).alias("rows")), FT_ID).observe(dist_ft, F.count(F.lit(1)).alias("rows"))
-    wttj = distinct_landed(wttj.observe(raw_wttj, F.count(F.lit(1)).alias("rows")), WTTJ_ID).observe(dist_wttj, F.count(F.lit(1)).alias("rows"))
-    rows = union_feeds(normalize_ft(ft, skills), normalize_wttj(wttj, skills))
-    curated = keep_best_per_fingerprint(rows).select(*CURATED_COLUMNS).observe(cur, F.count(F.lit(1)).alias("rows"))
+    groups, metrics = curate_with_counts(ft, wttj, skills)
+    seen = Observation("curation_stages")
+    curated = groups.observe(seen, *metrics).select("_best.*")
     write_snapshot_day(curated, curated_root, run_date)
-    names = ("raw_ft", "raw_wttj", "distinct_ft", "distinct_wttj", "curated")
-    counts = {n: int(o.get.get("rows", 0) or 0) for n, o in zip(names, (raw_ft, raw_wttj, dist_ft, dist_wttj, cur))}
+    got = seen.get
+    counts = {k: int(got.get(k) or 0) for k in ("raw_ft", "raw_wttj", "distinct_ft", "distinct_wttj", "curated")}
     counts["unioned"] = counts["distinct_ft"] + counts["distinct_wttj"]
     return counts
 
