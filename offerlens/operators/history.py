@@ -22,6 +22,23 @@ def skill_trend_daily(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("offers")))
 
 
+def salary_trend_by_role(df: DataFrame) -> DataFrame:
+    """Exact median plausible minimum salary and offers per role and snapshot day."""
+    return (df.where(L.plausible_salary()).groupBy("date_partition", L.role().alias("role"))
+            .agg(F.median("salaire_min").alias("median_salary"), F.count(F.lit(1)).alias("offers")))
+
+
+def employer_activity(df: DataFrame) -> DataFrame:
+    """Per employer name (as written, NULL excluded): days seen, offers and latest presence."""
+    newest = df.select(F.max("date_partition")).scalar()
+    return (df.where(F.col("entreprise").isNotNull()).groupBy("entreprise")
+            .agg(F.min("date_partition").alias("first_seen"),
+                 F.max("date_partition").alias("last_seen"),
+                 F.count_distinct("date_partition").cast("int").alias("days_seen"),
+                 F.count(F.lit(1)).alias("offer_days"),
+                 F.count_if(F.col("date_partition") == newest).alias("latest_offers")))
+
+
 def offer_lifecycle(df: DataFrame) -> DataFrame:
     """First and last day, distinct days seen and whether online in the latest snapshot."""
     newest = df.select(F.max("date_partition")).scalar()
@@ -83,31 +100,34 @@ def approx_distinct_offers_daily(df: DataFrame, rsd: float = 0.01) -> DataFrame:
                     "distinct_offers"))
 
 
-def identity_clusters(df: DataFrame, spark: SparkSession, max_rounds: int = 50, checkpoint_every: int = 1) -> DataFrame:
+def identity_clusters(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Connected components of the bipartite graph offer id ↔ fingerprint.
 
-    Min-label propagation: every fingerprint starts with itself as label,
-    every (source, job_id) with the smallest fingerprint it holds; each round
-    moves the smallest label across the edges in both directions, using
-    joins and min-aggregations only (map-side partial aggregation keeps a
-    hot fingerprint cheap; AQE splits skewed join partitions).  Labels are
-    checkpointed every round to cut lineage, and the loop stops when no id
-    label changes.  The result labels each id with the smallest fingerprint
-    of its component and counts the ids sharing it.
+    Every fingerprint starts labelled with itself.  Each round moves the
+    smallest label from fingerprints to ids and back (joins and
+    min-aggregations, with map-side partial aggregation so a hot fingerprint
+    stays cheap), then jumps each fingerprint's label to its label's label,
+    which halves long chains so they converge in logarithmically many
+    rounds.  Labels are checkpointed every round to cut lineage, and the
+    loop runs until no label changes, so the result is exact whatever the
+    chain lengths.  Each id gets the smallest fingerprint of its component
+    and the number of ids sharing it.
     """
-    edges = df.select("source", "job_id", "dedup_key").distinct()
-    edges = edges.checkpoint() if checkpoint_every else edges
-    ids = edges.groupBy("source", "job_id").agg(F.min("dedup_key").alias("label"))
-    for i in range(max_rounds):
-        keys = (edges.join(ids, ["source", "job_id"]).groupBy("dedup_key").agg(F.min("label").alias("label")))
-        nxt = (edges.join(keys, "dedup_key").groupBy("source", "job_id").agg(F.min("label").alias("label")))
-        if checkpoint_every and (i + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        changed = (nxt.join(ids.withColumnRenamed("label", "_old"), ["source", "job_id"])
+    edges = df.select("source", "job_id", "dedup_key").distinct().checkpoint()
+    keys = edges.select("dedup_key").distinct().withColumn("label", F.col("dedup_key"))
+    while True:
+        ids = edges.join(keys, "dedup_key").groupBy("source", "job_id").agg(F.min("label").alias("label"))
+        spread = edges.join(ids, ["source", "job_id"]).groupBy("dedup_key").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("dedup_key").alias("label"), F.col("label").alias("_hop"))
+        jumped = (spread.join(hop, "label", "left")
+                  .select("dedup_key", F.least("label", F.coalesce("_hop", "label")).alias("label"))
+                  .checkpoint())
+        changed = (jumped.join(keys.withColumnRenamed("label", "_old"), "dedup_key")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
-        ids = nxt
+        keys = jumped
         if changed == 0:
             break
+    ids = edges.join(keys, "dedup_key").groupBy("source", "job_id").agg(F.min("label").alias("label"))
     sizes = ids.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (ids.join(sizes, "label")
             .select("source", "job_id", F.col("label").alias("cluster_id"), "cluster_size"))

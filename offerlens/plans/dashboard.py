@@ -262,6 +262,14 @@ def skill_trend_daily(spark, data_dir):
     return H.skill_trend_daily(snapshots(spark, data_dir))
 
 
+def salary_trend_by_role(spark, data_dir):
+    return H.salary_trend_by_role(snapshots(spark, data_dir))
+
+
+def employer_activity(spark, data_dir):
+    return H.employer_activity(snapshots(spark, data_dir))
+
+
 def offer_lifecycle(spark, data_dir):
     return H.offer_lifecycle(snapshots(spark, data_dir))
 

@@ -278,3 +278,12 @@ SELECT job_id, source, dedup_key,
   {BAND} AS band,
   CASE WHEN len(skills_nlp) = 0 THEN 'N/R' ELSE array_to_string(skills_nlp[1:4], ', ') END AS skills_text
 FROM latest"""
+
+SALARY_TREND_BY_ROLE_SQL = f"""SELECT date_partition, {ROLE} AS role, quantile_cont(salaire_min, 0.5) AS median_salary,
+  count(*) AS offers
+FROM offer_snapshots WHERE {PLAUSIBLE} GROUP BY 1, 2"""
+
+EMPLOYER_ACTIVITY_SQL = """SELECT entreprise, min(date_partition) AS first_seen, max(date_partition) AS last_seen,
+  CAST(count(DISTINCT date_partition) AS INTEGER) AS days_seen, count(*) AS offer_days,
+  count(*) FILTER (WHERE date_partition = (SELECT max(date_partition) FROM offer_snapshots)) AS latest_offers
+FROM offer_snapshots WHERE entreprise IS NOT NULL GROUP BY entreprise"""

@@ -204,9 +204,13 @@ def test_numbered_paging_stop_rules(spark):
     assert audit == {0: (False, 5), 1: (False, 4), 2: (True, 0)}
 
 
-def test_identity_clusters_match_union_find(spark):
+@pytest.mark.parametrize("chain", [0, 40])
+def test_identity_clusters_match_union_find(spark, chain):
     edges = [("ft", "1", "k1"), ("ft", "2", "k1"), ("ft", "2", "k2"), ("wttj", "3", "k2"), ("wttj", "3", "k3"),
              ("ft", "4", "k9"), ("ft", "5", "k5"), ("ft", "5", "k5")]
+    # A long chain id c0 - key z00 - id c1 - key z01 - ... whose smallest key sits at the far end.
+    edges += [("ft", f"c{i}", f"z{chain - i:02d}") for i in range(chain)]
+    edges += [("ft", f"c{i + 1}", f"z{chain - i:02d}") for i in range(chain)]
     df = spark.createDataFrame(edges, "source string, job_id string, dedup_key string")
     got = {(r.source, r.job_id): (r.cluster_id, r.cluster_size) for r in H.identity_clusters(df, spark).collect()}
     parent = {}

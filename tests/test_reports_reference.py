@@ -57,6 +57,8 @@ CASES = {
     "scan_curated_table": (D.scan_curated_table, Q.SCAN_CURATED_TABLE_SQL),
     "dashboard_snapshot": (D.dashboard_snapshot, Q.DASHBOARD_SNAPSHOT_SQL),
     "offer_listing": (D.offer_listing, Q.OFFER_LISTING_SQL),
+    "salary_trend_by_role": (D.salary_trend_by_role, Q.SALARY_TREND_BY_ROLE_SQL),
+    "employer_activity": (D.employer_activity, Q.EMPLOYER_ACTIVITY_SQL),
 }
 
 
