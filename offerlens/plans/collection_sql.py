@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the collection jobs over captured pages, used to test them."""
+"""DuckDB statements stating what is returned by the collection jobs over captured pages, used to test them."""
 
 from __future__ import annotations
 

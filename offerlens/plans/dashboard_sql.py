@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard jobs, used to test them.
+"""DuckDB statements stating what is returned by the dashboard jobs, used to test them.
 
 Each constant states what one job returns over the tables registered as
 views under their own names.  DuckDB differs from Spark on rounding,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enrichment and curation jobs, used to test them.
+"""DuckDB statements stating what is returned by the enrichment and curation jobs, used to test them.
 
 The statements restate each rule independently of the Spark expressions:
 DuckDB's regex engine has no lookarounds and its ``\\s`` misses no-break

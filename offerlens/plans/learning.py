@@ -21,7 +21,7 @@ from ..session import table_path
 from ..sources.snapshots import read_snapshots
 
 
-def role_pipeline(num_features: int = 1 << 12, max_iter: int = 30, reg: float = 0.01) -> Pipeline:
+def role_model_stages(num_features: int = 1 << 12, max_iter: int = 30, reg: float = 0.01) -> Pipeline:
     """Tokens and word pairs of the lower-cased title → TF-IDF → logistic regression."""
     tok = RegexTokenizer(inputCol="titre_text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
@@ -42,10 +42,10 @@ def labelled_titles(snapshots: DataFrame) -> DataFrame:
 
 
 def train_role_model(titles: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline; the titles are cached for the optimiser's passes, then released."""
+    """Fit the stages; the titles are cached for the optimiser's passes, then released."""
     titles = titles.persist()
     try:
-        return role_pipeline(**params).fit(titles)
+        return role_model_stages(**params).fit(titles)
     finally:
         titles.unpersist()
 

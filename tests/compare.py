@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL as multisets."""
+"""Helpers to compare Spark results with DuckDB statements as multisets."""
 
 import datetime
 import decimal

@@ -1,4 +1,4 @@
-"""Collection jobs over captured pages against their DuckDB reference SQL."""
+"""Collection jobs over captured pages against their DuckDB statements."""
 
 import os
 
@@ -23,7 +23,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_duckdb_statement(spark, data_root, name, scale):
     d = os.path.join(data_root, scale)
     job, sql = CASES[name]
     assert_same(job(spark, d), duck(d), sql)

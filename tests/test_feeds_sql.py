@@ -1,4 +1,4 @@
-"""Enrichment and curation jobs against their DuckDB reference SQL."""
+"""Enrichment and curation jobs against their DuckDB statements."""
 
 import os
 
@@ -42,14 +42,14 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_duckdb_statement(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), con, sql)
 
 
 @pytest.mark.parametrize("name", ["normalize_ft", "normalize_wttj", "curate_offers", "dedup_by_priority",
                                   "raw_feed_validation", "parse_salary_text", "stamp_dates"])
-def test_matches_reference_sql_odd_tables(spark, data_root, name):
+def test_matches_duckdb_statement_odd_tables(spark, data_root, name):
     d = os.path.join(data_root, "odd")
     job, sql = CASES[name]
     assert_same(job(spark, d), duck(d), sql)

@@ -1,4 +1,7 @@
-"""Column expressions on small hand-built rows, including odd and boundary values."""
+"""Column expressions on small hand-built rows, including odd and boundary values.
+
+Every title, employer, label and page below is made up for the tests.
+"""
 
 import datetime
 

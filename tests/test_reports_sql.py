@@ -1,4 +1,4 @@
-"""Dashboard jobs against their DuckDB reference SQL on the sf0.01 tables."""
+"""Dashboard jobs against their DuckDB statements on the sf0.01 tables."""
 
 import pytest
 
@@ -68,7 +68,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_duckdb_statement(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), con, sql)
 
@@ -77,7 +77,7 @@ def test_matches_reference_sql(spark, sf001, con, name):
 @pytest.mark.parametrize("name", ["kpi_summary", "region_mix", "salary_by_region", "skills_by_role",
                                   "classify_employer", "offer_link", "format_salary", "latest_offers", "offer_listing",
                                   "snapshot_diff", "offer_identity_clusters", "daily_market_trend"])
-def test_matches_reference_sql_other_tables(spark, data_root, name, scale):
+def test_matches_duckdb_statement_other_tables(spark, data_root, name, scale):
     import os
     d = os.path.join(data_root, scale)
     job, sql = CASES[name]
