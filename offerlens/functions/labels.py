@@ -68,6 +68,7 @@ def remote_label(remote="remote", fallback: str = REMOTE_UNKNOWN_MIX) -> Column:
 
 
 def remote_label_listing(remote="remote") -> Column:
+    """Display label of a stored remote value in the listing (unknown as N/R)."""
     return remote_label(remote, REMOTE_UNKNOWN_LISTING)
 
 
@@ -131,4 +132,5 @@ def published_since(as_of: str, days: int, date="date_publication") -> Column:
 
 
 def is_new(as_of: str, date="date_publication") -> Column:
+    """Published within the two days before as_of (no upper bound)."""
     return published_since(as_of, NEW_OFFER_DAYS, date)

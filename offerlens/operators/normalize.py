@@ -17,6 +17,7 @@ from ..schemas import CURATED_COLUMNS
 from ..vocab import DEFAULT_SKILLS, SOURCE_FT, SOURCE_WTTJ
 
 def null_string() -> Column:
+    """A NULL string literal."""
     return F.lit(None).cast("string")
 
 
@@ -123,4 +124,5 @@ def fingerprints(ft: DataFrame, wttj: DataFrame) -> DataFrame:
 
 
 def curated_columns(df: DataFrame) -> DataFrame:
+    """The 21 curated columns, in order."""
     return df.select(*CURATED_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
-from ..vocab import DEFAULT_AS_OF, REGIONS, TOP_EMPLOYERS, TOP_SKILLS
+from ..vocab import DEFAULT_AS_OF, NEW_OFFER_DAYS, REGIONS, TOP_EMPLOYERS, TOP_SKILLS
 
 
 def whole_percent(part: Column, total: Column) -> Column:
@@ -29,7 +29,7 @@ def kpi_columns(as_of: Column | str = DEFAULT_AS_OF) -> list[Column]:
     """The five headline indicators as aggregate expressions."""
     as_of_date = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of.cast("date")
     n = F.count(F.lit(1))
-    new = F.coalesce(F.col("date_publication") >= F.date_sub(as_of_date, 2), F.lit(False))
+    new = F.coalesce(F.col("date_publication") >= F.date_sub(as_of_date, NEW_OFFER_DAYS), F.lit(False))
     return [
         n.alias("offers"),
         whole_percent(F.count("salaire_min"), n).alias("salary_disclosed_pct"),
@@ -50,22 +50,27 @@ def mix(df: DataFrame, label: Column) -> DataFrame:
 
 
 def source_mix(df: DataFrame) -> DataFrame:
+    """Offers per source."""
     return mix(df, F.col("source"))
 
 
 def contract_mix(df: DataFrame) -> DataFrame:
+    """Offers per contract group."""
     return mix(df, L.contract_group())
 
 
 def remote_mix(df: DataFrame) -> DataFrame:
+    """Offers per remote-work label, unknown as Non renseigné."""
     return mix(df, L.remote_label())
 
 
 def experience_mix(df: DataFrame) -> DataFrame:
+    """Offers per experience band."""
     return mix(df, L.experience_band())
 
 
 def employer_type_mix(df: DataFrame) -> DataFrame:
+    """Offers per employer type."""
     return df.groupBy(L.employer_type().alias("employer_type")).agg(_offers())
 
 
@@ -119,6 +124,7 @@ def salary_coverage(df: DataFrame) -> DataFrame:
 
 
 def plausible(df: DataFrame) -> DataFrame:
+    """Offers with a plausible minimum salary."""
     return df.where(L.plausible_salary())
 
 
@@ -129,6 +135,7 @@ def salary_by_role(df: DataFrame) -> DataFrame:
 
 
 def salary_by_employer_type(df: DataFrame) -> DataFrame:
+    """Median, minimum, maximum and count of plausible salaries per employer type."""
     return (plausible(df).groupBy(L.employer_type().alias("employer_type"))
             .agg(F.median("salaire_min").alias("median_salary"),
                  F.min("salaire_min").alias("min_salary"),
@@ -136,6 +143,7 @@ def salary_by_employer_type(df: DataFrame) -> DataFrame:
 
 
 def salary_by_region(df: DataFrame, regions=REGIONS) -> DataFrame:
+    """Median plausible salary per region; an offer counts in every region it names."""
     return (plausible(df).select("salaire_min", F.explode(L.matched_regions(regions=regions)).alias("region"))
             .groupBy("region").agg(F.median("salaire_min").alias("median_salary"), _offers()))
 
@@ -147,6 +155,7 @@ def salary_experience_points(df: DataFrame) -> DataFrame:
 
 
 def salary_by_experience_band(df: DataFrame) -> DataFrame:
+    """Median plausible salary per experience band and source."""
     return (salary_experience_points(df).groupBy("band", "source")
             .agg(F.median("salaire_min").alias("median_salary"), _offers()))
 

@@ -30,24 +30,29 @@ def title_filter(terms) -> Column | None:
 
 
 def source_filter(source) -> Column | None:
+    """Source equals the given one (case-sensitive); None for no filter."""
     return None if not source else F.coalesce(F.col("source") == F.lit(source), F.lit(False))
 
 
 def contract_filter(contracts) -> Column | None:
+    """Contract label is one of the list; None for no filter."""
     contracts = [c for c in (contracts or []) if c is not None]
     return None if not contracts else F.coalesce(F.col("type_contrat").isin(*contracts), F.lit(False))
 
 
 def recent_filter(days, as_of: str = DEFAULT_AS_OF) -> Column | None:
+    """Published on or after as_of minus days; None for no filter."""
     return None if days is None or days == "" else L.published_since(as_of, int(days))
 
 
 def experience_filter(bands) -> Column | None:
+    """Experience band is one of the list; None for no filter."""
     bands = [b for b in (bands or []) if b is not None]
     return None if not bands else L.experience_band().isin(*bands)
 
 
 def region_filter(names, regions=REGIONS) -> Column | None:
+    """Location text names a keyword of any chosen region; None for no filter."""
     names = [n for n in (names or []) if n is not None]
     if not names:
         return None
@@ -87,6 +92,7 @@ class SearchSpec:
 
 
 def apply_search(df: DataFrame, spec: SearchSpec) -> DataFrame:
+    """Keep the rows passing every facet of the search."""
     cond = spec.predicate()
     return df if cond is None else df.where(cond)
 
@@ -116,6 +122,7 @@ def with_position(df: DataFrame, order=None, name: str = "position") -> DataFram
 
 
 def page_count(n: Column, size: int = LISTING_PAGE_SIZE) -> Column:
+    """Number of listing pages for n rows: at least one."""
     return F.greatest(F.lit(1), F.ceil(n / F.lit(size))).cast("int")
 
 

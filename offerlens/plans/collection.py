@@ -67,18 +67,22 @@ def _pages(spark, data_dir) -> DataFrame:
 
 
 def unpack_offset_pages(spark, data_dir):
+    """One row per FT offer on the captured pages up to each task's last page."""
     return PG.unpack_pages(_pages(spark, data_dir), SOURCE_FT)
 
 
 def unpack_numbered_pages(spark, data_dir):
+    """One row per WTTJ hit on the captured pages up to each task's last page."""
     return PG.unpack_pages(_pages(spark, data_dir), SOURCE_WTTJ)
 
 
 def collection_audit(spark, data_dir):
+    """Per collection task: query, region, pages captured, failed and offers brought."""
     return PG.collection_audit(_pages(spark, data_dir))
 
 
 def dedup_by_id(spark, data_dir):
+    """Where each non-empty offer id was first seen, per run day and source."""
     pages = _pages(spark, data_dir)
     # The first-seen aggregation is a minimum, so items of pages logged twice may stay.
     ft = PG.unpack_pages(pages, SOURCE_FT, drop_copies=False).select(
@@ -89,6 +93,7 @@ def dedup_by_id(spark, data_dir):
 
 
 def filter_country(spark, data_dir):
+    """WTTJ hits with at least one office in France, with the requested attributes."""
     return (PG.unpack_pages(_pages(spark, data_dir), SOURCE_WTTJ).where(has_french_office())
             .select("run_date", "task_seq", "page", "pos", "objectID", "name", "offices"))
 

@@ -24,10 +24,12 @@ from ..vocab import DEFAULT_AS_OF
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored snapshot of the curated table."""
     return read_snapshots(spark, table_path(data_dir, "offer_snapshots"))
 
 
 def latest(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
+    """One snapshot of the curated table, the latest by default."""
     return latest_snapshot(snapshots(spark, data_dir), snapshot)
 
 
@@ -58,53 +60,63 @@ def scan_curated_table(spark: SparkSession, data_dir: str, snapshot: str | None
 # Column classifications, one row per distinct input value.
 
 def experience_band(spark, data_dir):
+    """The experience band of every distinct number of years."""
     return snapshots(spark, data_dir).select("experience_annees").distinct() \
         .withColumn("band", L.experience_band())
 
 
 def contract_group(spark, data_dir):
+    """The dashboard contract group of every distinct contract label."""
     return snapshots(spark, data_dir).select("type_contrat").distinct() \
         .withColumn("contract_group", L.contract_group())
 
 
 def remote_label(spark, data_dir):
+    """Both display labels of every distinct stored remote value."""
     return snapshots(spark, data_dir).select("remote").distinct() \
         .select("remote", L.remote_label().alias("label_mix"), L.remote_label_listing().alias("label_listing"))
 
 
 def classify_employer(spark, data_dir):
+    """The employer type of every distinct (employer, size)."""
     return snapshots(spark, data_dir).select("entreprise", "taille_entreprise").distinct() \
         .withColumn("employer_type", L.employer_type())
 
 
 def classify_role(spark, data_dir):
+    """The rule-based role of every distinct title."""
     return snapshots(spark, data_dir).select("titre").distinct().withColumn("role", L.role())
 
 
 # Listing columns of the latest snapshot.
 
 def flag_new(spark, data_dir, as_of: str = DEFAULT_AS_OF):
+    """The NEW flag and badge of each latest-snapshot offer."""
     new = L.is_new(as_of)
     return latest(spark, data_dir).select("job_id", "source", "dedup_key", new.alias("is_new"),
                                           F.when(new, F.lit("NEW")).otherwise(F.lit("")).alias("badge"))
 
 
 def offer_link(spark, data_dir):
+    """The link and safe HTML anchor of each latest-snapshot offer."""
     link = D.offer_url()
     return latest(spark, data_dir).select("job_id", "source", "dedup_key", link.alias("link_url"),
                                           D.offer_anchor(link).alias("anchor"))
 
 
 def format_salary(spark, data_dir):
+    """The salary range text of each latest-snapshot offer."""
     return latest(spark, data_dir).select("job_id", "source", "dedup_key", D.salary_text().alias("salary_text"))
 
 
 def format_skills_date(spark, data_dir):
+    """The first four skills and the dd/MM/yyyy date of each latest-snapshot offer."""
     return latest(spark, data_dir).select("job_id", "source", "dedup_key", D.skills_text().alias("skills_text"),
                                           D.date_text().alias("date_text"))
 
 
 def offer_listing(spark, data_dir, as_of: str = DEFAULT_AS_OF):
+    """The display columns of the offer listing for each latest-snapshot offer."""
     from ..operators.search import listing_columns
     return listing_columns(latest(spark, data_dir), as_of)
 
@@ -116,30 +128,37 @@ def _filtered(spark, data_dir, spec: SearchSpec) -> DataFrame:
 
 
 def filter_title(spark, data_dir, terms=("Data Engineer", "Analyste")):
+    """Latest-snapshot offers whose title contains any of the role terms."""
     return _filtered(spark, data_dir, SearchSpec(roles=tuple(terms or ())))
 
 
 def filter_source(spark, data_dir, source="wttj"):
+    """Latest-snapshot offers of one source."""
     return _filtered(spark, data_dir, SearchSpec(source=source))
 
 
 def filter_contract(spark, data_dir, contracts=("CDI", "Freelance")):
+    """Latest-snapshot offers whose contract label is in the list."""
     return _filtered(spark, data_dir, SearchSpec(contracts=tuple(contracts or ())))
 
 
 def filter_recent(spark, data_dir, days=7, as_of: str = DEFAULT_AS_OF):
+    """Latest-snapshot offers published on or after as_of minus the given days."""
     return _filtered(spark, data_dir, SearchSpec(days=days, as_of=as_of))
 
 
 def filter_experience(spark, data_dir, bands=("Junior (0-2 ans)", "Non renseigné")):
+    """Latest-snapshot offers whose experience band is in the list."""
     return _filtered(spark, data_dir, SearchSpec(bands=tuple(bands or ())))
 
 
 def filter_region(spark, data_dir, regions=("Normandie", "Hauts-de-France")):
+    """Latest-snapshot offers whose location names a keyword of the chosen regions."""
     return _filtered(spark, data_dir, SearchSpec(regions=tuple(regions or ())))
 
 
 def filter_plausible_salary(spark, data_dir):
+    """Latest-snapshot offers with a minimum salary strictly between 15,000 and 200,000."""
     return _ids(R.plausible(latest(spark, data_dir)))
 
 
@@ -152,141 +171,174 @@ def search_offers(spark, data_dir, roles=(), source=None, contracts=(), days=Non
 
 
 def latest_offers(spark, data_dir):
+    """Every latest-snapshot offer with its position in the newest-first order."""
     return with_position(latest(spark, data_dir)).select("position", "job_id", "source", "dedup_key",
                                                          "date_publication")
 
 
 def paginate_offers(spark, data_dir, page: int = 2):
+    """One 25-row page of the newest-first listing, with the page count."""
     return paginate(latest(spark, data_dir), page).select("position", "job_id", "source", "dedup_key", "page_count")
 
 
 # Headline indicators and mixes.
 
 def kpi_summary(spark, data_dir, as_of: str = DEFAULT_AS_OF):
+    """The five headline indicators of the latest snapshot in one row."""
     return R.kpi_summary(latest(spark, data_dir), as_of)
 
 
 def kpi_offer_count(spark, data_dir):
+    """The number of latest-snapshot offers."""
     return kpi_summary(spark, data_dir).select("offers")
 
 
 def kpi_salary_disclosed(spark, data_dir):
+    """The whole percentage of latest-snapshot offers stating a minimum salary."""
     return kpi_summary(spark, data_dir).select("salary_disclosed_pct")
 
 
 def kpi_median_salary(spark, data_dir):
+    """The truncated median plausible minimum salary of the latest snapshot."""
     return kpi_summary(spark, data_dir).select("median_salary")
 
 
 def kpi_full_remote(spark, data_dir):
+    """The whole percentage of fully remote latest-snapshot offers."""
     return kpi_summary(spark, data_dir).select("full_remote_pct")
 
 
 def kpi_new_offers(spark, data_dir, as_of: str = DEFAULT_AS_OF):
+    """The number of latest-snapshot offers published in the two days before as_of."""
     return kpi_summary(spark, data_dir, as_of).select("new_offers")
 
 
 def source_mix(spark, data_dir):
+    """Latest-snapshot offers per source."""
     return R.source_mix(latest(spark, data_dir))
 
 
 def contract_mix(spark, data_dir):
+    """Latest-snapshot offers per contract group."""
     return R.contract_mix(latest(spark, data_dir))
 
 
 def remote_mix(spark, data_dir):
+    """Latest-snapshot offers per remote-work label."""
     return R.remote_mix(latest(spark, data_dir))
 
 
 def experience_mix(spark, data_dir):
+    """Latest-snapshot offers per experience band."""
     return R.experience_mix(latest(spark, data_dir))
 
 
 def employer_type_mix(spark, data_dir):
+    """Latest-snapshot offers per employer type."""
     return R.employer_type_mix(latest(spark, data_dir))
 
 
 def region_mix(spark, data_dir):
+    """Latest-snapshot offers per French region they name."""
     return R.region_mix(latest(spark, data_dir))
 
 
 def top_employers(spark, data_dir):
+    """The ten employer names with the most latest-snapshot offers."""
     return R.top_employers(latest(spark, data_dir))
 
 
 def top_skills(spark, data_dir):
+    """The fifteen skills named most often in the latest snapshot."""
     return R.top_skills(latest(spark, data_dir))
 
 
 def skills_by_role(spark, data_dir):
+    """Offers naming each skill per role, ranked within the role."""
     return R.skills_by_role(latest(spark, data_dir))
 
 
 def skill_share_by_contract(spark, data_dir):
+    """Share of each contract group's offers naming each skill."""
     return R.skill_share_by_contract(latest(spark, data_dir))
 
 
 # Salary benchmarks.
 
 def salary_coverage(spark, data_dir):
+    """Latest-snapshot offers with a plausible salary and their whole percentage."""
     return R.salary_coverage(latest(spark, data_dir))
 
 
 def salary_by_role(spark, data_dir):
+    """Median plausible minimum salary per role."""
     return R.salary_by_role(latest(spark, data_dir))
 
 
 def salary_by_employer_type(spark, data_dir):
+    """Median, minimum, maximum and count of plausible salaries per employer type."""
     return R.salary_by_employer_type(latest(spark, data_dir))
 
 
 def salary_by_region(spark, data_dir):
+    """Median plausible minimum salary per French region."""
     return R.salary_by_region(latest(spark, data_dir))
 
 
 def salary_by_experience_band(spark, data_dir):
+    """Median plausible minimum salary per experience band and source."""
     return R.salary_by_experience_band(latest(spark, data_dir))
 
 
 def salary_experience_points(spark, data_dir):
+    """(band, salary, source) points for plausible salaries with known experience."""
     return R.salary_experience_points(latest(spark, data_dir))
 
 
 # History across snapshots.
 
 def daily_market_trend(spark, data_dir):
+    """The headline indicators of every stored snapshot day."""
     return H.daily_market_trend(snapshots(spark, data_dir))
 
 
 def skill_trend_daily(spark, data_dir):
+    """Offers naming each skill per snapshot day."""
     return H.skill_trend_daily(snapshots(spark, data_dir))
 
 
 def salary_trend_by_role(spark, data_dir):
+    """Median plausible minimum salary per role and snapshot day."""
     return H.salary_trend_by_role(snapshots(spark, data_dir))
 
 
 def employer_activity(spark, data_dir):
+    """Per employer name: days seen, offer-days and offers in the latest snapshot."""
     return H.employer_activity(snapshots(spark, data_dir))
 
 
 def offer_lifecycle(spark, data_dir):
+    """How long each offer stayed online across the snapshots."""
     return H.offer_lifecycle(snapshots(spark, data_dir))
 
 
 def snapshot_diff(spark, data_dir):
+    """Offers added to or removed from each snapshot against the previous one."""
     return H.snapshot_diff(snapshots(spark, data_dir))
 
 
 def approx_salary_quantiles(spark, data_dir):
+    """Approximate salary deciles and quartiles per role over all snapshots."""
     return H.approx_salary_quantiles(snapshots(spark, data_dir))
 
 
 def approx_distinct_offers_daily(spark, data_dir):
+    """Estimated distinct fingerprints per snapshot day and over all days."""
     return H.approx_distinct_offers_daily(snapshots(spark, data_dir))
 
 
 def offer_identity_clusters(spark, data_dir):
+    """Offer ids linked through shared fingerprints, with their cluster and its size."""
     from ..session import checkpoint_root
     checkpoint_root(spark)
     return H.identity_clusters(snapshots(spark, data_dir), spark)

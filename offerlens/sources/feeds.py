@@ -34,10 +34,12 @@ def read_landed(spark: SparkSession, path: str, schema=FT_LANDED, fmt: str = "pa
 
 
 def read_ft_landed(spark: SparkSession, path: str, run_date: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read the landed FT feed with its explicit schema."""
     return read_landed(spark, path, FT_LANDED, fmt, run_date)
 
 
 def read_wttj_landed(spark: SparkSession, path: str, run_date: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read the landed WTTJ feed with its explicit schema."""
     return read_landed(spark, path, WTTJ_LANDED, fmt, run_date)
 
 

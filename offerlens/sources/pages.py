@@ -44,6 +44,7 @@ _WTTJ_COUNT_BODY = T.StructType([
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Read captured search pages with their explicit schema."""
     return spark.read.schema(API_PAGES).parquet(path)
 
 
@@ -151,4 +152,5 @@ def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
 
 
 def item_id(source: str) -> Column:
+    """The offer id column of a source's items."""
     return F.col("id") if source == SOURCE_FT else F.col("objectID")
