@@ -120,15 +120,21 @@ def matched_regions(city="ville", region="region", regions=REGIONS) -> Column:
     ]))
 
 
-def plausible_salary(salary="salaire_min") -> Column:
-    """15,000 < salary < 200,000, both bounds strict; NULL is not plausible."""
+def plausible_salary(salary="salaire_min", as_filter: bool = False) -> Column:
+    """15,000 < salary < 200,000, both bounds strict; NULL is not plausible.
+
+    ``as_filter`` leaves NULL as NULL, which ``where`` drops anyway: the bare
+    comparisons are then pushed down to the Parquet reader.
+    """
     s = _col(salary)
-    return F.coalesce((s > PLAUSIBLE_SALARY_LOW) & (s < PLAUSIBLE_SALARY_HIGH), F.lit(False))
+    cond = (s > PLAUSIBLE_SALARY_LOW) & (s < PLAUSIBLE_SALARY_HIGH)
+    return cond if as_filter else F.coalesce(cond, F.lit(False))
 
 
-def published_since(as_of: str, days: int, date="date_publication") -> Column:
-    """Published on or after as_of minus days; no upper bound; NULL is false."""
-    return F.coalesce(_col(date) >= F.date_sub(F.lit(as_of).cast("date"), int(days)), F.lit(False))
+def published_since(as_of: str, days: int, date="date_publication", as_filter: bool = False) -> Column:
+    """Published on or after as_of minus days; no upper bound; NULL is false (or NULL as a filter)."""
+    cond = _col(date) >= F.date_sub(F.lit(as_of).cast("date"), int(days))
+    return cond if as_filter else F.coalesce(cond, F.lit(False))
 
 
 def is_new(as_of: str, date="date_publication") -> Column:

@@ -24,7 +24,7 @@ def skill_trend_daily(df: DataFrame) -> DataFrame:
 
 def salary_trend_by_role(df: DataFrame) -> DataFrame:
     """Exact median plausible minimum salary and offers per role and snapshot day."""
-    return (df.where(L.plausible_salary()).groupBy("date_partition", L.role().alias("role"))
+    return (df.where(L.plausible_salary(as_filter=True)).groupBy("date_partition", L.role().alias("role"))
             .agg(F.median("salaire_min").alias("median_salary"), F.count(F.lit(1)).alias("offers")))
 
 
@@ -80,7 +80,7 @@ def approx_salary_quantiles(df: DataFrame, quantiles=QUANTILES, accuracy: int =
     1/accuracy of the role's rows) and merges sketches across tasks.
     """
     q = F.percentile_approx("salaire_min", list(quantiles), accuracy)
-    agg = df.where(L.plausible_salary()).groupBy(L.role().alias("role")).agg(q.alias("_v"))
+    agg = df.where(L.plausible_salary(as_filter=True)).groupBy(L.role().alias("role")).agg(q.alias("_v"))
     qs = F.array(*[F.lit(float(x)) for x in quantiles])
     return (agg.select("role", F.arrays_zip(qs.alias("q"), F.col("_v").alias("value")).alias("_z"))
             .select("role", F.explode("_z").alias("_p"))

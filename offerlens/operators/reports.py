@@ -124,8 +124,8 @@ def salary_coverage(df: DataFrame) -> DataFrame:
 
 
 def plausible(df: DataFrame) -> DataFrame:
-    """Offers with a plausible minimum salary."""
-    return df.where(L.plausible_salary())
+    """Offers with a plausible minimum salary (bounds pushed down to the scan)."""
+    return df.where(L.plausible_salary(as_filter=True))
 
 
 def salary_by_role(df: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Filters are plain Column predicates combined into one ``where``, so they
 commute, sit in the scan's code-generated stage, and the simple ones
-(source, contract, recency) are pushed down to the Parquet reader.
+(source, contract, recency) are pushed down to the Parquet reader.  They
+are left NULL where a value is missing, since ``where`` drops NULL just as
+it drops false and a wrapping ``coalesce`` would stop the pushdown.
 """
 
 from __future__ import annotations
@@ -23,26 +25,27 @@ def title_filter(terms) -> Column | None:
     if not terms:
         return None
     low = F.lower(F.col("titre"))
-    cond = F.lit(False)
+    cond = None
     for t in terms:
-        cond = cond | low.contains(F.lit(t.lower()))
-    return F.coalesce(cond, F.lit(False))
+        hit = low.contains(F.lit(t.lower()))
+        cond = hit if cond is None else cond | hit
+    return cond
 
 
 def source_filter(source) -> Column | None:
     """Source equals the given one (case-sensitive); None for no filter."""
-    return None if not source else F.coalesce(F.col("source") == F.lit(source), F.lit(False))
+    return None if not source else F.col("source") == F.lit(source)
 
 
 def contract_filter(contracts) -> Column | None:
     """Contract label is one of the list; None for no filter."""
     contracts = [c for c in (contracts or []) if c is not None]
-    return None if not contracts else F.coalesce(F.col("type_contrat").isin(*contracts), F.lit(False))
+    return None if not contracts else F.col("type_contrat").isin(*contracts)
 
 
 def recent_filter(days, as_of: str = DEFAULT_AS_OF) -> Column | None:
     """Published on or after as_of minus days; None for no filter."""
-    return None if days is None or days == "" else L.published_since(as_of, int(days))
+    return None if days is None or days == "" else L.published_since(as_of, int(days), as_filter=True)
 
 
 def experience_filter(bands) -> Column | None:
@@ -58,9 +61,10 @@ def region_filter(names, regions=REGIONS) -> Column | None:
         return None
     keywords = [k for n in names for k in regions[n]]
     text = L.location_text()
-    cond = F.lit(False)
+    cond = None
     for k in keywords:
-        cond = cond | text.contains(k)
+        hit = text.contains(k)
+        cond = hit if cond is None else cond | hit
     return cond
 
 
