@@ -277,3 +277,20 @@ def test_curation_shuffles_offers_once(spark, feeds):
     big = [line for line in plan.splitlines() if "Exchange hashpartitioning(date_partition" in line]
     assert len(big) == 1
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def formatted_plan(df):
+    return df.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_filters_reach_the_parquet_scan(spark, sf001):
+    plan = formatted_plan(D.search_offers(spark, sf001, source="wttj", days=7, contracts=["CDI"]))
+    for pushed in ("EqualTo(source,wttj)", "GreaterThanOrEqual(date_publication,2024-01-24)",
+                   "EqualTo(type_contrat,CDI)", "EqualTo(date_partition,ScalarSubquery"):
+        assert pushed in plan, pushed
+    day = CU.curate(*[read(spark, os.path.join(sf001, f"{t}.parquet"), "2024-01-31")
+                      for read, t in ((read_ft_landed, "ft_offers"), (read_wttj_landed, "wttj_offers"))])
+    assert "EqualTo(date,2024-01-31)" in formatted_plan(day)
+    kpi_scans = [line for line in formatted_plan(R.kpi_summary(D.latest(spark, sf001))).splitlines()
+                 if line.strip().startswith("ReadSchema")]
+    assert kpi_scans and not any("description" in line for line in kpi_scans)
