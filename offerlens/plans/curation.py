@@ -114,14 +114,21 @@ def curate_day_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_ro
 
 
 def backfill_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_root: str,
-                 fmt: str = "parquet", skills=DEFAULT_SKILLS) -> None:
-    """Rebuild the whole curated table from every landed day in one batch.
-
-    The folder is fully replaced, so days that no longer exist disappear and
-    a rerun gives the same table.
+                 fmt: str = "parquet", skills=DEFAULT_SKILLS, days=None) -> None:
+    """Rebuild the curated table from landed days in one batch.
+
+    Without ``days`` the folder is fully replaced, so days that no longer
+    exist disappear and a rerun gives the same table.  With ``days`` only
+    those days are rebuilt and replaced (dynamic partition overwrite): a long
+    history can be rebuilt a slice at a time, which also bounds the number
+    of files one run writes (tasks times days in the slice).
     """
     ft = read_ft_landed(spark, ft_path, fmt=fmt)
     wttj = read_wttj_landed(spark, wttj_path, fmt=fmt)
+    if days:
+        ft, wttj = ft.where(F.col("date").isin(*days)), wttj.where(F.col("date").isin(*days))
+        write_snapshots(curate(ft, wttj, None, skills), curated_root)
+        return
     (curate(ft, wttj, None, skills).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("date_partition").parquet(curated_root))
 

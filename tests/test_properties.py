@@ -294,3 +294,14 @@ def test_filters_reach_the_parquet_scan(spark, sf001):
     kpi_scans = [line for line in formatted_plan(R.kpi_summary(D.latest(spark, sf001))).splitlines()
                  if line.strip().startswith("ReadSchema")]
     assert kpi_scans and not any("description" in line for line in kpi_scans)
+
+
+def test_backfill_in_slices_equals_full_backfill(spark, sf001):
+    ft, wttj = (os.path.join(sf001, "ft_offers.parquet"), os.path.join(sf001, "wttj_offers.parquet"))
+    full, sliced = scratch(spark, "full"), scratch(spark, "sliced")
+    CU.backfill_job(spark, ft, wttj, full)
+    days = sorted(r[0] for r in read_ft_landed(spark, ft).select("date").distinct().collect())
+    for i in range(0, len(days), 10):
+        CU.backfill_job(spark, ft, wttj, sliced, days=days[i:i + 10])
+    CU.backfill_job(spark, ft, wttj, sliced, days=days[:3])
+    assert spark_rows(read_snapshots(spark, sliced)) == spark_rows(read_snapshots(spark, full))
