@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import iso_calendar_date
-from ..functions.parsing import first_field
-from ..functions.text import is_blank
+from ..functions.parsing import first_field, iso_calendar_date
+from ..functions.text import fingerprint, is_blank
 from ..operators.dedup import fingerprint_winners, keep_best_per_fingerprint, source_priority
 from ..operators.normalize import normalize_ft, normalize_wttj, union_feeds
 from ..schemas import CURATED_COLUMNS
@@ -213,7 +212,6 @@ def cross_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_overlap(ft: DataFrame, wttj: DataFrame) -> DataFrame:
     """Only the fingerprint parts are read: the description is never touched."""
-    from ..functions.text import fingerprint
     f = latest_landing(ft).select("date", F.lit(SOURCE_FT).alias("source"),
                                   fingerprint("intitule", F.col("entreprise.nom"), F.col("lieuTravail.libelle")).alias("k"))
     w = latest_landing(wttj).select("date", F.lit(SOURCE_WTTJ).alias("source"),

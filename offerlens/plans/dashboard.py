@@ -15,11 +15,11 @@ from ..functions import display as D
 from ..functions import labels as L
 from ..operators import history as H
 from ..operators import reports as R
-from ..operators.search import SearchSpec, apply_search, paginate, with_position
+from ..operators.search import SearchSpec, apply_search, listing_columns, paginate, with_position
 from ..schemas import CURATED_COLUMNS
-from ..session import table_path, work_dir
-from ..sources.snapshots import latest_snapshot, read_snapshots, register_snapshot_table, scan_snapshot_table, \
-    write_snapshots
+from ..session import checkpoint_root, table_path, work_dir
+from ..sources.snapshots import (latest_snapshot, read_snapshots, register_snapshot_table, scan_snapshot_table,
+                                 write_snapshots)
 from ..vocab import DEFAULT_AS_OF
 
 
@@ -117,7 +117,6 @@ def format_skills_date(spark, data_dir):
 
 def offer_listing(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     """The display columns of the offer listing for each latest-snapshot offer."""
-    from ..operators.search import listing_columns
     return listing_columns(latest(spark, data_dir), as_of)
 
 
@@ -339,7 +338,6 @@ def approx_distinct_offers_daily(spark, data_dir):
 
 def offer_identity_clusters(spark, data_dir):
     """Offer ids linked through shared fingerprints, with their cluster and its size."""
-    from ..session import checkpoint_root
     checkpoint_root(spark)
     return H.identity_clusters(snapshots(spark, data_dir), spark)
 
