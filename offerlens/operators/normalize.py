@@ -2,7 +2,9 @@
 
 Both projections are single ``select``s of built-in expressions: parsing,
 tagging and fingerprinting run inside the scan's code-generated stage, with
-no Python worker and no shuffle.
+no Python worker and no shuffle.  Curation normalises with ``defer_text``
+and calls ``finish_text`` after deduplication, so descriptions are built and
+skills tagged only for the offers that survive.
 """
 
 from __future__ import annotations
@@ -21,11 +23,20 @@ def null_string() -> Column:
     return F.lit(None).cast("string")
 
 
-def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = True) -> DataFrame:
-    """FT landed rows as curated rows (salary, experience, contract, skills, key)."""
+TEXT_PARTS = ["_missions", "_profile"]
+
+
+def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = True,
+                 defer_text: bool = False) -> DataFrame:
+    """FT landed rows as curated rows (salary, experience, contract, skills, key).
+
+    With ``defer_text`` the skills are left out and the raw text parts kept
+    (see ``finish_text``), so deduplication can run before the costly text work.
+    """
     salary = "_salary"
-    out = (df.withColumn(salary, P.salary_from_text(F.col("salaire.libelle")))
-           .withColumn("_skill_text", skill_text("description")))
+    out = df.withColumn(salary, P.salary_from_text(F.col("salaire.libelle")))
+    if not defer_text:
+        out = out.withColumn("_skill_text", skill_text("description"))
     titre, entreprise, ville = F.col("intitule"), F.col("entreprise.nom"), F.col("lieuTravail.libelle")
     cols = [
         F.col("id").alias("job_id"),
@@ -47,19 +58,29 @@ def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = Tr
         P.iso_calendar_date("dateCreation").alias("date_publication"),
         null_string().alias("url_publique"),
         F.col("date").alias("date_partition"),
-        tag_skills("_skill_text", skills, lowered=True).alias("skills_nlp"),
+        (F.array().cast("array<string>") if defer_text
+         else tag_skills("_skill_text", skills, lowered=True)).alias("skills_nlp"),
         X.fingerprint(titre, entreprise, ville).alias("dedup_key"),
     ]
     if keep_landed_at and "landed_at" in df.columns:
         cols.append(F.col("landed_at"))
+    if defer_text:
+        cols += [F.lit(None).cast("array<string>").alias("_missions"), null_string().alias("_profile")]
     return out.select(*cols)
 
 
-def normalize_wttj(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = True) -> DataFrame:
-    """WTTJ landed rows as curated rows (annual salaries, remote, description, key)."""
+def normalize_wttj(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = True,
+                   defer_text: bool = False) -> DataFrame:
+    """WTTJ landed rows as curated rows (annual salaries, remote, description, key).
+
+    With ``defer_text`` the description and skills are left out and the raw
+    missions and profile kept (see ``finish_text``).
+    """
     desc = "_description"
-    out = (df.withColumn(desc, X.build_description("key_missions", "profile"))
-           .withColumn("_skill_text", skill_text(desc)))
+    out = df
+    if not defer_text:
+        out = (out.withColumn(desc, X.build_description("key_missions", "profile"))
+               .withColumn("_skill_text", skill_text(desc)))
     titre, entreprise = F.col("name"), F.col("organization.name")
     ville = P.first_field("offices", "city")
     cols = [
@@ -78,18 +99,35 @@ def normalize_wttj(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool =
         P.first_field("sectors", "parent_name").alias("secteur"),
         F.col("organization.nb_employees").try_cast("int").cast("string").alias("taille_entreprise"),
         null_string().alias("niveau_etudes"),
-        F.col(desc).alias("description_full"),
+        (null_string() if defer_text else F.col(desc)).alias("description_full"),
         P.iso_calendar_date("published_at").alias("date_publication"),
         F.col("url_publique"),
         F.col("date").alias("date_partition"),
-        tag_skills("_skill_text", skills, lowered=True).alias("skills_nlp"),
+        (F.array().cast("array<string>") if defer_text
+         else tag_skills("_skill_text", skills, lowered=True)).alias("skills_nlp"),
         X.fingerprint(titre, entreprise, ville).alias("dedup_key"),
     ]
     if keep_landed_at and "landed_at" in df.columns:
         cols.append(F.col("landed_at"))
+    if defer_text:
+        cols += [F.col("key_missions").alias("_missions"), F.col("profile").alias("_profile")]
     return out.select(*cols)
 
 
+def finish_text(df: DataFrame, skills=DEFAULT_SKILLS) -> DataFrame:
+    """Build WTTJ descriptions and tag skills on rows normalised with ``defer_text``.
+
+    Run after deduplication, the text work covers only surviving offers and
+    is spread over the shuffle's partitions instead of the scan's.
+    """
+    desc = (F.when(F.col("source") == F.lit(SOURCE_WTTJ), X.build_description("_missions", "_profile"))
+            .otherwise(F.col("description_full")))
+    out = (df.withColumn("description_full", desc)
+           .withColumn("_skill_text", skill_text("description_full")))
+    return (out.withColumn("skills_nlp", tag_skills("_skill_text", skills, lowered=True))
+            .drop("_skill_text", *TEXT_PARTS))
+
+
 def union_feeds(ft: DataFrame, wttj: DataFrame) -> DataFrame:
     """Bag union of normalised rows by column name; nothing is deduplicated."""
     return ft.unionByName(wttj)

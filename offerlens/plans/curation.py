@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import first_field, iso_calendar_date
 from ..functions.text import fingerprint, is_blank
 from ..operators.dedup import fingerprint_winners, keep_best_per_fingerprint, source_priority
-from ..operators.normalize import normalize_ft, normalize_wttj, union_feeds
+from ..operators.normalize import TEXT_PARTS, finish_text, normalize_ft, normalize_wttj, union_feeds
 from ..schemas import CURATED_COLUMNS
 from ..session import table_path, work_dir
 from ..sources.feeds import (
@@ -53,9 +53,16 @@ def normalized_union(ft: DataFrame, wttj: DataFrame, run_date: str | None = None
 
 
 def curate(ft: DataFrame, wttj: DataFrame, run_date: str | None = None, skills=DEFAULT_SKILLS) -> DataFrame:
-    """The curated rows of one day (or of every landed day): the 21 columns."""
-    rows = normalized_union(ft, wttj, run_date, skills, drop_copies=False)
-    return keep_best_per_fingerprint(rows).select(*CURATED_COLUMNS)
+    """The curated rows of one day (or of every landed day): the 21 columns.
+
+    Descriptions and skills are computed after the winner is chosen, so only
+    surviving offers pay for the text work, and it runs on the shuffle's
+    partitions rather than on however few splits the landed files give.
+    """
+    f = normalize_ft(latest_landing(_day(ft, run_date)), skills, keep_landed_at=False, defer_text=True)
+    w = normalize_wttj(latest_landing(_day(wttj, run_date)), skills, keep_landed_at=False, defer_text=True)
+    winners = keep_best_per_fingerprint(union_feeds(f, w))
+    return finish_text(winners, skills).select(*CURATED_COLUMNS)
 
 
 def priority_winners(ft: DataFrame, wttj: DataFrame) -> DataFrame:
@@ -73,10 +80,11 @@ def curate_with_counts(ft: DataFrame, wttj: DataFrame, skills=DEFAULT_SKILLS) ->
     out of the last stage, whose task results Spark applies once even when
     an executor is lost and earlier stages are recomputed.
     """
-    rows = union_feeds(normalize_ft(ft, skills, keep_landed_at=False),
-                       normalize_wttj(wttj, skills, keep_landed_at=False))
+    rows = union_feeds(normalize_ft(ft, skills, keep_landed_at=False, defer_text=True),
+                       normalize_wttj(wttj, skills, keep_landed_at=False, defer_text=True))
+    carried = CURATED_COLUMNS + TEXT_PARTS
     copies = (rows.groupBy("date_partition", "dedup_key", "source", "job_id")
-              .agg(F.any_value(F.struct(*CURATED_COLUMNS)).alias("_row"), F.count(F.lit(1)).alias("_copies")))
+              .agg(F.any_value(F.struct(*carried)).alias("_row"), F.count(F.lit(1)).alias("_copies")))
     is_ft = F.col("source") == F.lit(SOURCE_FT)
     best = F.min_by(F.col("_row"), F.struct(source_priority().alias("p"), F.col("job_id")))
     groups = copies.groupBy("date_partition", "dedup_key").agg(
@@ -104,7 +112,7 @@ def curate_day_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_ro
     wttj = latest_landing(read_wttj_landed(spark, wttj_path, run_date, fmt))
     groups, metrics = curate_with_counts(ft, wttj, skills)
     seen = Observation("curation_stages")
-    curated = groups.observe(seen, *metrics).select("_best.*")
+    curated = finish_text(groups.observe(seen, *metrics).select("_best.*"), skills).select(*CURATED_COLUMNS)
     write_snapshot_day(curated, curated_root, run_date)
     got = seen.get
     counts = {k: int(got.get(k) or 0) for k in ("raw_ft", "raw_wttj", "distinct_ft", "distinct_wttj", "curated")}
