@@ -305,3 +305,20 @@ def test_backfill_in_slices_equals_full_backfill(spark, sf001):
         CU.backfill_job(spark, ft, wttj, sliced, days=days[i:i + 10])
     CU.backfill_job(spark, ft, wttj, sliced, days=days[:3])
     assert spark_rows(read_snapshots(spark, sliced)) == spark_rows(read_snapshots(spark, full))
+
+
+def test_pages_are_disjoint_and_complete(spark, data_root):
+    from offerlens.operators.search import paginate
+    snap = D.latest(spark, os.path.join(data_root, "sf0.1"))
+    listing = {r.position: (r.job_id, r.source, r.dedup_key)
+               for r in with_position(snap).select("position", "job_id", "source", "dedup_key").collect()}
+    n = len(listing)
+    pages = -(-n // 25)
+    seen = {}
+    for p in range(1, pages + 2):
+        rows = paginate(snap, p).collect()
+        assert len(rows) == (0 if p > pages else min(25, n - (p - 1) * 25))
+        for r in rows:
+            assert r.position not in seen and r.page_count == max(1, pages)
+            seen[r.position] = (r.job_id, r.source, r.dedup_key)
+    assert seen == listing
