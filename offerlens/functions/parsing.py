@@ -27,29 +27,33 @@ def _empty(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def salary_from_text(label) -> Column:
-    """Annual min, annual max and period from an FT salary label, as a struct.
+SALARY_NUMBER = r"[0-9]+(?:[.,][0-9]+)?"
 
-    ASCII spaces are deleted, then every ``[0-9]+([.,][0-9]+)?`` is read
-    (comma as decimal point).  Fewer than two numbers give three NULLs; the
-    first is the minimum and the second the maximum, never reordered.  The
-    period comes from the lower-cased label, first rule winning: 'an' →
-    annual ×1, 'mensuel'/'mois' → monthly ×12, 'horaire'/'heure' → hourly
-    ×1820, else annual ×1.  Products are truncated; beyond int range → NULL.
+
+def salary_numbers(label) -> Column:
+    """Every number of the label once ASCII spaces are deleted (comma or dot decimals)."""
+    return F.regexp_extract_all(F.replace(_col(label), F.lit(" "), F.lit("")), F.lit(SALARY_NUMBER), 0)
+
+
+def salary_struct(label, low, nums) -> Column:
+    """The salary struct from the label, its lower-cased form and its numbers.
+
+    Taking the two derived columns as inputs lets a caller project them once
+    (see ``with_salary``) instead of once per branch.
     """
-    lab = _col(label)
-    nums = F.regexp_extract_all(F.replace(lab, F.lit(" "), F.lit("")), F.lit(r"[0-9]+(?:[.,][0-9]+)?"), 0)
-    low = F.lower(lab)
+    lab, low, nums = _col(label), _col(low), _col(nums)
+    monthly = low.contains("mensuel") | low.contains("mois")
+    hourly = low.contains("horaire") | low.contains("heure")
     period = (
         F.when(low.contains("an"), F.lit("annuel"))
-        .when(low.contains("mensuel") | low.contains("mois"), F.lit("mensuel"))
-        .when(low.contains("horaire") | low.contains("heure"), F.lit("horaire"))
+        .when(monthly, F.lit("mensuel"))
+        .when(hourly, F.lit("horaire"))
         .otherwise(F.lit("annuel"))
     )
     factor = (
         F.when(low.contains("an"), F.lit(1.0))
-        .when(low.contains("mensuel") | low.contains("mois"), F.lit(12.0))
-        .when(low.contains("horaire") | low.contains("heure"), F.lit(1820.0))
+        .when(monthly, F.lit(12.0))
+        .when(hourly, F.lit(1820.0))
         .otherwise(F.lit(1.0))
     )
 
@@ -68,6 +72,27 @@ def salary_from_text(label) -> Column:
     ))
 
 
+def salary_from_text(label) -> Column:
+    """Annual min, annual max and period from an FT salary label, as a struct.
+
+    ASCII spaces are deleted, then every ``[0-9]+([.,][0-9]+)?`` is read
+    (comma as decimal point).  Fewer than two numbers give three NULLs; the
+    first is the minimum and the second the maximum, never reordered.  The
+    period comes from the lower-cased label, first rule winning: 'an' →
+    annual ×1, 'mensuel'/'mois' → monthly ×12, 'horaire'/'heure' → hourly
+    ×1820, else annual ×1.  Products are truncated; beyond int range → NULL.
+    """
+    return salary_struct(label, F.lower(_col(label)), salary_numbers(label))
+
+
+def with_salary(df, label, out: str = "_salary"):
+    """Add the salary struct as ``out``, lower-casing and scanning the label once per row."""
+    return (df.withColumn("_salary_low", F.lower(_col(label)))
+            .withColumn("_salary_nums", salary_numbers(label))
+            .withColumn(out, salary_struct(label, "_salary_low", "_salary_nums"))
+            .drop("_salary_low", "_salary_nums"))
+
+
 def annualize(amount, period) -> Column:
     """Structured amount to an annual int: daily ×220, monthly ×12, else ×1.
 

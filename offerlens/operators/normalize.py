@@ -34,7 +34,7 @@ def normalize_ft(df: DataFrame, skills=DEFAULT_SKILLS, keep_landed_at: bool = Tr
     (see ``finish_text``), so deduplication can run before the costly text work.
     """
     salary = "_salary"
-    out = df.withColumn(salary, P.salary_from_text(F.col("salaire.libelle")))
+    out = P.with_salary(df, F.col("salaire.libelle"), salary)
     if not defer_text:
         out = out.withColumn("_skill_text", skill_text("description"))
     titre, entreprise, ville = F.col("intitule"), F.col("entreprise.nom"), F.col("lieuTravail.libelle")

@@ -45,8 +45,9 @@ def _day(df: DataFrame, run_date: str | None) -> DataFrame:
 def normalized_union(ft: DataFrame, wttj: DataFrame, run_date: str | None = None,
                      skills=DEFAULT_SKILLS, drop_copies: bool = True) -> DataFrame:
     """Normalised rows of each day's latest landing of both feeds, unioned."""
-    f = latest_landing(_day(ft, run_date))
-    w = latest_landing(_day(wttj, run_date))
+    one = run_date is not None
+    f = latest_landing(_day(ft, run_date), one)
+    w = latest_landing(_day(wttj, run_date), one)
     if drop_copies:
         f, w = distinct_landed(f, FT_ID), distinct_landed(w, WTTJ_ID)
     return union_feeds(normalize_ft(f, skills), normalize_wttj(w, skills))
@@ -59,8 +60,9 @@ def curate(ft: DataFrame, wttj: DataFrame, run_date: str | None = None, skills=D
     surviving offers pay for the text work, and it runs on the shuffle's
     partitions rather than on however few splits the landed files give.
     """
-    f = normalize_ft(latest_landing(_day(ft, run_date)), skills, keep_landed_at=False, defer_text=True)
-    w = normalize_wttj(latest_landing(_day(wttj, run_date)), skills, keep_landed_at=False, defer_text=True)
+    one = run_date is not None
+    f = normalize_ft(latest_landing(_day(ft, run_date), one), skills, keep_landed_at=False, defer_text=True)
+    w = normalize_wttj(latest_landing(_day(wttj, run_date), one), skills, keep_landed_at=False, defer_text=True)
     winners = keep_best_per_fingerprint(union_feeds(f, w))
     return finish_text(winners, skills).select(*CURATED_COLUMNS)
 
@@ -108,8 +110,8 @@ def curate_day_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_ro
     Counts are gathered with ``observe`` while the partition is written, so
     the feeds are read once.  A day without rows leaves an empty partition.
     """
-    ft = latest_landing(read_ft_landed(spark, ft_path, run_date, fmt))
-    wttj = latest_landing(read_wttj_landed(spark, wttj_path, run_date, fmt))
+    ft = latest_landing(read_ft_landed(spark, ft_path, run_date, fmt), single_day=True)
+    wttj = latest_landing(read_wttj_landed(spark, wttj_path, run_date, fmt), single_day=True)
     groups, metrics = curate_with_counts(ft, wttj, skills)
     seen = Observation("curation_stages")
     curated = finish_text(groups.observe(seen, *metrics).select("_best.*"), skills).select(*CURATED_COLUMNS)

@@ -83,7 +83,7 @@ def tag_skills(spark, data_dir, skills=DEFAULT_SKILLS):
 def parse_salary_text(spark, data_dir):
     """Annual minimum, maximum and period of every distinct FT salary label."""
     labels = _ft(spark, data_dir).select(F.col("salaire.libelle").alias("libelle")).distinct()
-    return labels.select("libelle", P.salary_from_text("libelle").alias("_s")).select("libelle", "_s.*")
+    return P.with_salary(labels, "libelle", "_s").select("libelle", "_s.*")
 
 
 def annualize_salary(spark, data_dir):

@@ -43,12 +43,17 @@ def read_wttj_landed(spark: SparkSession, path: str, run_date: str | None = None
     return read_landed(spark, path, WTTJ_LANDED, fmt, run_date)
 
 
-def latest_landing(df: DataFrame) -> DataFrame:
+def latest_landing(df: DataFrame, single_day: bool = False) -> DataFrame:
     """Keep, for every run day, only the rows of its latest landing.
 
     The landing table is one row per run day, so its broadcast is bounded by
-    the number of days in the input, whatever the volume of offers.
+    the number of days in the input, whatever the volume of offers.  When
+    ``df`` holds one run day only, the latest landing time is a scalar
+    subquery instead, which the Parquet reader uses to skip row groups of
+    earlier landings.
     """
+    if single_day:
+        return df.where(F.col("landed_at") == df.select(F.max("landed_at")).scalar())
     latest = df.groupBy("date").agg(F.max("landed_at").alias("landed_at"))
     return df.join(F.broadcast(latest), ["date", "landed_at"], "left_semi")
 
@@ -62,7 +67,7 @@ def day_rows(df: DataFrame, id_col: str, run_date: str | None = None) -> DataFra
     """The distinct rows of each day's latest landing (or of one day)."""
     if run_date is not None:
         df = df.where(F.col("date") == F.lit(run_date))
-    return distinct_landed(latest_landing(df), id_col)
+    return distinct_landed(latest_landing(df, single_day=run_date is not None), id_col)
 
 
 def scan_raw_day(spark: SparkSession, path: str, run_date: str, source: str = "france-travail",
@@ -70,7 +75,7 @@ def scan_raw_day(spark: SparkSession, path: str, run_date: str, source: str = "f
     """One run day of a landed feed, latest landing only, without ``landed_at``."""
     schema = FT_LANDED if source == "france-travail" else WTTJ_LANDED
     df = read_landed(spark, path, schema, fmt, run_date)
-    return latest_landing(df).select(*[f.name for f in schema.fields if f.name != "landed_at"])
+    return latest_landing(df, single_day=True).select(*[f.name for f in schema.fields if f.name != "landed_at"])
 
 
 def write_raw_days(df: DataFrame, root: str, days=None) -> None:
