@@ -119,3 +119,53 @@ def test_salary_text_matches_python_rule(spark):
     got = spark_values(spark, P.salary_from_text("x"), values)
     for v, g in zip(values, got):
         assert (g["salaire_min"], g["salaire_max"], g["salaire_periode"]) == py_salary(v), repr(v)
+
+
+def py_experience(label):
+    if not label:
+        return None
+    if "débutant" in label.lower():
+        return 0
+    m = re.search(r"[0-9]+", label)
+    if not m:
+        return None
+    v = int(m.group(0))
+    return v if v < 2**31 else None
+
+
+ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?")
+
+
+def py_iso_date(text):
+    import datetime
+    if text is None or not ISO.fullmatch(text):
+        return None
+    try:
+        return datetime.date.fromisoformat(text[:10])
+    except ValueError:
+        return None
+
+
+def test_experience_matches_python_rule(spark):
+    rnd = random.Random(7)
+    pieces = ["Débutant", "débutant", "DÉBUTANT", "Debutant", "accepté", "Expérience", "exigée", "de", "An(s)", "Mois",
+              "3", "10", "007", "99999999999", "six", " ", "", "-", "1,5"]
+    values = ["", None] + [" ".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 5))) for _ in range(300)]
+    got = spark_values(spark, P.experience_years("x"), values)
+    for v, g in zip(values, got):
+        assert g == py_experience(v), repr(v)
+
+
+def test_iso_dates_match_python_rule(spark):
+    rnd = random.Random(8)
+
+    def text():
+        y, m, d = rnd.choice(["2024", "2023", "0001", "24"]), rnd.choice(["01", "02", "13", "1", "00"]), \
+            rnd.choice(["01", "29", "30", "31", "00", "7"])
+        tail = rnd.choice(["", "T00:30:00Z", "T23:59:59.180Z", "T10:00:00+02:00", "T10:00", " 10:00:00",
+                           "T10:00:00+0200", "Z", "T25", "x", "T10:00:00.5-05"])
+        return f"{y}-{m}-{d}{tail}"
+    values = ["", None, "13/01/2024"] + [text() for _ in range(400)]
+    got = spark_values(spark, P.iso_calendar_date("x"), values)
+    for v, g in zip(values, got):
+        assert g == py_iso_date(v), repr(v)
