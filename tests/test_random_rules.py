@@ -169,3 +169,51 @@ def test_iso_dates_match_python_rule(spark):
     got = spark_values(spark, P.iso_calendar_date("x"), values)
     for v, g in zip(values, got):
         assert g == py_iso_date(v), repr(v)
+
+
+def py_employer_type(name, size):
+    from offerlens.vocab import CONSULTANCY_NAMES
+    low = (name or "").lower()
+    if any(c in low for c in CONSULTANCY_NAMES):
+        return "ESN"
+    if size is None:
+        n = 0
+    elif re.fullmatch(r"[\s\x1c-\x1f]*[+-]?[0-9]+[\s\x1c-\x1f]*", size):
+        n = int(size)  # int() accepts the same surrounding white space
+    else:
+        return "Autre"
+    return "Grand groupe" if n > 5000 else "Startup" if n < 200 else "Autre"
+
+
+def py_role(title):
+    from offerlens.vocab import ROLE_RULES
+    low = (title or "").lower() if title is not None else None
+    if low is None:
+        return "Autre"
+    for role, needles in ROLE_RULES:
+        if any(n in low for n in needles):
+            return role
+    return "Autre"
+
+
+def test_employer_type_matches_python_rule(spark):
+    from offerlens.functions import labels as L
+    rnd = random.Random(9)
+    names = ["Acme", "Capgemini", "SOPRA STERIA", "Catalane Data", "Alten", "atos", "Santalane", "Hays Tech", "",
+             None, "Michael  Page", "michael page", "Sii", "Thalès", "Neurones IT"]
+    sizes = [None, "", "199", "200", "5000", "5001", " 42 ", "+6000", "-3", "6 à 9 salariés", "10 000", "0",
+             "12 ", "　300", "99999999999999999999", "1e4", "4.5"]
+    rows = [(i, rnd.choice(names), rnd.choice(sizes)) for i in range(400)]
+    df = spark.createDataFrame(rows, "i int, e string, t string")
+    got = [r[0] for r in df.orderBy("i").select(L.employer_type("e", "t")).collect()]
+    for (_, e, t), g in zip(rows, got):
+        assert g == py_employer_type(e, t), repr((e, t))
+
+
+def test_role_matches_python_rule(spark):
+    from offerlens.functions import labels as L
+    values = strings(10) + ["Data Engineer", "ANALYSTE", "Business Analyste", "Cloud Security", "Ingénieur sécurité",
+                            "QA", "Fullstack", "full  stack", "MLOps", "Devops", "Cybersécurité", "Test"]
+    got = spark_values(spark, L.role("x"), values)
+    for v, g in zip(values, got):
+        assert g == py_role(v), repr(v)
