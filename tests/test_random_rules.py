@@ -202,7 +202,7 @@ def test_employer_type_matches_python_rule(spark):
     names = ["Acme", "Capgemini", "SOPRA STERIA", "Catalane Data", "Alten", "atos", "Santalane", "Hays Tech", "",
              None, "Michael  Page", "michael page", "Sii", "Thalès", "Neurones IT"]
     sizes = [None, "", "199", "200", "5000", "5001", " 42 ", "+6000", "-3", "6 à 9 salariés", "10 000", "0",
-             "12 ", "　300", "99999999999999999999", "1e4", "4.5"]
+             "12\u00a0", "\u3000300", "99999999999999999999", "1e4", "4.5"]
     rows = [(i, rnd.choice(names), rnd.choice(sizes)) for i in range(400)]
     df = spark.createDataFrame(rows, "i int, e string, t string")
     got = [r[0] for r in df.orderBy("i").select(L.employer_type("e", "t")).collect()]
