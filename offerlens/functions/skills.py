@@ -51,8 +51,7 @@ def tag_skills(text, skills=DEFAULT_SKILLS, lowered: bool = False) -> Column:
     """
     src = (F.col(text) if isinstance(text, str) else text) if lowered else skill_text(text)
     words, phrases = split_vocabulary(skills)
-    vocab = set(words)
-    found = F.filter(F.split(src, NON_WORD_RUN), lambda tok: tok.isin(*vocab)) if words \
+    found = F.filter(F.split(src, NON_WORD_RUN), lambda tok: tok.isin(*sorted(words))) if words \
         else F.array().cast("array<string>")
     if phrases:
         hits = [
