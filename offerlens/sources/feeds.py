@@ -28,6 +28,11 @@ def read_landed(spark: SparkSession, path: str, schema=FT_LANDED, fmt: str = "pa
     if fmt == "json":
         reader = reader.option("multiLine", False)
     df = reader.format(fmt).load(path)
+    if fmt == "json" and "landed_at" in df.columns:
+        # Raw landing folders written by the collection jobs hold no landing
+        # time: a day's files are replaced as a whole, so the time the file
+        # was written is the time the day landed.
+        df = df.withColumn("landed_at", F.coalesce(F.col("landed_at"), F.col("_metadata.file_modification_time")))
     if run_date is not None:
         df = df.where(F.col("date") == F.lit(run_date))
     return df

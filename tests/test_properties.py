@@ -322,3 +322,20 @@ def test_pages_are_disjoint_and_complete(spark, data_root):
             assert r.position not in seen and r.page_count == max(1, pages)
             seen[r.position] = (r.job_id, r.source, r.dedup_key)
     assert seen == listing
+
+
+def test_land_then_curate_from_raw_json(spark, sf001):
+    from offerlens.plans.collection import land_day_job, land_ft, land_wttj
+    from offerlens.sources.pages import read_pages
+    pages_path = os.path.join(sf001, "api_pages.parquet")
+    day = sorted(r[0] for r in read_pages(spark, pages_path).select("run_date").distinct().collect())[-1]
+    root = scratch(spark, "land")
+    for source in ("france-travail", "wttj"):
+        land_day_job(spark, pages_path, f"{root}/{source}", day, source)
+    CU.curate_day_job(spark, f"{root}/france-travail", f"{root}/wttj", f"{root}/curated", day, fmt="json")
+    got = read_snapshots(spark, f"{root}/curated")
+    pages = read_pages(spark, pages_path).where(F.col("run_date") == day)
+    stamp = F.lit("2024-01-01 00:00:00").cast("timestamp").alias("landed_at")
+    expected = CU.curate(land_ft(pages).select("*", stamp), land_wttj(pages).select("*", stamp))
+    assert got.count() > 0
+    assert spark_rows(got) == spark_rows(expected)
