@@ -27,15 +27,16 @@ def has_french_office(offices="offices"):
     return F.coalesce(F.exists(F.col(offices), lambda o: o.getField("country_code") == "FR"), F.lit(False))
 
 
-def land_ft(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFrame:
+def land_ft(pages: DataFrame, page_size: int = FT_PAGE_SIZE, one_run_day: bool = False) -> DataFrame:
     """Landed FT offers of every captured run day (failed tasks excluded, first offer per id)."""
-    items = PG.unpack_pages(pages, SOURCE_FT, page_size, skip_failed_tasks=True, drop_copies=False)
+    items = PG.unpack_pages(pages, SOURCE_FT, page_size, skip_failed_tasks=True, drop_copies=False,
+                            one_run_day=one_run_day)
     return first_offer_per_id(items, "id").select(F.col("run_date").alias("date"), *FT_RAW_COLUMNS[1:])
 
 
-def land_wttj(pages: DataFrame) -> DataFrame:
+def land_wttj(pages: DataFrame, one_run_day: bool = False) -> DataFrame:
     """Landed WTTJ hits: failed tasks excluded, French offices only, URL added, first per id."""
-    items = (PG.unpack_pages(pages, SOURCE_WTTJ, skip_failed_tasks=True, drop_copies=False)
+    items = (PG.unpack_pages(pages, SOURCE_WTTJ, skip_failed_tasks=True, drop_copies=False, one_run_day=one_run_day)
              .where(has_french_office()))
     return (first_offer_per_id(items, "objectID")
             .withColumn("url_publique", public_offer_url(F.col("organization.slug"), F.col("slug")))
@@ -46,7 +47,7 @@ def land_day_job(spark: SparkSession, pages_path: str, raw_root: str, run_date:
                  source: str = SOURCE_FT) -> None:
     """Land one run day of one source; a rerun replaces only that day's folder."""
     pages = PG.read_pages(spark, pages_path).where(F.col("run_date") == F.lit(run_date))
-    landed = land_ft(pages) if source == SOURCE_FT else land_wttj(pages)
+    landed = land_ft(pages, one_run_day=True) if source == SOURCE_FT else land_wttj(pages, one_run_day=True)
     write_raw_days(landed, raw_root, days=[run_date])
 
 

@@ -120,20 +120,23 @@ def collection_audit(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFra
 
 def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
                  skip_failed_tasks: bool = False, keep_task_fields: bool = False,
-                 drop_copies: bool = True) -> DataFrame:
+                 drop_copies: bool = True, one_run_day: bool = False) -> DataFrame:
     """One row per item on the pages up to each task's last page.
 
     Columns: run_date, task_seq, page, pos (0-based) and the item's fields.
     Pages that are not valid yield nothing.  With ``skip_failed_tasks`` a
     failed task contributes nothing at all, not even its earlier pages.
     ``drop_copies=False`` keeps the items of pages logged twice, for
-    callers whose next step is insensitive to identical rows.
+    callers whose next step is insensitive to identical rows.  With
+    ``one_run_day`` the pages hold a single run day, whose task table is
+    bounded by the searches of one collection run and is broadcast without
+    a size check.
     """
     facts = page_facts(pages, source, page_size)
     bounds = task_bounds(facts).select(*TASK, "last_page", "failed")
     if skip_failed_tasks:
         bounds = bounds.where(~F.col("failed"))
-    bounds = broadcast_if_small(bounds)
+    bounds = F.broadcast(bounds) if one_run_day else broadcast_if_small(bounds)
     body = FT_PAGE_BODY if source == SOURCE_FT else WTTJ_PAGE_BODY
     fields = FT_OFFER_FIELDS if source == SOURCE_FT else WTTJ_HIT_FIELDS
     field = _items_field(source)
