@@ -1,13 +1,18 @@
 """Incremental curation over landing folders: late and repeated landings, restarts."""
 
 import datetime
+import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from compare import spark_rows
+from offerlens.plans.collection import land_day_job
 from offerlens.plans.curation import curate
 from offerlens.schemas import FT_LANDED, WTTJ_LANDED
 from offerlens.session import checkpoint_root
 from offerlens.sources.feeds import read_landed
+from offerlens.sources.pages import read_pages
 from offerlens.sources.snapshots import read_snapshots
 from offerlens.streaming.incremental import run_incremental_curation
 
@@ -61,3 +66,24 @@ def test_late_and_repeated_landings(spark):
     # A run with nothing new changes nothing.
     run_incremental_curation(spark, ft_dir, wttj_dir, out, chk)
     assert spark_rows(read_snapshots(spark, out)) == expected()
+
+
+def test_incremental_over_raw_json_landings(spark, sf001):
+    pages = os.path.join(sf001, "api_pages.parquet")
+    days = sorted(r[0] for r in read_pages(spark, pages).select("run_date").distinct().collect())[:3]
+    root = f"{checkpoint_root(spark)}/stream-json-{uuid.uuid4().hex[:8]}"
+    ft_dir, wttj_dir, out, chk = f"{root}/ft", f"{root}/wttj", f"{root}/curated", f"{root}/chk"
+    for d in days[:2]:
+        land_day_job(spark, pages, ft_dir, d, "france-travail")
+        land_day_job(spark, pages, wttj_dir, d, "wttj")
+    run_incremental_curation(spark, ft_dir, wttj_dir, out, chk, fmt="json")
+    # A third day lands and the first day is landed again; the next run picks both up.
+    land_day_job(spark, pages, ft_dir, days[2], "france-travail")
+    land_day_job(spark, pages, wttj_dir, days[0], "wttj")
+    run_incremental_curation(spark, ft_dir, wttj_dir, out, chk, fmt="json")
+    ft = read_landed(spark, ft_dir, FT_LANDED, "json")
+    wttj = read_landed(spark, wttj_dir, WTTJ_LANDED, "json")
+    got = read_snapshots(spark, out)
+    assert sorted(r[0] for r in got.select("date_partition").distinct().collect()) == sorted(
+        r[0] for r in ft.select("date").union(wttj.select("date")).where(F.col("date").isNotNull()).distinct().collect())
+    assert spark_rows(got) == spark_rows(curate(ft, wttj))
