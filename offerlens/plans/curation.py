@@ -24,8 +24,6 @@ from ..operators.normalize import TEXT_PARTS, finish_text, normalize_ft, normali
 from ..schemas import CURATED_COLUMNS
 from ..session import table_path, work_dir
 from ..sources.feeds import (
-    FT_ID,
-    WTTJ_ID,
     day_rows,
     distinct_landed,
     latest_landing,
@@ -49,7 +47,7 @@ def normalized_union(ft: DataFrame, wttj: DataFrame, run_date: str | None = None
     f = latest_landing(_day(ft, run_date), one)
     w = latest_landing(_day(wttj, run_date), one)
     if drop_copies:
-        f, w = distinct_landed(f, FT_ID), distinct_landed(w, WTTJ_ID)
+        f, w = distinct_landed(f), distinct_landed(w)
     return union_feeds(normalize_ft(f, skills), normalize_wttj(w, skills))
 
 
@@ -144,10 +142,10 @@ def backfill_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_root
 
 def raw_feed_issues(ft: DataFrame, wttj: DataFrame, run_date: str | None = None) -> DataFrame:
     """Landed rows whose publication date is unreadable or whose key parts are all missing."""
-    f = day_rows(ft, FT_ID, run_date).select(
+    f = day_rows(ft, run_date).select(
         F.lit(SOURCE_FT).alias("source"), F.col("id").alias("job_id"), F.col("dateCreation").alias("_text"),
         F.col("intitule").alias("_t"), F.col("entreprise.nom").alias("_e"), F.col("lieuTravail.libelle").alias("_c"))
-    w = day_rows(wttj, WTTJ_ID, run_date).select(
+    w = day_rows(wttj, run_date).select(
         F.lit(SOURCE_WTTJ).alias("source"), F.col("objectID").alias("job_id"), F.col("published_at").alias("_text"),
         F.col("name").alias("_t"), F.col("organization.name").alias("_e"), first_field("offices", "city").alias("_c"))
     rows = f.unionByName(w)

@@ -16,7 +16,7 @@ from ..functions.skills import skill_text
 from ..functions.skills import tag_skills as tag_skills_expr
 from ..operators import normalize as N
 from ..session import table_path
-from ..sources.feeds import FT_ID, WTTJ_ID, distinct_landed, read_ft_landed, read_wttj_landed
+from ..sources.feeds import distinct_landed, read_ft_landed, read_wttj_landed
 from ..vocab import DEFAULT_SKILLS, SOURCE_FT, SOURCE_WTTJ
 
 
@@ -30,18 +30,18 @@ def _wttj(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_ft(spark, data_dir, skills=DEFAULT_SKILLS):
     """Every distinct landed FT row in the curated schema (with landed_at)."""
-    return N.normalize_ft(distinct_landed(_ft(spark, data_dir), FT_ID), skills)
+    return N.normalize_ft(distinct_landed(_ft(spark, data_dir)), skills)
 
 
 def normalize_wttj(spark, data_dir, skills=DEFAULT_SKILLS):
     """Every distinct landed WTTJ row in the curated schema (with landed_at)."""
-    return N.normalize_wttj(distinct_landed(_wttj(spark, data_dir), WTTJ_ID), skills)
+    return N.normalize_wttj(distinct_landed(_wttj(spark, data_dir)), skills)
 
 
 def first_nested_values(spark, data_dir):
     """Education, city, state and sector from the first nested array elements."""
-    return N.first_nested_values(distinct_landed(_ft(spark, data_dir), FT_ID),
-                                 distinct_landed(_wttj(spark, data_dir), WTTJ_ID))
+    return N.first_nested_values(distinct_landed(_ft(spark, data_dir)),
+                                 distinct_landed(_wttj(spark, data_dir)))
 
 
 def fingerprint_offers(spark, data_dir):
@@ -64,19 +64,19 @@ def stamp_dates(spark, data_dir):
 
 def clean_html(spark, data_dir):
     """The cleaned profile text of every distinct WTTJ row."""
-    return distinct_landed(_wttj(spark, data_dir), WTTJ_ID).select(
+    return distinct_landed(_wttj(spark, data_dir)).select(
         "objectID", "date", "landed_at", X.clean_html("profile").alias("profile_text"))
 
 
 def build_description(spark, data_dir):
     """The description (missions, then cleaned profile) of every distinct WTTJ row."""
-    return distinct_landed(_wttj(spark, data_dir), WTTJ_ID).select(
+    return distinct_landed(_wttj(spark, data_dir)).select(
         "objectID", "date", "landed_at", X.build_description("key_missions", "profile").alias("description_full"))
 
 
 def tag_skills(spark, data_dir, skills=DEFAULT_SKILLS):
     """The skills named in the description of every distinct FT row."""
-    rows = distinct_landed(_ft(spark, data_dir), FT_ID).withColumn("_text", skill_text("description"))
+    rows = distinct_landed(_ft(spark, data_dir)).withColumn("_text", skill_text("description"))
     return rows.select("id", "date", "landed_at", tag_skills_expr("_text", skills, lowered=True).alias("skills_nlp"))
 
 

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from ..schemas import FT_LANDED, FT_RAW, WTTJ_LANDED, WTTJ_RAW
 
-FT_ID = "id"
-WTTJ_ID = "objectID"
 
 
 def read_landed(spark: SparkSession, path: str, schema=FT_LANDED, fmt: str = "parquet",
@@ -63,16 +61,22 @@ def latest_landing(df: DataFrame, single_day: bool = False) -> DataFrame:
     return df.join(F.broadcast(latest), ["date", "landed_at"], "left_semi")
 
 
-def distinct_landed(df: DataFrame, id_col: str) -> DataFrame:
-    """Count exact repeated rows once (rows equal on date, id, landed_at are copies)."""
-    return df.dropDuplicates(["date", id_col, "landed_at"])
+def distinct_landed(df: DataFrame) -> DataFrame:
+    """Count exact repeated rows once.
+
+    A whole-row ``distinct`` is a hash aggregation with map-side partial
+    aggregation: even a row repeated millions of times leaves each task as
+    one row.  Rows equal on (date, id, landed_at) are copies, so this keeps
+    one row per landed offer.
+    """
+    return df.distinct()
 
 
-def day_rows(df: DataFrame, id_col: str, run_date: str | None = None) -> DataFrame:
+def day_rows(df: DataFrame, run_date: str | None = None) -> DataFrame:
     """The distinct rows of each day's latest landing (or of one day)."""
     if run_date is not None:
         df = df.where(F.col("date") == F.lit(run_date))
-    return distinct_landed(latest_landing(df, single_day=run_date is not None), id_col)
+    return distinct_landed(latest_landing(df, single_day=run_date is not None))
 
 
 def scan_raw_day(spark: SparkSession, path: str, run_date: str, source: str = "france-travail",
