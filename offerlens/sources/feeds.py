@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..schemas import FT_LANDED, FT_RAW, WTTJ_LANDED, WTTJ_RAW
 
 
-
 def read_landed(spark: SparkSession, path: str, schema=FT_LANDED, fmt: str = "parquet",
                 run_date: str | None = None) -> DataFrame:
     """Read a landed feed with an explicit schema; fields missing in files are NULL.
