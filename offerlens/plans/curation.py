@@ -74,8 +74,7 @@ def curate_with_counts(ft: DataFrame, wttj: DataFrame, skills=DEFAULT_SKILLS) ->
     """Curated rows of the given latest landings, with per-group stage counts.
 
     Two aggregations, each with map-side partial aggregation: exact copies
-    (same run day, fingerprint, source and id) collapse first, counting
-    their multiplicity; then each fingerprint keeps its best row, FT first
+    (equal whole rows) collapse first, counting their multiplicity; then each fingerprint keeps its best row, FT first
     and then the smallest id, and sums what it absorbed.  The counts come
     out of the last stage, whose task results Spark applies once even when
     an executor is lost and earlier stages are recomputed.
@@ -83,8 +82,10 @@ def curate_with_counts(ft: DataFrame, wttj: DataFrame, skills=DEFAULT_SKILLS) ->
     rows = union_feeds(normalize_ft(ft, skills, keep_landed_at=False, defer_text=True),
                        normalize_wttj(wttj, skills, keep_landed_at=False, defer_text=True))
     carried = CURATED_COLUMNS + TEXT_PARTS
-    copies = (rows.groupBy("date_partition", "dedup_key", "source", "job_id")
-              .agg(F.any_value(F.struct(*carried)).alias("_row"), F.count(F.lit(1)).alias("_copies")))
+    # Grouping on whole rows is a hash aggregation (only a count is kept).
+    copies = (rows.groupBy(*carried).agg(F.count(F.lit(1)).alias("_copies"))
+              .select("date_partition", "dedup_key", "source", "job_id",
+                      F.struct(*carried).alias("_row"), "_copies"))
     is_ft = F.col("source") == F.lit(SOURCE_FT)
     best = F.min_by(F.col("_row"), F.struct(source_priority().alias("p"), F.col("job_id")))
     groups = copies.groupBy("date_partition", "dedup_key").agg(
