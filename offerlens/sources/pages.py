@@ -49,8 +49,12 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_captures(pages: DataFrame) -> DataFrame:
-    """Count pages logged twice once (rows sharing a capture_id are copies)."""
-    return pages.dropDuplicates(["capture_id"])
+    """Count pages logged twice once.
+
+    Rows sharing a capture_id are whole copies, so a whole-row ``distinct``
+    (a hash aggregation, partially applied in every task) removes them.
+    """
+    return pages.distinct()
 
 
 def _items_field(source: str) -> str:
