@@ -55,11 +55,16 @@ def experience_filter(bands) -> Column | None:
 
 
 def region_filter(names, regions=REGIONS) -> Column | None:
-    """Location text names a keyword of any chosen region; None for no filter."""
+    """Location text names a keyword of any chosen region; None for no filter.
+
+    Names that are not regions have no keywords and match nothing.
+    """
     names = [n for n in (names or []) if n is not None]
     if not names:
         return None
-    keywords = [k for n in names for k in regions[n]]
+    keywords = [k for n in names for k in regions.get(n, [])]
+    if not keywords:
+        return F.lit(False)
     text = L.location_text()
     cond = None
     for k in keywords:

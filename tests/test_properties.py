@@ -339,3 +339,18 @@ def test_land_then_curate_from_raw_json(spark, sf001):
     expected = CU.curate(land_ft(pages).select("*", stamp), land_wttj(pages).select("*", stamp))
     assert got.count() > 0
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_search_facets_edge_values(spark, sf001):
+    everything = D.latest(spark, sf001).count()
+    assert D.filter_region(spark, sf001, regions=["Atlantis"]).count() == 0
+    assert D.filter_region(spark, sf001, regions=[]).count() == everything
+    assert D.filter_source(spark, sf001, source="").count() == everything
+    assert D.filter_title(spark, sf001, terms=[None]).count() == everything
+    assert D.search_offers(spark, sf001).count() == everything
+    from offerlens.operators.search import title_filter
+    # Made-up titles for the test: '%' and '_' are plain characters, not wildcards.
+    titles = spark.createDataFrame([("100% remote",), ("Data_Engineer",), ("Data Engineer",), (None,)], "titre string")
+    assert [r.titre for r in titles.where(title_filter(["%"])).collect()] == ["100% remote"]
+    assert [r.titre for r in titles.where(title_filter(["_"])).collect()] == ["Data_Engineer"]
+    assert [r.titre for r in titles.where(title_filter(["DATA ENGINEER"])).collect()] == ["Data Engineer"]
