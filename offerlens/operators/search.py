@@ -140,8 +140,8 @@ def paginate(df: DataFrame, page: int, size: int = LISTING_PAGE_SIZE) -> DataFra
 
     ``orderBy().offset().limit()`` keeps only page × size rows per task.
     """
-    start = (page - 1) * size
-    rows = df.orderBy(*listing_order()).offset(start).limit(size)
+    start = max(page - 1, 0) * size
+    rows = df.orderBy(*listing_order()).offset(start).limit(size if page >= 1 else 0)
     numbered = rows.withColumn("position", (F.row_number().over(Window.orderBy(*listing_order())) + start).cast("int"))
     total = df.select(page_count(F.count(F.lit(1))).alias("page_count")).scalar()
     return numbered.withColumn("page_count", total)

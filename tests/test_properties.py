@@ -107,6 +107,7 @@ def test_page_count(spark, n, pages):
     if n:
         assert {r["page_count"] for r in got} == {pages}
     assert paginate(df, 3).count() == 0
+    assert paginate(df, 0).count() == 0
 
 
 def test_snapshot_day_rewrite_keeps_other_days(spark, sf001):
