@@ -28,6 +28,12 @@ def salary_trend_by_role(df: DataFrame) -> DataFrame:
             .agg(F.median("salaire_min").alias("median_salary"), F.count(F.lit(1)).alias("offers")))
 
 
+def region_trend_daily(df: DataFrame) -> DataFrame:
+    """Offers per French region (keyword matching) for every snapshot day."""
+    return (df.select("date_partition", F.explode(L.matched_regions()).alias("region"))
+            .groupBy("date_partition", "region").agg(F.count(F.lit(1)).alias("offers")))
+
+
 def employer_activity(df: DataFrame) -> DataFrame:
     """Per employer name (as written, NULL excluded): days seen, offers and latest presence."""
     newest = df.select(F.max("date_partition")).scalar()

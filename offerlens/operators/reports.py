@@ -168,6 +168,11 @@ def skills_by_role(df: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w))
 
 
+def contract_mix_by_role(df: DataFrame) -> DataFrame:
+    """Offers per role and contract group."""
+    return df.groupBy(L.role().alias("role"), L.contract_group().alias("contract_group")).agg(_offers())
+
+
 def skill_share_by_contract(df: DataFrame) -> DataFrame:
     """Share of each contract group's offers that name each skill."""
     g = df.withColumn("contract_group", L.contract_group())

@@ -257,6 +257,11 @@ def skills_by_role(spark, data_dir):
     return R.skills_by_role(latest(spark, data_dir))
 
 
+def contract_mix_by_role(spark, data_dir):
+    """Latest-snapshot offers per role and contract group."""
+    return R.contract_mix_by_role(latest(spark, data_dir))
+
+
 def skill_share_by_contract(spark, data_dir):
     """Share of each contract group's offers naming each skill."""
     return R.skill_share_by_contract(latest(spark, data_dir))
@@ -311,6 +316,11 @@ def salary_trend_by_role(spark, data_dir):
     return H.salary_trend_by_role(snapshots(spark, data_dir))
 
 
+def region_trend_daily(spark, data_dir):
+    """Offers per French region for every snapshot day."""
+    return H.region_trend_daily(snapshots(spark, data_dir))
+
+
 def employer_activity(spark, data_dir):
     """Per employer name: days seen, offer-days and offers in the latest snapshot."""
     return H.employer_activity(snapshots(spark, data_dir))

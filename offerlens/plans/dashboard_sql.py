@@ -287,3 +287,12 @@ EMPLOYER_ACTIVITY_SQL = """SELECT entreprise, min(date_partition) AS first_seen,
   CAST(count(DISTINCT date_partition) AS INTEGER) AS days_seen, count(*) AS offer_days,
   count(*) FILTER (WHERE date_partition = (SELECT max(date_partition) FROM offer_snapshots)) AS latest_offers
 FROM offer_snapshots WHERE entreprise IS NOT NULL GROUP BY entreprise"""
+
+REGION_TREND_DAILY_SQL = f"""WITH {REGION_KEYWORDS},
+p AS (SELECT row_number() OVER () AS rid, * FROM offer_snapshots),
+hits AS (SELECT DISTINCT p.rid, p.date_partition, r.region_name FROM p JOIN region_kw r
+         ON contains(lower(coalesce(p.ville, '') || ' ' || coalesce(p.region, '')), r.kw))
+SELECT date_partition, region_name AS region, count(*) AS offers FROM hits GROUP BY 1, 2"""
+
+CONTRACT_MIX_BY_ROLE_SQL = f"""WITH {LATEST}
+SELECT {ROLE} AS role, {CONTRACT_GROUP} AS contract_group, count(*) AS offers FROM latest GROUP BY 1, 2"""

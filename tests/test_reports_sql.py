@@ -59,6 +59,8 @@ CASES = {
     "offer_listing": (D.offer_listing, Q.OFFER_LISTING_SQL),
     "salary_trend_by_role": (D.salary_trend_by_role, Q.SALARY_TREND_BY_ROLE_SQL),
     "employer_activity": (D.employer_activity, Q.EMPLOYER_ACTIVITY_SQL),
+    "region_trend_daily": (D.region_trend_daily, Q.REGION_TREND_DAILY_SQL),
+    "contract_mix_by_role": (D.contract_mix_by_role, Q.CONTRACT_MIX_BY_ROLE_SQL),
 }
 
 
