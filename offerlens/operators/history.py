@@ -22,6 +22,12 @@ def skill_trend_daily(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("offers")))
 
 
+def skill_trend_by_role(df: DataFrame) -> DataFrame:
+    """Offers naming each skill per role and snapshot day (once per offer)."""
+    return (skill_mentions(df.withColumn("role", L.role()), "date_partition", "role")
+            .groupBy("date_partition", "role", "skill").agg(F.count(F.lit(1)).alias("offers")))
+
+
 def salary_trend_by_role(df: DataFrame) -> DataFrame:
     """Exact median plausible minimum salary and offers per role and snapshot day."""
     return (df.where(L.plausible_salary(as_filter=True)).groupBy("date_partition", L.role().alias("role"))

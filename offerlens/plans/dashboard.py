@@ -311,6 +311,11 @@ def skill_trend_daily(spark, data_dir):
     return H.skill_trend_daily(snapshots(spark, data_dir))
 
 
+def skill_trend_by_role(spark, data_dir):
+    """Offers naming each skill per role and snapshot day."""
+    return H.skill_trend_by_role(snapshots(spark, data_dir))
+
+
 def salary_trend_by_role(spark, data_dir):
     """Median plausible minimum salary per role and snapshot day."""
     return H.salary_trend_by_role(snapshots(spark, data_dir))

@@ -296,3 +296,8 @@ SELECT date_partition, region_name AS region, count(*) AS offers FROM hits GROUP
 
 CONTRACT_MIX_BY_ROLE_SQL = f"""WITH {LATEST}
 SELECT {ROLE} AS role, {CONTRACT_GROUP} AS contract_group, count(*) AS offers FROM latest GROUP BY 1, 2"""
+
+SKILL_TREND_BY_ROLE_SQL = f"""WITH r AS (SELECT row_number() OVER () AS rid, date_partition, {ROLE} AS role, skills_nlp
+           FROM offer_snapshots),
+m AS (SELECT DISTINCT rid, date_partition, role, unnest(skills_nlp) AS skill FROM r)
+SELECT date_partition, role, skill, count(*) AS offers FROM m WHERE skill IS NOT NULL AND skill <> '' GROUP BY 1, 2, 3"""

@@ -61,6 +61,7 @@ CASES = {
     "employer_activity": (D.employer_activity, Q.EMPLOYER_ACTIVITY_SQL),
     "region_trend_daily": (D.region_trend_daily, Q.REGION_TREND_DAILY_SQL),
     "contract_mix_by_role": (D.contract_mix_by_role, Q.CONTRACT_MIX_BY_ROLE_SQL),
+    "skill_trend_by_role": (D.skill_trend_by_role, Q.SKILL_TREND_BY_ROLE_SQL),
 }
 
 
