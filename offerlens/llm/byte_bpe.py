@@ -36,7 +36,7 @@ from offerlens.session import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 16_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -129,20 +129,23 @@ def _coded_texts(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.
                 ["block", "doc_id", "coded"])
 
 
-def _put_together(texts: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
+def _put_together(texts: pa.Table, lists: pa.Table) -> pa.Table:
     """The ids of each text of a block."""
-    words = [word for packed in lists.drop_duplicates("share").sort_values("share")["ids"] for word in _unpack(packed)]
+    packed = dict(zip(lists["share"].to_pylist(), lists["ids"].to_pylist(), strict=True))
+    words = [word for share in sorted(packed) for word in _unpack(packed[share])]
     sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
     flat, starts = np.frombuffer(b"".join(words), "<i4"), np.cumsum(sizes) - sizes
     ids = []
-    for packed in texts["coded"]:
-        code = np.frombuffer(zlib.decompress(packed), "<u4")
+    for coded in texts["coded"]:
+        code = np.frombuffer(zlib.decompress(coded.as_buffer()), "<u4")
         if len(code) and code.max() >= len(words):
             raise ValueError("the documents came in another order on second reading; write them out first")
         size = sizes[code]
         before = np.cumsum(size) - size
         ids.append(flat[np.repeat(starts[code] - before, size) + np.arange(size.sum())])
-    return pd.DataFrame({"doc_id": texts["doc_id"], "ids": pd.Series(ids, dtype=object, index=texts.index)})
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    together = np.concatenate(ids) if ids else flat[:0]
+    return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(together))})
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,7 +176,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     lists = rows.mapInArrow(partial(_word_lists, shares=shares), "block long, share int, words binary")
     encoded = lists.groupBy("share").applyInPandas(encode_share, "block long, share int, ids binary")
     coded = rows.mapInArrow(partial(_coded_texts, shares=shares), "block long, doc_id long, coded binary")
-    return coded.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(
+    return coded.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         _put_together, "doc_id long, ids array<int>")
 
 

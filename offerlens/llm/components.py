@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.session import checkpoint_root
+from offerlens.llm.stored import discard, write
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,10 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every item at its smallest neighbour and then hands its other neighbours to that one, which
     turns chains into stars in a number of rounds that grows with the logarithm of their length.  Links are written
-    to the checkpoint folder each round and never collected.  NULLs and links to itself are ignored.
+    to shared storage each round and never collected.  NULLs and links to itself are ignored.
     """
-    checkpoint_root(links.sparkSession)
-
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
@@ -32,11 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             moved = moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
         return moved.where(F.col("a") != F.col("b")).distinct()
 
-    edges = (links.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
-    before = None
+    path = write(links.where(F.col("a") != F.col("b"))
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges, before = links.sparkSession.read.parquet(path), None
     while (now := state(edges)) != before:
         before = now
-        edges = starred(starred(edges, below_only=False), below_only=True).checkpoint()
+        old, path = path, write(starred(starred(edges, below_only=False), below_only=True), "links")
+        edges = links.sparkSession.read.parquet(path)
+        discard(edges, old)
     return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("item"), F.col("b").alias("component")).distinct())

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.components import connected_components
 from offerlens.llm.runs import run_starts, smallest_linked, whole_runs
-from offerlens.session import checkpoint_root, table_path
+from offerlens.llm.stored import stored
+from offerlens.session import table_path
 
 COSINE = 0.9
 RECALL = 0.96
@@ -130,13 +131,12 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     Bits and tables follow from the number of rows.  A bucket with many rows is cut into chunks that are compared
     two by two in different tasks.
     """
-    checkpoint_root(vectors.sparkSession)
     items = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")).where("vec_id IS NOT NULL")
     tables, bits = tables_for(items.count(), cosine, recall)
     clean = items.where(F.col("vector").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
     kind = dict(clean.dtypes)["vector"]
-    found = clean.mapInArrow(lambda batches: _buckets(batches, tables, bits),
-                             f"vec_id long, vector {kind}, buckets array<int>").checkpoint()
+    found = stored(clean.mapInArrow(lambda batches: _buckets(batches, tables, bits),
+                                    f"vec_id long, vector {kind}, buckets array<int>"), "buckets")
     placed = found.select("vec_id", F.size("vector").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
     chunks = (placed.groupBy("size", "table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .withColumn("chunks", F.ceil(F.col("n") / CHUNK).cast("int")).drop("n"))
@@ -145,8 +145,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .select("vec_id", "size", "table", "bucket", "own", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")))
-    links = (pairs.join(found, "vec_id").repartition(*KEY).sortWithinPartitions(*KEY)
-             .mapInArrow(lambda batches: _compare(batches, cosine), "vec_id long, n_links long, nearest long").checkpoint())
+    links = stored(pairs.join(found, "vec_id").repartition(*KEY).sortWithinPartitions(*KEY)
+                   .mapInArrow(lambda batches: _compare(batches, cosine), "vec_id long, n_links long, nearest long"), "links")
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("nearest").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     component = F.coalesce("component", "vec_id")

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.text import BLANKS, lines, trimmed, words
-from offerlens.session import checkpoint_root, table_path
+from offerlens.llm.stored import stored
+from offerlens.session import table_path
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -158,8 +159,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has doc_id and quality (0 is bad); documents without a label are judged all the same.  Documents
     with fewer than 50 words, or more than half of their words in repeated windows, fail whatever is learned.
     """
-    checkpoint_root(docs.sparkSession)
-    stats = document_statistics(docs).checkpoint()
+    stats = stored(document_statistics(docs), "statistics")
     good = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     rules = learn_rules(stats.join(good, "doc_id"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.text import words
-from offerlens.session import checkpoint_root, table_path
+from offerlens.llm.stored import stored
+from offerlens.session import table_path
 
 MIN_CHARS = 16
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -78,14 +79,13 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     candidate counts as a secret if it is a plain case of one.  Texts that are NULL, empty or without long words give no rows;
     repeated rows give their findings again.
     """
-    checkpoint_root(docs.sparkSession)
-    found = with_features(candidates(docs), dictionary(docs)).checkpoint()
+    found = stored(with_features(candidates(docs), dictionary(docs)), "candidates")
     if labelled is None:
         known = found.withColumn("label", plain_cases())
     else:
         known = found.join(labelled.groupBy("value").agg(F.max("label").cast("double").alias("label")), "value")
-    known = (known.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "position")).limit(training_rows)
-             .select("label", *FEATURES).checkpoint())
+    known = stored(known.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "position")).limit(training_rows)
+                   .select("label", *FEATURES), "labelled")
     if known.select("label").distinct().count() < 2:
         probability = F.coalesce(plain_cases(), F.lit(0.0))
         judged = found.withColumn("probability", probability)
