@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.text import ascii_lower, lines, trimmed
+from offerlens.llm.stored import stored
 from offerlens.session import table_path
 
 MIN_CHARS = 40
@@ -31,12 +32,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     A row without an id keeps all its lines and does not count as a document.  An empty table gives no rows.
 
     Only hashes of long lines are shuffled to count documents; texts move once, to meet their dropped lines.
+    The repeated lines are written out before they meet the documents, so that Spark knows their size and can spread
+    a line that very many documents share.
     """
     found = (docs.select(F.col(id_col).alias("doc"), F.explode(lines(F.col(text_col))).alias("line"))
              .where(F.col("doc").isNotNull() & (F.length(trimmed(F.col("line"))) >= min_chars))
              .select("doc", line_key(F.col("line")).alias("key")))
-    repeated = (found.groupBy("key").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
-                .where(F.col("n") >= min_documents).select("key", "keeper"))
+    repeated = stored(found.groupBy("key").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
+                      .where(F.col("n") >= min_documents).select("key", "keeper"), "repeated-lines")
     dropped = (found.join(repeated, "key").where(F.col("doc") != F.col("keeper"))
                .groupBy("doc").agg(F.collect_set("key").alias("keys")))
 
