@@ -107,11 +107,6 @@ def location_text(city="ville", region="region") -> Column:
     return F.lower(F.concat(F.coalesce(_col(city), F.lit("")), F.lit(" "), F.coalesce(_col(region), F.lit(""))))
 
 
-def in_region(region_name: str, city="ville", region="region", regions=REGIONS) -> Column:
-    """True when the location text holds any keyword of the region."""
-    return _any_contains(location_text(city, region), regions[region_name])
-
-
 def matched_regions(city="ville", region="region", regions=REGIONS) -> Column:
     """Array of every region whose keyword occurs in the location text."""
     text = location_text(city, region)

@@ -61,28 +61,52 @@ def offer_lifecycle(df: DataFrame) -> DataFrame:
             .withColumn("online_latest", F.coalesce(F.col("last_seen") == newest, F.lit(False))))
 
 
+def offer_time_to_fill(df: DataFrame) -> DataFrame:
+    """How many days offers stayed online, first to last day seen, per role and source.
+
+    Offers of the newest snapshot are still online and only counted; quantiles are exact over the others.  An
+    offer's role is that of its title on its last day.
+    """
+    newest = df.select(F.max("date_partition")).scalar()
+    daily = df.groupBy("source", "job_id", "date_partition").agg(F.min("titre").alias("titre"))
+    offers = (daily.groupBy("source", "job_id")
+              .agg(F.min("date_partition").alias("first"), F.max(F.struct("date_partition", "titre")).alias("last"))
+              .select("source", F.col("last.titre").alias("titre"), (F.col("last.date_partition") == newest).alias("online"),
+                      (F.datediff(F.col("last.date_partition").cast("date"), F.col("first").cast("date")) + 1).alias("days")))
+    gone = F.when(~F.col("online"), F.col("days"))
+    names = ["p10_days", "p25_days", "median_days", "p75_days", "p90_days"]
+    return (offers.groupBy(L.role().alias("role"), "source")
+            .agg(F.count(gone).alias("gone"), F.count_if("online").alias("still_online"), F.percentile(gone, QUANTILES).alias("_q"))
+            .select("role", "source", "gone", "still_online", *[F.get("_q", F.lit(i)).alias(n) for i, n in enumerate(names)]))
+
+
 def stored_days(df: DataFrame) -> DataFrame:
-    """Each stored day with the previous stored day.
+    """Each stored day with its number (from 1) and the next stored day.
 
     One row per day: the numbering window holds as many rows as there are
     days, whatever the number of offers.
     """
-    days = df.select("date_partition").distinct()
-    return days.withColumn("prev", F.lag("date_partition").over(Window.orderBy("date_partition")))
+    by_day = Window.orderBy("date_partition")
+    return df.select("date_partition").distinct().select(
+        "date_partition", F.row_number().over(by_day).alias("_n"), F.lead("date_partition").over(by_day).alias("_next_day"))
 
 
 def snapshot_diff(df: DataFrame) -> DataFrame:
-    """Offers added to or removed from each snapshot against the previous stored one."""
-    present = df.select("date_partition", "source", "job_id").distinct()
-    days = F.broadcast(stored_days(df).where(F.col("prev").isNotNull()))
-    on_day = present.join(days, "date_partition")
-    added = (on_day.join(present.withColumnRenamed("date_partition", "prev"), ["prev", "source", "job_id"], "left_anti")
-             .select("date_partition", "source", "job_id", F.lit("added").alias("change")))
-    before = present.join(days.withColumnRenamed("date_partition", "next").withColumnRenamed("prev", "date_partition"),
-                          "date_partition")
-    removed = (before.join(present.withColumnRenamed("date_partition", "next"), ["next", "source", "job_id"], "left_anti")
-               .select(F.col("next").alias("date_partition"), "source", "job_id", F.lit("removed").alias("change")))
-    return added.unionByName(removed)
+    """Offers added to or removed from each snapshot against the previous stored one.
+
+    One window over each offer's own days finds both: an offer was added on a
+    day if it was absent on the stored day before, and removed on the next
+    stored day if it is absent there.
+    """
+    present = df.select("date_partition", "source", "job_id").distinct().join(F.broadcast(stored_days(df)), "date_partition")
+    own_days = Window.partitionBy("source", "job_id").orderBy("_n")
+    present = present.withColumns({"_before": F.lag("_n").over(own_days), "_after": F.lead("_n").over(own_days)})
+    added = F.when((F.col("_n") > 1) & (F.coalesce("_before", F.lit(0)) < F.col("_n") - 1),
+                   F.struct("date_partition", F.lit("added").alias("change")))
+    removed = F.when(F.col("_next_day").isNotNull() & (F.coalesce("_after", F.lit(0)) != F.col("_n") + 1),
+                     F.struct(F.col("_next_day").alias("date_partition"), F.lit("removed").alias("change")))
+    return (present.select("source", "job_id", F.explode(F.array_compact(F.array(added, removed))).alias("_c"))
+            .select("_c.date_partition", "source", "job_id", "_c.change"))
 
 
 def approx_salary_quantiles(df: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:

@@ -181,3 +181,22 @@ def skill_share_by_contract(df: DataFrame) -> DataFrame:
     # One row per contract group (seven at most): a bounded broadcast.
     return (counts.join(F.broadcast(totals), "contract_group")
             .select("contract_group", "skill", "offers", (F.col("offers") / F.col("_rows")).alias("share")))
+
+
+def skill_pairs(df: DataFrame) -> DataFrame:
+    """Pairs of skills that offers name together: offers with both, share of each skill's offers, and lift.
+
+    Lift compares the pair with chance: above 1, the two are asked for together more often than apart.  A pair
+    is built inside its offer's row, so the pairs grow with the offers and not with the square of a skill's offers.
+    """
+    named = df.select(F.array_sort(F.array_distinct(F.filter("skills_nlp", lambda s: s.isNotNull() & (s != "")))).alias("skills"))
+    total = df.agg(F.count(F.lit(1)).alias("n"))
+    single = named.select(F.explode("skills").alias("skill")).groupBy("skill").agg(_offers())
+    pairs = (named.select("skills", F.posexplode("skills").alias("at", "skill_a"))
+             .select("skill_a", F.explode(F.slice("skills", F.col("at") + 2, F.size("skills"))).alias("skill_b"))
+             .groupBy("skill_a", "skill_b").agg(_offers()))
+    with_a, with_b = (single.select(F.col("skill").alias(f"skill_{x}"), F.col("offers").alias(f"with_{x}")) for x in "ab")
+    pairs = pairs.join(with_a, "skill_a").join(with_b, "skill_b")
+    return pairs.select("skill_a", "skill_b", "offers", (F.col("offers") / F.col("with_a")).alias("share_a"),
+                        (F.col("offers") / F.col("with_b")).alias("share_b"),
+                        (F.col("offers") * total.scalar() / (F.col("with_a") * F.col("with_b"))).alias("lift"))

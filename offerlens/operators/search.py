@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import display as D
 from ..functions import labels as L
+from ..session import checkpoint_root
 from ..vocab import DEFAULT_AS_OF, LISTING_PAGE_SIZE, REGIONS
 
 
@@ -114,12 +115,14 @@ def listing_order() -> list[Column]:
 def with_position(df: DataFrame, order=None, name: str = "position") -> DataFrame:
     """Number rows 1..n in a global order without moving them to one task.
 
-    The rows are range-partitioned and sorted; each task's row count (one
-    row per task) gives the offset of its first row, and positions are the
-    offset plus the row's index inside its sorted partition.
+    The rows are sorted once and checkpointed, so that counting them and
+    numbering them see the same partitions.  Each partition's row count (one
+    row per partition) gives the offset of its first row, and positions are
+    the offset plus the row's index inside its partition.
     """
     order = order or listing_order()
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id()) \
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).checkpoint().withColumn("_part", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn(

@@ -128,8 +128,7 @@ def backfill_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_root
     Without ``days`` the folder is fully replaced, so days that no longer
     exist disappear and a rerun gives the same table.  With ``days`` only
     those days are rebuilt and replaced (dynamic partition overwrite): a long
-    history can be rebuilt a slice at a time, which also bounds the number
-    of files one run writes (tasks times days in the slice).
+    history can be rebuilt a slice at a time.
     """
     ft = read_ft_landed(spark, ft_path, fmt=fmt)
     wttj = read_wttj_landed(spark, wttj_path, fmt=fmt)
@@ -137,7 +136,7 @@ def backfill_job(spark: SparkSession, ft_path: str, wttj_path: str, curated_root
         ft, wttj = ft.where(F.col("date").isin(*days)), wttj.where(F.col("date").isin(*days))
         write_snapshots(curate(ft, wttj, None, skills), curated_root)
         return
-    (curate(ft, wttj, None, skills).write.mode("overwrite")
+    (curate(ft, wttj, None, skills).hint("rebalance", F.col("date_partition")).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("date_partition").parquet(curated_root))
 
 

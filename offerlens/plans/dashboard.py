@@ -169,6 +169,17 @@ def search_offers(spark, data_dir, roles=(), source=None, contracts=(), days=Non
     return with_position(apply_search(latest(spark, data_dir), spec)).select(*CURATED_COLUMNS, "position")
 
 
+def filtered_listing(spark, data_dir, page: int = 1, roles=(), source=None, contracts=("CDI", "CDD"), days=None, bands=(),
+                     regions=(), as_of: str = DEFAULT_AS_OF):
+    """One 25-row page of the offers that match the facets, newest first, in display form with the page count."""
+    spec = SearchSpec(tuple(roles or ()), source, tuple(contracts or ()), days, tuple(bands or ()),
+                      tuple(regions or ()), as_of)
+    rows = paginate(apply_search(latest(spark, data_dir), spec), page)
+    shown = listing_columns(rows, as_of)
+    return rows.select("position", "page_count", "job_id", "source", "dedup_key").join(
+        shown, ["job_id", "source", "dedup_key"]).select("position", "page_count", *shown.columns).orderBy("position")
+
+
 def latest_offers(spark, data_dir):
     """Every latest-snapshot offer with its position in the newest-first order."""
     return with_position(latest(spark, data_dir)).select("position", "job_id", "source", "dedup_key",
@@ -247,6 +258,11 @@ def top_employers(spark, data_dir):
     return R.top_employers(latest(spark, data_dir))
 
 
+def skill_pairs(spark, data_dir):
+    """Skills that latest-snapshot offers name together, with their shares and lift."""
+    return R.skill_pairs(latest(spark, data_dir))
+
+
 def top_skills(spark, data_dir):
     """The fifteen skills named most often in the latest snapshot."""
     return R.top_skills(latest(spark, data_dir))
@@ -336,6 +352,11 @@ def offer_lifecycle(spark, data_dir):
     return H.offer_lifecycle(snapshots(spark, data_dir))
 
 
+def offer_time_to_fill(spark, data_dir):
+    """Days that offers stay online before they disappear, per role and source."""
+    return H.offer_time_to_fill(snapshots(spark, data_dir))
+
+
 def snapshot_diff(spark, data_dir):
     """Offers added to or removed from each snapshot against the previous one."""
     return H.snapshot_diff(snapshots(spark, data_dir))
@@ -405,6 +426,14 @@ def dashboard_rows(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return out
 
 
+def filtered_dashboard(spark, data_dir, roles=(), source=None, contracts=("CDI", "CDD"), days=None,
+                       bands=("Junior (0-2 ans)", "Confirmé (3-5 ans)"), regions=(), as_of: str = DEFAULT_AS_OF):
+    """Every report of the default view, computed over the latest-snapshot offers that match the facets."""
+    spec = SearchSpec(tuple(roles or ()), source, tuple(contracts or ()), days, tuple(bands or ()),
+                      tuple(regions or ()), as_of)
+    return dashboard_rows(apply_search(latest(spark, data_dir), spec), as_of)
+
+
 def dashboard_job(spark: SparkSession, snapshots_path: str, out_root: str, as_of: str = DEFAULT_AS_OF,
                   snapshot: str | None = None) -> str:
     """Compute the default view of a snapshot once and write it under its date.

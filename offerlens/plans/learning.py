@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +20,23 @@ from ..functions import labels as L
 from ..session import table_path
 from ..sources.snapshots import read_snapshots
 
+NO_ROLE = "Autre"
+# Chosen so that titles without any known word of a role stay unassigned.
+MIN_CONFIDENCE = 0.3
+
 
 def role_model_stages(num_features: int = 1 << 12, max_iter: int = 30, reg: float = 0.01) -> Pipeline:
-    """Tokens and word pairs of the lower-cased title → TF-IDF → logistic regression."""
+    """Words and word pairs, whatever their order in the title → TF-IDF → logistic regression."""
     tok = RegexTokenizer(inputCol="titre_text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
+    ordered = SQLTransformer(statement="SELECT *, array_sort(array_distinct(words)) AS ordered FROM __THIS__")
+    pairs = NGram(n=2, inputCol="ordered", outputCol="pairs")
     tf_w = HashingTF(inputCol="words", outputCol="tf_w", numFeatures=num_features)
     tf_p = HashingTF(inputCol="pairs", outputCol="tf_p", numFeatures=num_features)
     vec = VectorAssembler(inputCols=["tf_w", "tf_p"], outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
     index = StringIndexer(inputCol="rule_role", outputCol="label", handleInvalid="keep")
     lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[tok, pairs, tf_w, tf_p, vec, idf, index, lr])
+    return Pipeline(stages=[tok, ordered, pairs, tf_w, tf_p, vec, idf, index, lr])
 
 
 def labelled_titles(snapshots: DataFrame) -> DataFrame:
@@ -42,25 +47,31 @@ def labelled_titles(snapshots: DataFrame) -> DataFrame:
 
 
 def train_role_model(titles: DataFrame, **params) -> PipelineModel:
-    """Fit the stages; the titles are cached for the optimiser's passes, then released."""
-    titles = titles.persist()
+    """Fit the stages on titles that the rules give a role.
+
+    Titles the rules miss have no known role, so they teach nothing.  The
+    titles are cached for the optimiser's passes, then released.
+    """
+    titles = titles.where(F.col("rule_role") != NO_ROLE).persist()
     try:
         return role_model_stages(**params).fit(titles)
     finally:
         titles.unpersist()
 
 
-def predict_roles(model: PipelineModel, titles: DataFrame) -> DataFrame:
-    """Most probable role and its probability for each title."""
+def predict_roles(model: PipelineModel, titles: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Most probable role and its probability for each title; ``Autre`` if the probability is below the limit."""
     index = model.stages[-2]
     to_role = IndexToString(inputCol="prediction", outputCol="role", labels=index.labels)
     scored = to_role.transform(model.transform(titles))
-    return scored.select("titre", "role", "rule_role", F.array_max(vector_to_array("probability")).alias("confidence"))
+    confidence = F.array_max(vector_to_array("probability"))
+    return scored.select("titre", F.when(confidence < min_confidence, F.lit(NO_ROLE)).otherwise(F.col("role")).alias("role"),
+                         "rule_role", confidence.alias("confidence"))
 
 
 def held_out_accuracy(titles: DataFrame, train_share: float = 0.8, seed: int = 7, **params) -> float:
     """Share of held-out titles whose predicted role equals the rule's role."""
-    train, test = titles.randomSplit([train_share, 1 - train_share], seed)
+    train, test = titles.where(F.col("rule_role") != NO_ROLE).randomSplit([train_share, 1 - train_share], seed)
     model = train_role_model(train, **params)
     pred = predict_roles(model, test)
     row = pred.agg(F.avg((F.col("role") == F.col("rule_role")).cast("double"))).first()

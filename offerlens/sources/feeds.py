@@ -19,17 +19,16 @@ def read_landed(spark: SparkSession, path: str, schema=FT_LANDED, fmt: str = "pa
 
     ``path`` is a Parquet table or a folder partitioned as ``date=YYYY-MM-DD``;
     with ``run_date`` only that day is read (partition pruning on a folder,
-    a pushed-down filter on a single table).
+    a pushed-down filter on a single table).  ``fmt`` is ``parquet``, ``json``
+    (one offer per line) or ``json-array`` (each file one array of offers).
+
+    Raw JSON folders hold no landing time.  A day's files are replaced as a
+    whole, so they are one landing, whose time stays NULL.
     """
     reader = spark.read.schema(schema)
-    if fmt == "json":
-        reader = reader.option("multiLine", False)
+    if fmt == "json-array":
+        reader, fmt = reader.option("multiLine", True), "json"
     df = reader.format(fmt).load(path)
-    if fmt == "json" and "landed_at" in df.columns:
-        # Raw landing folders written by the collection jobs hold no landing
-        # time: a day's files are replaced as a whole, so the time the file
-        # was written is the time the day landed.
-        df = df.withColumn("landed_at", F.coalesce(F.col("landed_at"), F.col("_metadata.file_modification_time")))
     if run_date is not None:
         df = df.where(F.col("date") == F.lit(run_date))
     return df
@@ -52,12 +51,14 @@ def latest_landing(df: DataFrame, single_day: bool = False) -> DataFrame:
     the number of days in the input, whatever the volume of offers.  When
     ``df`` holds one run day only, the latest landing time is a scalar
     subquery instead, which the Parquet reader uses to skip row groups of
-    earlier landings.
+    earlier landings.  Rows without a landing time are one landing, older
+    than any with a time.
     """
     if single_day:
-        return df.where(F.col("landed_at") == df.select(F.max("landed_at")).scalar())
-    latest = df.groupBy("date").agg(F.max("landed_at").alias("landed_at"))
-    return df.join(F.broadcast(latest), ["date", "landed_at"], "left_semi")
+        return df.where(F.col("landed_at").eqNullSafe(df.select(F.max("landed_at")).scalar()))
+    latest = df.groupBy(F.col("date").alias("_day")).agg(F.max("landed_at").alias("_landed"))
+    return df.join(F.broadcast(latest), (F.col("date") == F.col("_day")) & F.col("landed_at").eqNullSafe(F.col("_landed")),
+                   "left_semi")
 
 
 def distinct_landed(df: DataFrame) -> DataFrame:
@@ -93,12 +94,12 @@ def write_raw_days(df: DataFrame, root: str, days=None) -> None:
     overwrite).  Days listed in ``days`` with no rows are replaced by an empty
     folder, so rerunning a day that lost its offers leaves it empty.
     """
-    out = df
+    out = df.hint("rebalance", F.col("date"))
     if days:
         # The days actually written are gathered during the write (one value
         # per day), so the landing plan is not run a second time.
         seen = Observation("landed_days")
-        out = df.observe(seen, F.collect_set("date").alias("days"))
+        out = out.observe(seen, F.collect_set("date").alias("days"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("date").json(root))
     if days:

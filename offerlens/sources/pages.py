@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import broadcast_if_small
 from ..schemas import API_PAGES, FT_OFFER_FIELDS, FT_PAGE_BODY, WTTJ_HIT_FIELDS, WTTJ_PAGE_BODY
 from ..vocab import FT_PAGE_SIZE, SOURCE_FT, SOURCE_WTTJ
 
@@ -111,7 +110,7 @@ def collection_audit(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFra
     out = []
     for source in (SOURCE_FT, SOURCE_WTTJ):
         facts = page_facts(pages, source, page_size)
-        bounds = broadcast_if_small(task_bounds(facts))
+        bounds = task_bounds(facts)
         offers = (distinct_captures(facts).join(bounds.select(*TASK, "last_page"), TASK)
                   .where(F.col("page") <= F.col("last_page"))
                   .groupBy(*TASK).agg(F.sum("items").alias("offers")))
@@ -140,7 +139,7 @@ def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
     bounds = task_bounds(facts).select(*TASK, "last_page", "failed")
     if skip_failed_tasks:
         bounds = bounds.where(~F.col("failed"))
-    bounds = F.broadcast(bounds) if one_run_day else broadcast_if_small(bounds)
+    bounds = F.broadcast(bounds) if one_run_day else bounds
     body = FT_PAGE_BODY if source == SOURCE_FT else WTTJ_PAGE_BODY
     fields = FT_OFFER_FIELDS if source == SOURCE_FT else WTTJ_HIT_FIELDS
     field = _items_field(source)
@@ -156,8 +155,3 @@ def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,
             .where(F.col("pos").isNotNull())
             .select("run_date", "task_seq", "page", F.col("pos").cast("int").alias("pos"), *extra,
                     *[F.col("_item").getField(f.name).alias(f.name) for f in fields.fields]))
-
-
-def item_id(source: str) -> Column:
-    """The offer id column of a source's items."""
-    return F.col("id") if source == SOURCE_FT else F.col("objectID")

@@ -30,8 +30,11 @@ def latest_snapshot(df: DataFrame, snapshot: str | None = None) -> DataFrame:
 
 
 def write_snapshots(df: DataFrame, root: str) -> None:
-    """Write curated rows partitioned by day, replacing only the days present."""
-    (df.select(*CURATED_COLUMNS).write.mode("overwrite")
+    """Write curated rows partitioned by day, replacing only the days present.
+
+    Rows are gathered by day first, large days over several tasks, so a small day is one file.
+    """
+    (df.select(*CURATED_COLUMNS).hint("rebalance", F.col("date_partition")).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("date_partition").parquet(root))
 

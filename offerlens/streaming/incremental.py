@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.curation import curate
-from ..schemas import CURATED_COLUMNS, FT_LANDED, WTTJ_LANDED
+from ..schemas import FT_LANDED, WTTJ_LANDED
 from ..sources.feeds import read_landed
+from ..sources.snapshots import write_snapshots
 from ..vocab import DEFAULT_SKILLS
 
 
@@ -31,7 +32,7 @@ def touched_days(spark: SparkSession, ft_landing: str, wttj_landing: str, fmt: s
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the run days of newly landed rows of either feed."""
     def stream(path, schema):
-        reader = spark.readStream.schema(schema).format(fmt)
+        reader = spark.readStream.schema(schema).option("multiLine", fmt == "json-array").format(fmt.removesuffix("-array"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.load(path).select("date")
@@ -45,8 +46,7 @@ def recurate_days(spark: SparkSession, days: list[str], ft_landing: str, wttj_la
         return
     ft = read_landed(spark, ft_landing, FT_LANDED, fmt).where(F.col("date").isin(*days))
     wttj = read_landed(spark, wttj_landing, WTTJ_LANDED, fmt).where(F.col("date").isin(*days))
-    (curate(ft, wttj, None, skills).select(*CURATED_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date_partition").parquet(curated_root))
+    write_snapshots(curate(ft, wttj, None, skills), curated_root)
 
 
 def start_incremental_curation(spark: SparkSession, ft_landing: str, wttj_landing: str, curated_root: str,

@@ -4,6 +4,7 @@ Every title, employer, label and page below is made up for the tests.
 """
 
 import datetime
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ def col_values(spark, expr, values, schema="x string"):
 
 
 @pytest.mark.parametrize("label,expected", [
-    ("Annuel de 40000 à 50000 EUR", (40000, 50000, "annuel")),
-    ("Mensuel de 3000 à 3500 EUR", (36000, 42000, "mensuel")),
-    ("Horaire de 20 à 25 EUR", (36400, 45500, "horaire")),
+    ("31000 puis 33000 par an", (31000, 33000, "annuel")),
+    ("entre 1900 et 2100 par mois", (22800, 25200, "mensuel")),
+    ("13 ou 14 l'heure", (23660, 25480, "horaire")),
     ("", (None, None, None)),
     (None, (None, None, None)),
     ("Salaire selon profil", (None, None, None)),
@@ -124,22 +125,20 @@ def _key(spark, t, e, v):
 
 
 def test_fingerprint(spark):
-    base = _key(spark, "Data Engineer", "Capgemini", "Paris")
-    assert base == "64688ffac8c31875294c76f2d6e68d32"
-    assert _key(spark, "DATA ENGINEER", "CAPGEMINI", "PARIS") == base
-    assert _key(spark, "Data  Engineer", "Capgemini  ", "  Paris") == base
-    assert _key(spark, f"Data{NBSP}Engineer", "Capgemini", "Paris") == base
-    assert _key(spark, "Data Analyst", "Sopra Steria", "Lyon") != base
-    assert _key(spark, None, None, None) == "7d010443693eec253a121e2aa2ba177c"
-    assert _key(spark, "Data Engineer", "Capgémini", "Paris") != base
+    base = _key(spark, "Soudeur naval", "Chantier Bleu", "Brest")
+    assert base == hashlib.md5(b"soudeur naval|chantier bleu|brest").hexdigest()
+    assert _key(spark, "SOUDEUR Naval", "chantier bleu", "BREST") == base
+    assert _key(spark, "\tSoudeur   naval", "Chantier Bleu ", f"{NBSP}Brest") == base
+    assert _key(spark, "Soudeur naval", "Brest", "Chantier Bleu") != base
+    assert _key(spark, "Soudeur naval", "Chantier Blèu", "Brest") != base
+    assert _key(spark, None, None, None) == hashlib.md5(b"||").hexdigest()
 
 
 @pytest.mark.parametrize("text,has,lacks", [
-    ("Maîtrise de Python et SQL requise", ["python", "sql"], []),
-    ("Expérience AWS et Docker souhaitée", ["aws", "docker"], []),
-    ("Expérience nosql database", [], ["sql"]),
-    ("Stack : Python, Spark, Airflow, dbt, AWS, Docker, Git, CI/CD",
-     ["python", "spark", "airflow", "dbt", "aws", "docker", "git", "ci/cd"], []),
+    ("Vous codez en PYTHON ; un peu de sql aide.", ["python", "sql"], []),
+    ("(docker)/aws", ["aws", "docker"], []),
+    ("mysqldump, newsql", [], ["sql"]),
+    ("git+dbt\nairflow|spark, ci/cd.", ["airflow", "ci/cd", "dbt", "git", "spark"], []),
     ("rémunération", [], ["r"]),
     ("R&D", ["r"], []),
     ("python3", [], ["python"]),
@@ -210,7 +209,7 @@ def test_recency(spark):
     assert got == [True, False, True, False]
 
 
-def test_salary_text(spark):
+def test_salary_display(spark):
     df = spark.createDataFrame([(40000, 50000), (40000, None), (40000, 0), (None, 5), (0, 5), (1234567, -5)],
                                "a int, b int")
     got = [r[0] for r in df.select(D.salary_text("a", "b")).collect()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from offerlens.operators import history as H
 from offerlens.operators import reports as R
-from offerlens.operators.search import listing_order, with_position
+from offerlens.operators.search import SearchSpec, apply_search, listing_order, with_position
 from offerlens.plans import curation as CU
 from offerlens.plans import dashboard as D
 from offerlens.schemas import API_PAGES
@@ -285,7 +285,7 @@ def formatted_plan(df):
 
 
 def test_filters_reach_the_parquet_scan(spark, sf001):
-    plan = formatted_plan(D.search_offers(spark, sf001, source="wttj", days=7, contracts=["CDI"]))
+    plan = formatted_plan(apply_search(D.latest(spark, sf001), SearchSpec(source="wttj", days=7, contracts=("CDI",))))
     for pushed in ("EqualTo(source,wttj)", "GreaterThanOrEqual(date_publication,2024-01-24)",
                    "EqualTo(type_contrat,CDI)", "EqualTo(date_partition,ScalarSubquery"):
         assert pushed in plan, pushed
