@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from offerlens.llm.components import connected_components
 from offerlens.llm.embedding_dedup import near_vectors
@@ -54,15 +55,18 @@ def test_similar_texts_match_all_pairs(spark):
     assert similar_texts(docs.limit(0)).count() == 0
 
 
-def test_every_similar_pair_of_sets_shares_a_signature():
+@pytest.mark.parametrize("percent", [80, 85, 100])
+def test_every_similar_pair_of_sets_shares_a_signature(percent):
     draw = np.random.default_rng(1)
+    for size in [*range(1, 60), *range(60, 3000, 41), 20_000]:
+        assert len(signatures(np.sort(draw.integers(1, 1 << 62, size, np.uint64)), percent)) <= 4 + 3 * size
     for size in [1, 2, 5, 7, 20, 90, 400] * 60:
         tokens = np.unique(draw.integers(1, 1 << 62, size + size // 6 + 1, np.uint64))
         a = np.sort(draw.permutation(tokens)[:size])
-        b = np.unique(np.concatenate([a[draw.random(len(a)) > 0.06], tokens[-1:]]))
+        b = np.unique(np.concatenate([a[draw.random(len(a)) > (100 - percent) / 250], tokens[-1:]]))
         shared = len(np.intersect1d(a, b))
-        if 100 * shared >= 85 * (len(a) + len(b) - shared):
-            assert len(np.intersect1d(signatures(a, 85), signatures(b, 85)))
+        if 100 * shared >= percent * (len(a) + len(b) - shared):
+            assert len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
 
 
 def test_near_vectors_match_all_pairs(spark):
