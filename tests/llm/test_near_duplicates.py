@@ -8,7 +8,8 @@ import pytest
 
 from offerlens.llm.components import connected_components
 from offerlens.llm.embedding_dedup import near_vectors
-from offerlens.llm.shingle_join import signatures, similar_texts
+from offerlens.llm import shingle_join
+from offerlens.llm.shingle_join import levels, signatures, similar_texts
 
 
 def components(items, linked):
@@ -55,18 +56,32 @@ def test_similar_texts_match_all_pairs(spark):
     assert similar_texts(docs.limit(0)).count() == 0
 
 
+def test_groups_larger_than_a_block_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 4)
+    words = [f"w{i}" for i in range(300)]
+    texts = [(i, " ".join([*words[:7 * i], f"new{i}", *words[7 * i + 1:]])) for i in range(30)]
+    texts += [(100 + i, " ".join(words[:60 + 8 * i])) for i in range(20)]
+    sets = {k: shingles(t, 5) for k, t in texts}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = {r["doc_id"]: r["component_id"] for r in similar_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == components(sets, linked)
+
+
 @pytest.mark.parametrize("percent", [80, 85, 100])
 def test_every_similar_pair_of_sets_shares_a_signature(percent):
+    def signed(tokens):
+        return np.concatenate([signatures(tokens, percent, level) for level in levels(len(tokens), percent)])
+
     draw = np.random.default_rng(1)
     for size in [*range(1, 60), *range(60, 3000, 41), 20_000]:
-        assert len(signatures(np.sort(draw.integers(1, 1 << 62, size, np.uint64)), percent)) <= 4 + 3 * size
+        assert len(signed(np.sort(draw.integers(1, 1 << 62, size, np.uint64)))) <= 4 + 3 * size
     for size in [1, 2, 5, 7, 20, 90, 400] * 60:
         tokens = np.unique(draw.integers(1, 1 << 62, size + size // 6 + 1, np.uint64))
         a = np.sort(draw.permutation(tokens)[:size])
         b = np.unique(np.concatenate([a[draw.random(len(a)) > (100 - percent) / 250], tokens[-1:]]))
         shared = len(np.intersect1d(a, b))
         if 100 * shared >= percent * (len(a) + len(b) - shared):
-            assert len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
+            assert len(np.intersect1d(signed(a), signed(b)))
 
 
 def test_near_vectors_match_all_pairs(spark):
