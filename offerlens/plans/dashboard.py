@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ..functions import display as D
 from ..functions import labels as L
 from ..operators import history as H
+from ..operators import matching as M
 from ..operators import reports as R
 from ..operators.search import SearchSpec, apply_search, listing_columns, paginate, with_position
 from ..schemas import CURATED_COLUMNS
@@ -457,3 +458,8 @@ def dashboard_snapshot(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     """The default market view of the latest snapshot, written once and read back."""
     path = dashboard_job(spark, table_path(data_dir, "offer_snapshots"), work_dir(spark, "dashboard"), as_of)
     return spark.read.schema(DASHBOARD_SCHEMA).parquet(path)
+
+
+def cross_board_duplicates(spark, data_dir):
+    """Private-board offers that the public board carries too, written differently."""
+    return M.cross_board_duplicates(snapshots(spark, data_dir))
