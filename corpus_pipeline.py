@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.llm.byte_bpe import read_ranks
 from offerlens.llm.line_dedup import drop_repeated_lines
 from offerlens.llm.packing import pack_batches
 from offerlens.llm.quality_rules import judge_quality
 from offerlens.llm.secret_scan import mask_secrets, scan_secrets
 from offerlens.llm.shingle_join import similar_texts
-from offerlens.llm.text import words
+from offerlens.llm.stored import stored
+from offerlens.llm.token_rollup import token_count
 from offerlens.session import table_path, work_dir
 
 
@@ -42,8 +44,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in batches of similar length."""
-    return pack_batches(docs, F.size(words(F.col("text"))))
+    """Documents in batches of similar length in tokens."""
+    counted = docs.withColumn("n_tokens", token_count(F.col("text"), spark, read_ranks()))
+    return pack_batches(stored(counted, "token-counts"), F.col("n_tokens"))
 
 
 STAGES = [("quality rules", keep_good), ("line dedup", drop_common_lines), ("n-gram Jaccard join", keep_one_of_similar),

@@ -39,9 +39,12 @@ WORD = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]")
 BLOCK_CHARS = 16_000_000
 
 
-def read_ranks(path: str) -> bytes:
-    """The content of a rank file: lines of base64-coded bytes and their rank."""
-    with open(path, "rb") as file:
+def read_ranks(path: str | None = None) -> bytes:
+    """The content of a rank file: lines of base64-coded bytes and their rank.
+
+    ``path`` defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         return file.read()
 
 
@@ -195,9 +198,9 @@ def decoded(ids: Column, spark: SparkSession, ranks: bytes) -> Column:
 def byte_bpe(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded bytes of every document.
 
-    ``ranks_path`` defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    ``ranks_path`` is that of ``read_ranks``.
     """
-    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = read_ranks(ranks_path)
     tokens = encode_documents(spark.read.parquet(table_path(data_dir, "documents")), ranks)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

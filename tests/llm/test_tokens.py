@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from offerlens.llm import byte_bpe, packing, secret_scan, token_rollup
 from offerlens.session import work_dir
 
@@ -54,6 +55,19 @@ def test_batches_keep_every_row_and_the_budget(spark):
     assert packing.pack_batches(docs.limit(0), F.col("n")).count() == 0
 
 
+def test_packed_lengths_are_tokens_not_words(spark, ranks):
+    texts = [None, "", "two words", "QmFzZTY0" * 500, "漢字仮名" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = work_dir(spark, "packing")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    encode = byte_bpe.encoder(ranks).encode_ordinary
+    expected = {i: max(1, len(encode(t or ""))) for i, t in enumerate(texts)}
+    for packed in (packing.packing(spark, folder), corpus_pipeline.pack(spark, docs, folder)):
+        rows = packed.collect()
+        assert {r["doc_id"]: r["n_tokens"] for r in rows} == expected
+        assert all(r["padded_to"] >= expected[r["doc_id"]] for r in rows)
+
+
 def test_totals_follow_changes_and_ignore_repeated_batches(spark):
     store = work_dir(spark, "totals")
     schema = "kind string, source string, lang string, tokenizer string, n_tokens long, old_tokens long"
