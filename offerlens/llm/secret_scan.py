@@ -1,9 +1,11 @@
 """Find credentials in texts and tell them from harmless long strings.
 
-Every long run of letters, digits and a few signs is a candidate.  A random forest judges it by its length, its
-characters and the changes between them, the share of it that dictionary words cover, whether it stands in a path
-or address, and the words before it.  The forest learns from labelled findings.  Without any, it starts from
-candidates that leave little doubt: values assigned to a credential's name, and strings without digits or letters.
+Every value assigned to a credential's name is a candidate, whatever its length and signs, and so is every long run
+of letters, digits and a few signs.  A random forest judges it by its length, its characters and the changes between
+them, the share of it that dictionary words cover, whether it stands in a path or address, and the words before it.
+The forest learns from labelled findings.  Without any, values assigned to a credential's name count as secrets, and
+the forest judges the others by what it learns from candidates that leave little doubt: assigned values with digits
+and other signs, and unassigned strings without digits or without anything else.
 """
 
 from __future__ import annotations
@@ -14,28 +16,63 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.text import words
+from offerlens.llm.text import trimmed, words
 from offerlens.llm.stored import stored
 from offerlens.session import table_path
 
 MIN_CHARS = 16
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-NAMES = r"(passwo?r?d|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth)\W*$"
+NAME = "(?:passwo?r?d|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth)"
+NAMES = NAME + r"\W*$"
 DICTIONARY_WORDS = 20_000
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.5
 MASK = "[secret]"
+LEAD = rf"(?i:{NAME})[\"'`\])]{{0,3}}[ \t]{{0,9}}(?::=|=>|[=:]{{1,3}})[ \t]{{0,9}}[\"'`]?[ \t]{{0,9}}"
+QUOTED = "|".join(rf"(?<={q}[ \t]{{0,9}})[^{q}\s].*?(?<!\\)(?={q}|\z)" for q in "\"'`")
+ASSIGNED = rf"({LEAD})(?!\[secret\])({QUOTED}|(?![\"'`])\S*[^\s\"'`,;.)\]}}>])"
 FEATURES = ["length", "digits", "capitals", "kinds", "changes", "covered", "in_path", "named", "assigned"]
 
 
+def assigned_values(text: Column) -> Column:
+    """The values assigned to credentials' names: ``position`` of the first word, ``last`` word, value and text before it.
+
+    A quoted value reaches to its closing quote, another one to the next blank, without closing signs at its end.
+    """
+    gaps = lambda part: F.size(F.split(part, r"[\x20\x09-\x0D]+")) - 1
+    parts = F.regexp_extract_all(trimmed(text), F.lit(rf"\G(?s:.*?){ASSIGNED}"), F.lit(0))
+    found = F.transform(parts, lambda part: F.struct(
+        gaps(part).alias("gaps"), F.regexp_extract(part, ASSIGNED, 2).alias("value"), F.regexp_extract(part, ASSIGNED, 1).alias("before")))
+
+    def placed(found: Column) -> Column:
+        last = lambda i: F.aggregate(F.slice(found, 1, i + 1), F.lit(0), lambda total, part: total + part["gaps"])
+        return F.transform(found, lambda part, i: F.struct(
+            (last(i) - gaps(part["value"])).alias("position"), last(i).alias("last"), part["value"].alias("value"),
+            F.lower(part["before"]).alias("before")))
+
+    return F.get(F.transform(F.array(found), placed), F.lit(0))  # as a lambda's argument, found is computed once a text
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per candidate: doc_id, ``position`` of its word in the text, ``value`` and the text just before it."""
-    df = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("words"))
+    """Per candidate: doc_id, ``position`` of its word in the text, ``value`` and the text just before it.
+
+    Long runs inside an assigned value are part of it and no candidates of their own.
+    """
+    named = docs.select(F.col(id_col).alias("doc_id"), F.explode(assigned_values(F.col(text_col))).alias("found"))
+    named = named.select("doc_id", "found.position", "found.value", F.col("found.value").alias("word"), "found.before")
+    return long_runs(docs, id_col, text_col).unionByName(named)
+
+
+def long_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The candidates that are long runs outside assigned values."""
+    df = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("words"), assigned_values(F.col(text_col)).alias("named"))
     long = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= MIN_CHARS, i)), lambda i: i.isNotNull())
-    df = df.select("doc_id", "words", F.explode(long).alias("position"))
-    df = df.select("doc_id", "position", F.get("words", F.col("position")).alias("word"),
+    df = df.select("doc_id", "words", "named", F.explode(long).alias("position"))
+    df = df.select("doc_id", "position", "named", F.get("words", F.col("position")).alias("word"),
                    F.concat_ws(" ", F.get("words", F.col("position") - 2), F.get("words", F.col("position") - 1)).alias("before"))
     df = df.select("*", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("value"))
+    df = df.where(~F.exists("named", lambda found: F.col("position").between(found["position"], found["last"])
+                            & F.contains(found["value"], F.col("value"))))
     lead = F.substr("word", F.lit(1), F.instr("word", F.col("value")) - 1)
     return df.select("doc_id", "position", "value", "word", F.lower(F.concat_ws(" ", "before", lead)).alias("before"))
 
@@ -64,10 +101,15 @@ def with_features(found: DataFrame, known_words: DataFrame) -> DataFrame:
         "doc_id", "position", "value", *[feature.cast("double").alias(name) for name, feature in features.items()])
 
 
+def credential() -> Column:
+    """Whether a candidate is assigned to a credential's name."""
+    return (F.col("named") == 1) & (F.col("assigned") == 1)
+
+
 def plain_cases() -> Column:
     """Label (1 secret, 0 not) of candidates that leave little doubt; NULL for the others."""
     mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
-    return F.when(mixed & (F.col("named") == 1) & (F.col("assigned") == 1), 1.0).when(~mixed, 0.0)
+    return F.when(mixed & credential(), 1.0).when(~mixed & ~credential(), 0.0)
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = THRESHOLD,
@@ -76,8 +118,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
 
     ``labelled`` holds known findings: value and ``label`` (1 or 0).  The forest is fitted on at most ``training_rows``
     labelled candidates, chosen by a hash; every text is scanned whole.  If only one kind of label occurs, a
-    candidate counts as a secret if it is a plain case of one.  Texts that are NULL, empty or without long words give no rows;
-    repeated rows give their findings again.
+    candidate counts as a secret if it is assigned to a credential's name.  Texts that are NULL, empty or without
+    candidates give no rows; repeated rows give their findings again.
     """
     found = stored(with_features(candidates(docs), dictionary(docs)), "candidates")
     if labelled is None:
@@ -87,23 +129,35 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     known = stored(known.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "position")).limit(training_rows)
                    .select("label", *FEATURES), "labelled")
     if known.select("label").distinct().count() < 2:
-        probability = F.coalesce(plain_cases(), F.lit(0.0))
-        judged = found.withColumn("probability", probability)
+        judged = found.withColumn("probability", credential().cast("double"))
     else:
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featureSubsetStrategy="sqrt").fit(assembler.transform(known))
         judged = forest.transform(assembler.transform(found)).withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
+        if labelled is None:
+            judged = judged.withColumn("probability", F.when(credential(), 1.0).otherwise(F.col("probability")))
     return judged.select("doc_id", "position", "value", "probability", (F.col("probability") >= threshold).alias("is_secret"))
 
 
+def masked_value(text: Column, secret: Column) -> Column:
+    """The text without one secret (its size and value)."""
+    literal = F.concat(F.lit(r"\Q"), F.replace(secret["value"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    place = F.concat(F.lit(f"({LEAD})"), literal, F.lit(r"(?=[\s\"'`,;.)\]}>]|\z)"))
+    return F.when(secret["size"] >= MIN_CHARS, F.replace(text, secret["value"], F.lit(MASK))).otherwise(
+        F.regexp_replace(text, place, F.lit("$1" + MASK)))
+
+
 def mask_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns, with every secret found in them replaced by a mask."""
+    """The documents, all columns, with every secret found in them replaced by a mask.
+
+    A long value is masked wherever it stands, a short one, which may be a common word, only where it is assigned.
+    """
     secrets = findings.where("is_secret").groupBy(F.col("doc_id").alias("found_in")).agg(F.sort_array(
         F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False).alias("secrets"))
     rows = docs.select(F.col(id_col).alias("doc"), F.struct(*docs.columns).alias("row"))
     rows = rows.join(secrets, F.col("doc").eqNullSafe(F.col("found_in")), "left")
     masked = F.when(F.col("secrets").isNull(), F.col("row")[text_col]).otherwise(F.aggregate(
-        "secrets", F.col("row")[text_col], lambda text, secret: F.replace(text, secret["value"], F.lit(MASK))))
+        "secrets", F.col("row")[text_col], masked_value))
     return rows.select(*[masked.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 

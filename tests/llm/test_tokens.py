@@ -92,3 +92,27 @@ def test_secrets_are_found_and_masked(spark):
     masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs, found).collect()}
     assert masked == {i: t if t is None or i >= 60 else t.replace(keys[i], "[secret]") for i, t in enumerate(texts)}
     assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_assigned_passwords_of_any_shape_are_masked(spark):
+    # The passwords are made up for the test.
+    cases = {
+        "set password=hunter2secret now, secret hunter": ("set password=[secret] now, secret hunter", {(1, "hunter2secret")}),
+        "my pwd: a, a cat": ("my pwd: [secret], a cat", {(2, "a")}),
+        "use  Password = 'two  wo\\'rds' and api_key=Long!enough@to$be.broken99.": (
+            "use  Password = '[secret]' and api_key=[secret].", {(3, "two  wo\\'rds"), (6, "Long!enough@to$be.broken99")}),
+        '{"token":"swordfish","password":"x\\Ey","user":"bob"}': ('{"token":"[secret]","password":"[secret]","user":"bob"}',
+                                                                  {(0, "swordfish"), (0, "x\\Ey")}),
+        'password="" user="bob" token = "[secret]" pwd=[secret]': ('password="" user="bob" token = "[secret]" pwd=[secret]', set()),
+        "the token was Donaudampfschifffahrt": ("the token was Donaudampfschifffahrt", set()),
+    }
+    hexes = [f'the token = "{random.Random(i).getrandbits(160):040x}" and Donaudampfschifffahrtsgesellschaft' for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*cases, *hexes])), "doc_id long, text string")
+    found = secret_scan.scan_secrets(docs)
+    secrets = {}
+    for r in found.where("is_secret").collect():
+        secrets.setdefault(r["doc_id"], set()).add((r["position"], r["value"]))
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs, found).collect()}
+    for i, (text, values) in enumerate(cases.values()):
+        assert (masked[i], secrets.get(i, set())) == (text, values)
+    assert all(len(secrets[i]) == 1 for i in range(len(cases), len(masked)))
