@@ -55,6 +55,12 @@ def test_batches_keep_every_row_and_the_budget(spark):
     assert packing.pack_batches(docs.limit(0), F.col("n")).count() == 0
 
 
+def test_bounds_fall_between_lengths_that_are_close(spark):
+    docs = spark.createDataFrame([(i, 1001 if i else 1003) for i in range(20)], "doc_id long, n int")
+    rows = packing.pack_batches(docs, F.col("n"), buckets=2).collect()
+    assert all(r["padded_to"] == r["n_tokens"] for r in rows)
+
+
 def test_packed_lengths_are_tokens_not_words(spark, ranks):
     texts = [None, "", "two words", "QmFzZTY0" * 500, "漢字仮名" * 300]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
