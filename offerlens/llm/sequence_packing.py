@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from offerlens.llm.stored import stored
 from offerlens.session import table_path
@@ -34,6 +36,7 @@ END = 0
 SLICE_BYTES = 4_000_000
 SLICE = re.compile(rb"(?s).{1,%d}[^\x20\x09-\x0D]*" % SLICE_BYTES)
 KNOWN_BYTES = 16_000_000
+AFTER_LATIN = "\u0250"  # letters before it have the same small letter wherever they stand
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -51,34 +54,51 @@ def tokenizer(content: str) -> Tokenizer:
 
 
 class WordTokens:
-    """Token ids of texts by a tokenizer that splits at blanks and drops them, so that each distinct word is encoded once."""
+    """Token ids of texts by a byte-level tokenizer that lower-cases, splits at blanks and drops them.
+
+    So each distinct word is encoded once.  Most words are letters with at most one sign after them.  The tokenizer would
+    not split the letters, so they go to its merging step at once.
+    """
 
     def __init__(self, content: str) -> None:
         self.tokenizer = tokenizer(content)
+        self.merges, self.as_bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs: dict[str, list[int]] = {}
         self._forget()
 
+    def _word(self, word: str) -> list[int]:
+        letters, sign = word.lower(), ""
+        if not letters.isalpha() and letters[-1].isascii():
+            letters, sign = letters[:-1], letters[-1]
+        if letters.isalpha() and max(letters) < AFTER_LATIN:
+            if not letters.isascii():
+                letters = self.as_bytes.pre_tokenize_str(letters)[0][0]
+            ids = [token.id for token in self.merges.tokenize(letters)]
+            if sign and sign not in self.signs:
+                self.signs[sign] = self._whole(sign)
+            return ids + self.signs[sign] if sign else ids
+        return self._whole(word)
+
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
         self.ids, self.starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
         self.size = 0
 
-    def _learn(self, parts: list[list[bytes]]) -> None:
-        """Encode the words that are not known yet."""
-        new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.numbers]
-        if new:
-            made = self.tokenizer.encode([word.decode() for word in new], is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(made.word_ids, np.int64), minlength=len(new))
-            self.ids = np.concatenate([self.ids, np.array(made.ids, "<u4")])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-            self.size += sum(map(len, new))
-
     def _looked_up(self, parts: list[list[bytes]]) -> Iterator[np.ndarray]:
+        """The ids of each list of words; words that are not known yet get the next numbers and are encoded."""
         if self.size > KNOWN_BYTES:
             self._forget()
-        self._learn(parts)
-        for words in parts:
-            code = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        known = len(self.numbers)
+        codes = [np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)) for words in parts]
+        new = list(islice(self.numbers, known, None))
+        ids = [self._word(word.decode()) for word in new]
+        self.size += sum(map(len, new))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), "<u4")])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(list(map(len, ids)), dtype=np.int64)])
+        for code in codes:
             size = self.starts[code + 1] - self.starts[code]
             before = np.cumsum(size) - size
             yield self.ids[np.repeat(self.starts[code] - before, size) + np.arange(size.sum())]
@@ -89,7 +109,7 @@ class WordTokens:
         parts, owners, size = [], [], 0
         for owner, text in enumerate(texts):
             for part in SLICE.findall((text or "").encode()):
-                parts.append(part.split())
+                parts.append(part.lower().split())
                 owners.append(owner)
                 size += len(part)
                 if size >= SLICE_BYTES:
