@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from offerlens.llm.components import connected_components
@@ -58,6 +59,7 @@ def test_similar_texts_match_all_pairs(spark):
 
 def test_groups_larger_than_a_block_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(shingle_join, "CLASS_TOKENS", 100)
     words = [f"w{i}" for i in range(300)]
     texts = [(i, " ".join([*words[:7 * i], f"new{i}", *words[7 * i + 1:]])) for i in range(30)]
     texts += [(100 + i, " ".join(words[:60 + 8 * i])) for i in range(20)]
@@ -67,6 +69,18 @@ def test_groups_larger_than_a_block_are_compared_whole(spark, monkeypatch):
     assert got == components(sets, linked)
 
 
+def test_connected_sets_match_all_pairs():
+    draw = np.random.default_rng(2)
+    for trial in range(40):
+        base = [draw.integers(0, 1 << 48, 40, np.uint64) for _ in range(3)]
+        sets = [np.unique(np.concatenate([base[draw.integers(3)][draw.random(40) > 0.12 * (trial % 3)], draw.integers(0, 9, 3, np.uint64)]))
+                for _ in range(30)]
+        linked = [(a, b) for a in range(30) for b in range(a) if 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))]
+        root = shingle_join._connected([pa.py_buffer((s << np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()) for s in sets], 80)
+        expected = components(range(30), linked)
+        assert len({(int(r), expected[i]) for i, r in enumerate(root)}) == len(set(root.tolist())) == len(set(expected.values()))
+
+
 @pytest.mark.parametrize("percent", [80, 85, 100])
 def test_every_similar_pair_of_sets_shares_a_signature(percent):
     def signed(tokens):
