@@ -3,9 +3,9 @@
 Every value assigned to a credential's name is a candidate, whatever its length and signs, and so is every long run
 of letters, digits and a few signs.  A random forest judges it by its length, its characters and the changes between
 them, the share of it that dictionary words cover, whether it stands in a path or address, and the words before it.
-The forest learns from labelled findings.  Without any, values assigned to a credential's name count as secrets, and
-the forest judges the others by what it learns from candidates that leave little doubt: assigned values with digits
-and other signs, and unassigned strings without digits or without anything else.
+The forest learns from labelled findings and then judges every candidate.  Without any, it learns from candidates that
+leave little doubt and judges the others.  "secret", "token" and the like are ordinary words too, so a bare word after
+them is no secret by itself, and neither is a call such as ``token = next(items)``.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ MIN_CHARS = 16
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 NAME = "(?:passwo?r?d|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth)"
 NAMES = NAME + r"\W*$"
-DICTIONARY_WORDS = 20_000
+FIRM_NAMES = r"(?:passwo?r?d|pwd|api.?key|access.?key|private.?key)\W*$"
+CALL = r"^[A-Za-z_][\w.]*\("
+DICTIONARY_USES = 3
 TRAINING_ROWS = 20_000
 THRESHOLD = 0.5
 MASK = "[secret]"
 LEAD = rf"(?i:{NAME})[\"'`\])]{{0,3}}[ \t]{{0,9}}(?::=|=>|[=:]{{1,3}})[ \t]{{0,9}}[\"'`]?[ \t]{{0,9}}"
 QUOTED = "|".join(rf"(?<={q}[ \t]{{0,9}})[^{q}\s].*?(?<!\\)(?={q}|\z)" for q in "\"'`")
 ASSIGNED = rf"({LEAD})(?!\[secret\])({QUOTED}|(?![\"'`])\S*[^\s\"'`,;.)\]}}>])"
-FEATURES = ["length", "digits", "capitals", "kinds", "changes", "covered", "in_path", "named", "assigned"]
+FEATURES = ["length", "digits", "capitals", "kinds", "changes", "covered", "in_path", "named", "firm", "assigned", "quoted", "call"]
 
 
 def assigned_values(text: Column) -> Column:
@@ -77,12 +79,11 @@ def long_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select("doc_id", "position", "value", "word", F.lower(F.concat_ws(" ", "before", lead)).alias("before"))
 
 
-def dictionary(docs: DataFrame, text_col: str = "text", size: int = DICTIONARY_WORDS) -> DataFrame:
-    """The most frequent words of the corpus with four letters or more, at most ``size``."""
-    word = F.lower(F.regexp_extract("word", r"^\p{L}{4,15}", 0))
-    return (docs.select(F.explode(words(F.col(text_col))).alias("word")).where(F.length("word").between(4, 15))
-            .select(word.alias("word")).where("word != ''").groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(size).select("word"))
+def dictionary(docs: DataFrame, text_col: str = "text", uses: int = DICTIONARY_USES) -> DataFrame:
+    """The words of four letters or more that the corpus has at least ``uses`` times."""
+    word = F.lower(F.regexp_extract("word", r"^\p{L}{4,}", 0))
+    return (docs.select(F.explode(words(F.col(text_col))).alias("word")).where(F.length("word") >= 4)
+            .select(word.alias("word")).where("word != ''").groupBy("word").count().where(F.col("count") >= uses).select("word"))
 
 
 def with_features(found: DataFrame, known_words: DataFrame) -> DataFrame:
@@ -90,13 +91,14 @@ def with_features(found: DataFrame, known_words: DataFrame) -> DataFrame:
     value, n = F.col("value"), F.length("value")
     runs = (found.select("value").distinct()
             .select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{4,}"), F.lit(0))).alias("word")))
-    covered = (runs.join(F.broadcast(known_words), "word").groupBy("value").agg(F.sum(F.length("word")).alias("letters")))
+    covered = runs.join(known_words, "word").groupBy("value").agg(F.sum(F.length("word")).alias("letters"))
     share = lambda pattern: F.length(F.regexp_replace(value, pattern, "")) / n
     changes = F.size(F.split(value, r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])")) - 1
     features = {"length": n, "digits": share("[^0-9]"), "capitals": share("[^A-Z]"),
                 "kinds": F.size(F.array_distinct(F.split(value, ""))) / n, "changes": changes / n,
                 "covered": F.coalesce("letters", F.lit(0)) / n, "in_path": F.col("word").rlike(r"[/\\@].*[./\\]"),
-                "named": F.col("before").rlike(NAMES), "assigned": F.col("before").rlike(r"[=:]\W*$")}
+                "named": F.col("before").rlike(NAMES), "firm": F.col("before").rlike(FIRM_NAMES),
+                "assigned": F.col("before").rlike(r"[=:]\W*$"), "quoted": F.col("before").rlike("[\"'`][ \t]*$"), "call": value.rlike(CALL)}
     return found.join(covered, "value", "left").select(
         "doc_id", "position", "value", *[feature.cast("double").alias(name) for name, feature in features.items()])
 
@@ -109,7 +111,9 @@ def credential() -> Column:
 def plain_cases() -> Column:
     """Label (1 secret, 0 not) of candidates that leave little doubt; NULL for the others."""
     mixed = (F.col("digits") > 0) & (F.col("digits") < 1)
-    return F.when(mixed & credential(), 1.0).when(~mixed & ~credential(), 0.0)
+    stated = mixed | (F.col("quoted") == 1) | (F.col("firm") == 1)
+    return F.when(credential() & (F.col("call") == 1), F.when(F.col("digits") == 0, 0.0)).when(
+        credential(), stated.cast("double")).when(~mixed, 0.0)
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = THRESHOLD,
@@ -117,25 +121,26 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     """Per candidate: doc_id, position, value, ``probability`` of being a secret and ``is_secret``.
 
     ``labelled`` holds known findings: value and ``label`` (1 or 0).  The forest is fitted on at most ``training_rows``
-    labelled candidates, chosen by a hash; every text is scanned whole.  If only one kind of label occurs, a
-    candidate counts as a secret if it is assigned to a credential's name.  Texts that are NULL, empty or without
-    candidates give no rows; repeated rows give their findings again.
+    labelled candidates, half of them secrets if there are as many, chosen by a hash; every text is scanned whole.  If only
+    one kind of label occurs, candidates in doubt count as secrets if they are assigned to a credential's name.  Texts that
+    are NULL, empty or without candidates give no rows; repeated rows give their findings again.
     """
-    found = stored(with_features(candidates(docs), dictionary(docs)), "candidates")
+    found = stored(with_features(candidates(docs), dictionary(docs)), "candidates").withColumn("plain", plain_cases())
     if labelled is None:
-        known = found.withColumn("label", plain_cases())
+        known = found.withColumn("label", F.col("plain"))
     else:
         known = found.join(labelled.groupBy("value").agg(F.max("label").cast("double").alias("label")), "value")
-    known = stored(known.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "position")).limit(training_rows)
-                   .select("label", *FEATURES), "labelled")
+    drawn = [known.where(F.col("label") == label).orderBy(F.xxhash64("value", "doc_id", "position")).limit(training_rows // 2)
+             for label in (0.0, 1.0)]
+    known = stored(drawn[0].unionByName(drawn[1]).select("label", *FEATURES), "labelled")
     if known.select("label").distinct().count() < 2:
-        judged = found.withColumn("probability", credential().cast("double"))
+        judged = found.withColumn("probability", F.coalesce("plain", credential().cast("double")))
     else:
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, featureSubsetStrategy="sqrt").fit(assembler.transform(known))
         judged = forest.transform(assembler.transform(found)).withColumn("probability", F.get(vector_to_array("probability"), F.lit(1)))
         if labelled is None:
-            judged = judged.withColumn("probability", F.when(credential(), 1.0).otherwise(F.col("probability")))
+            judged = judged.withColumn("probability", F.coalesce("plain", "probability"))
     return judged.select("doc_id", "position", "value", "probability", (F.col("probability") >= threshold).alias("is_secret"))
 
 

@@ -111,6 +111,8 @@ def test_assigned_passwords_of_any_shape_are_masked(spark):
                                                                   {(0, "swordfish"), (0, "x\\Ey")}),
         'password="" user="bob" token = "[secret]" pwd=[secret]': ('password="" user="bob" token = "[secret]" pwd=[secret]', set()),
         "the token was Donaudampfschifffahrt": ("the token was Donaudampfschifffahrt", set()),
+        "The secret: never give up on your dreams.": ("The secret: never give up on your dreams.", set()),
+        "token = getNextToken(stream); auth: basic": ("token = getNextToken(stream); auth: basic", set()),
     }
     hexes = [f'the token = "{random.Random(i).getrandbits(160):040x}" and Donaudampfschifffahrtsgesellschaft' for i in range(60)]
     docs = spark.createDataFrame(list(enumerate([*cases, *hexes])), "doc_id long, text string")
@@ -122,3 +124,15 @@ def test_assigned_passwords_of_any_shape_are_masked(spark):
     for i, (text, values) in enumerate(cases.values()):
         assert (masked[i], secrets.get(i, set())) == (text, values)
     assert all(len(secrets[i]) == 1 for i in range(len(cases), len(masked)))
+
+
+def test_the_forest_learns_from_labelled_findings(spark):
+    draw = random.Random(9)
+    # The passwords and serial numbers are made up for the test.
+    secrets = ["".join(draw.choices("abcdefghijkmnpqrstuvwxyz", k=12)) + draw.choice("!$%") for _ in range(80)]
+    numbers = [f"SN-{draw.randrange(10 ** 9)}" for _ in range(80)]
+    texts = [f"login with password={value} today" for value in secrets] + [f"the auth token: {value} is on the label" for value in numbers]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labelled = spark.createDataFrame([(v, 1) for v in secrets[:40]] + [(v, 0) for v in numbers[:40]], "value string, label int")
+    found = {r["value"]: r["is_secret"] for r in secret_scan.scan_secrets(docs, labelled).collect()}
+    assert found == {v: True for v in secrets} | {v: False for v in numbers}
