@@ -150,10 +150,11 @@ def paginate(df: DataFrame, page: int, size: int = LISTING_PAGE_SIZE) -> DataFra
     return numbered.withColumn("page_count", total)
 
 
-def listing_columns(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Display columns of the offer listing (badge, link, salary, skills, date)."""
+def listing_columns(df: DataFrame, as_of: str = DEFAULT_AS_OF, first: tuple[str, ...] = ()) -> DataFrame:
+    """Display columns of the offer listing (badge, link, salary, skills, date), after the columns named in ``first``."""
     link = D.offer_url()
     return df.select(
+        *first,
         "job_id", "source", "dedup_key",
         F.when(L.is_new(as_of), F.lit("NEW")).otherwise(F.lit("")).alias("badge"),
         D.offer_anchor(link).alias("anchor"),

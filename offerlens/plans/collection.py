@@ -130,21 +130,11 @@ def scan_raw_json(spark, data_dir, run_date: str = "2024-01-31"):
 
 
 def collection_volume_by_search(spark, data_dir):
-    """Per search (source, query, region): tasks, failures, offers and distinct ids."""
-    pages = _pages(spark, data_dir)
-    audit = PG.collection_audit(pages)
-    search = ["source", "query", "region"]
-    volume = audit.groupBy(*search).agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.count_if("failed").alias("failed_tasks"),
-        F.sum("offers").cast("long").alias("offers"),
-    )
-    ids = []
-    for source, id_col in ((SOURCE_FT, "id"), (SOURCE_WTTJ, "objectID")):
-        items = PG.unpack_pages(pages, source, skip_failed_tasks=True, keep_task_fields=True, drop_copies=False)
-        ids.append(items.select(F.lit(source).alias("source"), "query", "region", F.col(id_col).alias("id")))
-    distinct_ids = (ids[0].unionByName(ids[1]).where(F.col("id").isNotNull() & (F.col("id") != ""))
-                    .groupBy(*search).agg(F.count_distinct("id").alias("distinct_ids")))
-    return (volume.join(distinct_ids, [volume[c].eqNullSafe(distinct_ids[c]) for c in search], "left")
-            .select(*[volume[c] for c in search], "tasks", "failed_tasks", "offers",
-                    F.coalesce(distinct_ids["distinct_ids"], F.lit(0)).alias("distinct_ids")))
+    """Per search (source, query, region): tasks, failures, offers and distinct ids, from one reading of the pages."""
+    tasks = PG.task_outcomes(_pages(spark, data_dir), with_ids=True)
+    rows = tasks.select("source", "query", "region", "failed", "offers", F.posexplode_outer("ids").alias("pos", "id"))
+    once = F.coalesce("pos", F.lit(0)) == 0
+    return rows.groupBy("source", "query", "region").agg(
+        F.count_if(once).alias("tasks"), F.count_if(once & F.col("failed")).alias("failed_tasks"),
+        F.coalesce(F.sum(F.when(once, F.col("offers"))), F.lit(0)).alias("offers"),
+        F.count_distinct(F.when(F.col("id") != "", F.col("id"))).alias("distinct_ids"))

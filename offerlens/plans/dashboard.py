@@ -7,6 +7,8 @@ otherwise, so an offer online for many days counts once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +21,8 @@ from ..operators import reports as R
 from ..operators.search import SearchSpec, apply_search, listing_columns, paginate, with_position
 from ..schemas import CURATED_COLUMNS
 from ..session import checkpoint_root, table_path, work_dir
-from ..sources.snapshots import (latest_snapshot, read_snapshots, register_snapshot_table, scan_snapshot_table,
-                                 write_snapshots)
+from ..sources.snapshots import (has_snapshot, latest_snapshot, read_snapshots, register_snapshot_table, scan_snapshot_table,
+                                 write_snapshot_day, write_snapshots)
 from ..vocab import DEFAULT_AS_OF
 
 
@@ -50,12 +52,21 @@ def sink_curated_parquet(spark: SparkSession, data_dir: str, rewrite_day: str =
 
 
 def scan_curated_table(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
-    """Register a curated folder as a partitioned table and read one snapshot of it."""
-    root = work_dir(spark, "snapshots")
-    write_snapshots(snapshots(spark, data_dir), root)
-    name = "offers_" + root.rsplit("-", 1)[-1]
-    register_snapshot_table(spark, name, root)
-    return scan_snapshot_table(spark, name, snapshot)
+    """One snapshot, read through a table partitioned by day.
+
+    The table and its folder belong to ``data_dir`` and stay between calls.  Only a day that the table does not have yet
+    is written; the others are neither read nor rewritten.
+    """
+    rows = snapshots(spark, data_dir)
+    day = snapshot or rows.agg(F.max("date_partition")).first()[0]
+    root = f"{checkpoint_root(spark).rstrip('/')}/curated-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+    name = "offers_" + hashlib.sha256(root.encode()).hexdigest()[:12]
+    if day is None:
+        return rows
+    if not has_snapshot(spark, name, day):
+        write_snapshot_day(rows, root, day)
+        register_snapshot_table(spark, name, root)
+    return scan_snapshot_table(spark, name, day)
 
 
 # Column classifications, one row per distinct input value.
@@ -176,9 +187,7 @@ def filtered_listing(spark, data_dir, page: int = 1, roles=(), source=None, cont
     spec = SearchSpec(tuple(roles or ()), source, tuple(contracts or ()), days, tuple(bands or ()),
                       tuple(regions or ()), as_of)
     rows = paginate(apply_search(latest(spark, data_dir), spec), page)
-    shown = listing_columns(rows, as_of)
-    return rows.select("position", "page_count", "job_id", "source", "dedup_key").join(
-        shown, ["job_id", "source", "dedup_key"]).select("position", "page_count", *shown.columns).orderBy("position")
+    return listing_columns(rows, as_of, first=("position", "page_count")).orderBy("position")
 
 
 def latest_offers(spark, data_dir):

@@ -60,8 +60,8 @@ def _items_field(source: str) -> str:
     return "resultats" if source == SOURCE_FT else "hits"
 
 
-def page_facts(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE) -> DataFrame:
-    """One narrow row per captured page of ``source`` with its stop-rule facts.
+def page_facts(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE, with_ids: bool = False) -> DataFrame:
+    """One narrow row per captured page of ``source`` with its stop-rule facts, and the ``ids`` of its items if asked for.
 
     ``valid``: status 200-399 and a JSON object with the item array.
     ``bad``: the page makes its task fail (NULL status, status 400 or more,
@@ -82,13 +82,14 @@ def page_facts(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE) ->
     else:
         bad = ~valid
         ends = F.col("page") >= F.coalesce(F.col("_env").getField("nbPages"), F.lit(0)) - 1
+    ids = [F.when(status_ok, items.getField("id" if source == SOURCE_FT else "objectID")).alias("ids")] if with_ids else []
     return p.select("capture_id", *TASK, "query", "region", "page", "status",
                     valid.alias("valid"), F.coalesce(bad, F.lit(True)).alias("bad"),
-                    F.coalesce(ends, F.lit(True)).alias("ends"), n.alias("items"))
+                    F.coalesce(ends, F.lit(True)).alias("ends"), n.alias("items"), *ids)
 
 
-def task_bounds(facts: DataFrame) -> DataFrame:
-    """One row per task: its last page and whether it failed.
+def task_bounds(facts: DataFrame, *more: Column) -> DataFrame:
+    """One row per task: its last page, whether it failed, and ``more`` aggregates.
 
     A task fails when a bad page comes no later than its last page; a task
     with no ending page captured keeps all its pages.
@@ -99,26 +100,30 @@ def task_bounds(facts: DataFrame) -> DataFrame:
             .agg(F.first("query", ignorenulls=True).alias("query"),
                  F.first("region", ignorenulls=True).alias("region"),
                  F.countDistinct("page").cast("int").alias("pages"),
-                 last.alias("last_page"), first_bad.alias("first_bad"))
+                 last.alias("last_page"), first_bad.alias("first_bad"), *more)
             .withColumn("last_page", F.coalesce("last_page", F.lit(2**31 - 1)))
             .withColumn("failed", F.coalesce(F.col("first_bad") <= F.col("last_page"), F.lit(False)))
             .drop("first_bad"))
 
 
+def task_outcomes(pages: DataFrame, page_size: int = FT_PAGE_SIZE, with_ids: bool = False) -> DataFrame:
+    """Per task: query, region, pages captured, failed, offers up to the last page, and their ``ids`` if asked for.
+
+    Each body is parsed once.  A task's pages are gathered in one row, a few numbers each; a search has only so many pages.
+    """
+    ids = ["ids"] if with_ids else []
+    facts = page_facts(pages, SOURCE_FT, page_size, with_ids).unionByName(page_facts(pages, SOURCE_WTTJ, page_size, with_ids))
+    tasks = task_bounds(distinct_captures(facts), F.collect_list(F.struct("page", "items", *ids)).alias("_pages"))
+    counted = F.when(F.col("failed"), F.slice("_pages", 1, 0)).otherwise(F.filter("_pages", lambda p: p["page"] <= F.col("last_page")))
+    offers = F.aggregate("_pages", F.lit(0).cast("long"), lambda total, p: total + p["items"])
+    return tasks.withColumn("_pages", counted).select(
+        *TASK, "query", "region", "pages", "failed", offers.alias("offers"),
+        *[F.flatten(F.filter(F.transform("_pages", lambda p: p["ids"]), lambda i: i.isNotNull())).alias("ids") for _ in ids])
+
+
 def collection_audit(pages: DataFrame, page_size: int = FT_PAGE_SIZE) -> DataFrame:
     """Per task: query, region, pages captured, failed, offers up to the last page."""
-    out = []
-    for source in (SOURCE_FT, SOURCE_WTTJ):
-        facts = page_facts(pages, source, page_size)
-        bounds = task_bounds(facts)
-        offers = (distinct_captures(facts).join(bounds.select(*TASK, "last_page"), TASK)
-                  .where(F.col("page") <= F.col("last_page"))
-                  .groupBy(*TASK).agg(F.sum("items").alias("offers")))
-        out.append(bounds.join(offers, TASK, "left")
-                   .select(*TASK, "query", "region", "pages", "failed",
-                           F.when(F.col("failed"), F.lit(0)).otherwise(F.coalesce("offers", F.lit(0)))
-                           .cast("long").alias("offers")))
-    return out[0].unionByName(out[1])
+    return task_outcomes(pages, page_size)
 
 
 def unpack_pages(pages: DataFrame, source: str, page_size: int = FT_PAGE_SIZE,

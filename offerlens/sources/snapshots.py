@@ -58,6 +58,11 @@ def register_snapshot_table(spark: SparkSession, name: str, root: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def has_snapshot(spark: SparkSession, name: str, day: str) -> bool:
+    """Whether the catalog has the curated table with a partition for the day."""
+    return spark.catalog.tableExists(name) and not spark.sql(f"SHOW PARTITIONS `{name}`").where(F.col("partition") == F.lit(f"date_partition={day}")).isEmpty()
+
+
 def scan_snapshot_table(spark: SparkSession, name: str, snapshot: str | None = None) -> DataFrame:
     """One snapshot of a registered curated table, read through its partitions only."""
     t = spark.table(name)

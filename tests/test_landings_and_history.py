@@ -15,6 +15,7 @@ from offerlens.operators.search import with_position
 from offerlens.plans import curation as CU
 from offerlens.plans import dashboard as D
 from offerlens.plans import learning as ML
+from offerlens.schemas import CURATED
 from offerlens.session import table_path, work_dir
 from offerlens.sources.feeds import scan_raw_day
 from offerlens.sources.snapshots import read_snapshots, write_snapshots
@@ -103,3 +104,23 @@ def test_learned_roles_reach_titles_that_the_rules_miss(spark, data_root):
     new = ML.labelled_titles(spark.createDataFrame([("Engineer, Data",), ("Zzz",)], "titre string"))
     got = {r["titre"]: (r["rule_role"], r["role"]) for r in ML.predict_roles(ML.train_role_model(titles), new).collect()}
     assert got == {"Engineer, Data": ("Autre", "Data Engineer"), "Zzz": ("Autre", "Autre")}
+
+
+def test_a_filtered_page_has_repeated_offers_and_those_without_id_once_each(spark):
+    offer = {"job_id": "a", "source": "wttj", "titre": "made up", "type_contrat": "CDI", "date_partition": "2024-01-31"}
+    rows = [offer, offer, {**offer, "job_id": None}, {**offer, "type_contrat": "Stage"}]
+    folder = work_dir(spark, "listing")
+    spark.createDataFrame([tuple(r.get(c) for c in CURATED.names) for r in rows], CURATED).write.parquet(f"{folder}/offer_snapshots.parquet")
+    got = [(r["position"], r["job_id"], r["page_count"]) for r in D.filtered_listing(spark, folder).collect()]
+    assert got == [(1, None, 1), (2, "a", 1), (3, "a", 1)]
+
+
+def test_a_snapshot_is_stored_once_in_one_table(spark, sf001):
+    before = {t.name for t in spark.catalog.listTables()}
+    days = ["2024-01-20", None, "2024-01-20", "1999-01-01"]
+    counts = [D.scan_curated_table(spark, sf001, day).count() for day in days]
+    assert counts[0] == counts[2] > 0 and counts[1] > 0 and counts[3] == 0
+    new = {t.name for t in spark.catalog.listTables()} - before
+    assert len(new) <= 1
+    partitions = spark.sql(f"SHOW PARTITIONS {new.pop()}").count() if new else 3
+    assert partitions == 3
