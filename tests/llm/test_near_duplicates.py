@@ -60,6 +60,7 @@ def test_similar_texts_match_all_pairs(spark):
 def test_groups_larger_than_a_block_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 4)
     monkeypatch.setattr(shingle_join, "CLASS_TOKENS", 100)
+    monkeypatch.setattr(shingle_join, "BLOCK_BYTES", 200)
     words = [f"w{i}" for i in range(300)]
     texts = [(i, " ".join([*words[:7 * i], f"new{i}", *words[7 * i + 1:]])) for i in range(30)]
     texts += [(100 + i, " ".join(words[:60 + 8 * i])) for i in range(20)]
@@ -76,7 +77,11 @@ def test_connected_sets_match_all_pairs():
         sets = [np.unique(np.concatenate([base[draw.integers(3)][draw.random(40) > 0.12 * (trial % 3)], draw.integers(0, 9, 3, np.uint64)]))
                 for _ in range(30)]
         linked = [(a, b) for a in range(30) for b in range(a) if 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))]
-        root = shingle_join._connected([pa.py_buffer((s << np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()) for s in sets], 80)
+        packed = [pa.py_buffer((s << np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()) for s in sets]
+        root = shingle_join._connected(len(sets), shingle_join.similar_sets(packed, 80))
+        counts = np.stack([np.frombuffer(shingle_join._token_counts(s, 6), np.uint8) for s in sets])
+        may_be = shingle_join.possibly_similar(counts, np.array(list(map(len, sets))), 80)
+        assert all(b in may_be(a) and a in may_be(b) for a, b in linked)
         expected = components(range(30), linked)
         assert len({(int(r), expected[i]) for i, r in enumerate(root)}) == len(set(root.tolist())) == len(set(expected.values()))
 
