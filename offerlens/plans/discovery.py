@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cube import indicator_cells, indicator_cube
+from ..operators.pay_context import pay_precedents as precedents
+from ..operators.pay_context import skill_pay_premium as premium
 from ..operators.ranking import search_index, write_search_index
 from ..session import work_dir
 from ..vocab import DEFAULT_AS_OF, SEARCH_ROLES
-from .dashboard import latest
+from .dashboard import latest, snapshots
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -23,3 +25,13 @@ def ranked_search(spark: SparkSession, data_dir: str, searches: list[str] | None
     root = work_dir(spark, "search-index")
     write_search_index(latest(spark, data_dir), root)
     return search_index(spark, root, SEARCH_ROLES if searches is None else searches)
+
+
+def pay_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For current offers without pay, what their employer last advertised for the same role."""
+    return precedents(snapshots(spark, data_dir))
+
+
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each skill adds to the pay of comparable offers."""
+    return premium(snapshots(spark, data_dir))
