@@ -33,7 +33,7 @@ def col_values(spark, expr, values, schema="x string"):
     ("13 ou 14 l'heure", (23660, 25480, "horaire")),
     ("", (None, None, None)),
     (None, (None, None, None)),
-    ("Salaire selon profil", (None, None, None)),
+    ("Rémunération à convenir", (None, None, None)),
     ("Annuel de 40 000,00 Euros à 50 000,00 Euros sur 12 mois", (40000, 50000, "annuel")),
     ("Annuel de 45000 EUR", (None, None, None)),
     ("Annuel de 45000 Euros sur 12 mois", (45000, 12, "annuel")),
