@@ -397,6 +397,11 @@ DASHBOARD_SCHEMA = T.StructType([
 ])
 
 
+# What the reports of the default view read.
+DASHBOARD_COLUMNS = ["job_id", "source", "titre", "entreprise", "type_contrat", "remote", "experience_annees",
+                     "salaire_min", "taille_entreprise", "date_publication", "skills_nlp"]
+
+
 def dashboard_rows(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every report of the default view in long form (report, label, value)."""
     def long(frame: DataFrame, report: str, label, value) -> DataFrame:
@@ -438,10 +443,15 @@ def dashboard_rows(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def filtered_dashboard(spark, data_dir, roles=(), source=None, contracts=("CDI", "CDD"), days=None,
                        bands=("Junior (0-2 ans)", "Confirmé (3-5 ans)"), regions=(), as_of: str = DEFAULT_AS_OF):
-    """Every report of the default view, computed over the latest-snapshot offers that match the facets."""
+    """Every report of the default view, computed over the latest-snapshot offers that match the facets.
+
+    The matching offers are written once, with the columns that the reports need, so the snapshot is read once.
+    """
     spec = SearchSpec(tuple(roles or ()), source, tuple(contracts or ()), days, tuple(bands or ()),
                       tuple(regions or ()), as_of)
-    return dashboard_rows(apply_search(latest(spark, data_dir), spec), as_of)
+    root = work_dir(spark, "filtered-offers")
+    apply_search(latest(spark, data_dir), spec).select(*DASHBOARD_COLUMNS).write.parquet(root)
+    return dashboard_rows(spark.read.parquet(root), as_of)
 
 
 def dashboard_job(spark: SparkSession, snapshots_path: str, out_root: str, as_of: str = DEFAULT_AS_OF,
@@ -451,9 +461,7 @@ def dashboard_job(spark: SparkSession, snapshots_path: str, out_root: str, as_of
     The snapshot is read and cached once for the ten reports, then released.
     """
     snap = latest_snapshot(read_snapshots(spark, snapshots_path), snapshot)
-    cols = ["job_id", "source", "titre", "entreprise", "type_contrat", "remote", "experience_annees",
-            "salaire_min", "taille_entreprise", "date_publication", "skills_nlp"]
-    snap = snap.select(*cols, "date_partition").persist()
+    snap = snap.select(*DASHBOARD_COLUMNS, "date_partition").persist()
     try:
         day = snapshot or snap.select(F.max("date_partition")).first()[0]
         path = f"{out_root.rstrip('/')}/date_partition={day}"
