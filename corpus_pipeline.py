@@ -15,7 +15,6 @@ from offerlens.llm.packing import pack_batches
 from offerlens.llm.quality_rules import judge_quality
 from offerlens.llm.secret_scan import mask_secrets, scan_secrets
 from offerlens.llm.shingle_join import similar_texts
-from offerlens.llm.stored import stored
 from offerlens.llm.token_rollup import token_count
 from offerlens.session import table_path, work_dir
 
@@ -44,9 +43,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in batches of similar length in tokens."""
+    """Documents in batches of similar length in tokens; they are counted twice, which is cheaper than storing all texts."""
     counted = docs.withColumn("n_tokens", token_count(F.col("text"), spark, read_ranks()))
-    return pack_batches(stored(counted, "token-counts"), F.col("n_tokens"))
+    return pack_batches(counted, F.col("n_tokens"))
 
 
 STAGES = [("quality rules", keep_good), ("line dedup", drop_common_lines), ("n-gram Jaccard join", keep_one_of_similar),
