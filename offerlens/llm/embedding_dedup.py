@@ -2,7 +2,8 @@
 
 Random hyperplanes give every vector one bit each; a table joins several bits to a bucket number.  Two vectors
 that share a bucket in any of the tables are compared exactly.  A pair is counted in the first table that joins
-it only, so nothing has to be deduplicated and no pair leaves the task that compares it.
+it only, so nothing has to be deduplicated and no pair leaves the task that compares it.  Equal vectors are compared
+as one that counts for all of them.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def _buckets(batches: Iterator[pa.RecordBatch], tables: int, bits: int) -> Itera
             same = same.filter(pa.array(sound))
             codes = bucket_numbers(unit[sound], tables, bits)
             yield pa.RecordBatch.from_arrays([*same.columns, pa.array(list(codes), pa.list_(pa.int32()))],
-                                             ["vec_id", "vector", "buckets"])
+                                             ["vec_id", "vector", "copies", "buckets"])
 
 
 def _pairs(unit: np.ndarray, starts: np.ndarray, ends: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +102,10 @@ def _compared(rows: pa.Table, cosine: float) -> pa.RecordBatch:
     low, high, table = (rows[c].to_numpy() for c in ("low", "high", "table"))
     first = (codes[a] == codes[b]).argmax(1) == table[a]
     first &= (low[a] == high[a]) | (own[a] != own[b])
-    a, b = a[first], b[first]
-    links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+    a, b, copies = a[first], b[first], rows["copies"].to_numpy()
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, a, copies[b])
+    np.add.at(links, b, copies[a])
     some = links > 0
     return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(ids[smallest_linked(len(ids), a, b)][some])],
                                       ["vec_id", "n_links", "nearest"])
@@ -129,14 +132,19 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     below it is linked.  Ids are unique; a row without an id is left out.  Other columns are left out.
 
     Bits and tables follow from the number of rows.  A bucket with many rows is cut into chunks that are compared
-    two by two in different tasks.
+    two by two in different tasks.  Equal vectors are found by a 128-bit hash first; only the one with the smallest
+    id is compared, however many there are.
     """
     items = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")).where("vec_id IS NOT NULL")
-    tables, bits = tables_for(items.count(), cosine, recall)
-    clean = items.where(F.col("vector").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
+    clean = (items.where(F.col("vector").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
+             .withColumns({"high_hash": F.xxhash64("vector"), "low_hash": F.xxhash64(F.lit(SEED), F.reverse("vector"))}))
+    same = ["high_hash", "low_hash"]
+    classes = stored(clean.groupBy(*same).agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "classes")
+    tables, bits = tables_for(classes.count(), cosine, recall)
     kind = dict(clean.dtypes)["vector"]
-    found = stored(clean.mapInArrow(lambda batches: _buckets(batches, tables, bits),
-                                    f"vec_id long, vector {kind}, buckets array<int>"), "buckets")
+    first = clean.select("vec_id", "vector").join(classes.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id")
+    found = stored(first.mapInArrow(lambda batches: _buckets(batches, tables, bits),
+                                    f"vec_id long, vector {kind}, copies long, buckets array<int>"), "buckets")
     placed = found.select("vec_id", F.size("vector").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
     chunks = (placed.groupBy("size", "table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .withColumn("chunks", F.ceil(F.col("n") / CHUNK).cast("int")).drop("n"))
@@ -149,9 +157,13 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
                    .mapInArrow(lambda batches: _compare(batches, cosine), "vec_id long, n_links long, nearest long"), "links")
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("nearest").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    judged = (found.select("vec_id", "copies").join(counts, "vec_id", "left")
+              .join(components.withColumnRenamed("item", "vec_id"), "vec_id", "left")
+              .select(F.col("vec_id").alias("first_id"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component", "vec_id").alias("component")))
+    linked = clean.select("vec_id", *same).join(classes.join(judged, "first_id"), same).select("vec_id", "n_links", "component")
     component = F.coalesce("component", "vec_id")
-    return (items.select("vec_id").join(counts, "vec_id", "left")
-            .join(components.withColumnRenamed("item", "vec_id"), "vec_id", "left")
+    return (items.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     (component == F.col("vec_id")).alias("kept")))
 

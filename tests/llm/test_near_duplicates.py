@@ -116,3 +116,25 @@ def test_near_vectors_match_all_pairs(spark):
     assert {k: r["component_id"] for k, r in got.items()} == expected
     assert {k: r["n_links"] for k, r in got.items()} == {k: sum(k in pair for pair in linked) for k in got}
     assert all(r["kept"] == (k == expected[k]) for k, r in got.items())
+
+
+def test_equal_vectors_count_as_links_without_being_compared(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(5, 20_005)] + [(2, [1.0, 2.0, 3.01]), (30_000, [2.0, 4.0, 6.0]), (1, [-1.0, 0.0, 0.0])]
+    rows += [(k, v) for k in (40_000, 40_001) for v in [[0.0, 0.0, 0.0]]] + [(50_000, None), (50_001, None)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    near = {k for k, v in rows if v and v[0] > 0}
+    assert got == {k: (len(near) - 1, 2) if k in near else (0, k) for k, _ in rows}
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_default_recall_of_pairs_just_above_the_limit(spark):
+    draw = np.random.default_rng(8)
+    first, other = draw.standard_normal((2, 2000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.901 * first + (1 - 0.901 ** 2) ** 0.5 * other
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([first, second]))]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("n_links > 0").count()
+    assert found >= 0.93 * len(rows)
