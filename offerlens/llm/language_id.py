@@ -1,183 +1,245 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Each language has a model over letter trigrams.  Letters are folded to 63 codes (a to z keep their own, all
-others share the rest by their code point) and every other run of characters is one gap, so a model has at most
-2**18 trigrams however large the corpus is, and can be sent to every task.  The models of all languages lie in
-one sorted array of trigram hashes with a row of log-probabilities each.  A text gets the language with the
-lowest cross-entropy per letter.
+Each language has a model over runs of up to five characters.  All letters keep their own code point, and every other
+run of characters is one gap.  Counts and probabilities are Spark tables that grow with the corpus.  To judge texts,
+the probability of each different run in them is looked up once, backing off to shorter runs where a language does not
+know it.  The results are dealt to blocks of bounded size; a block goes to the tasks as one sorted array of hashes, with
+a log-probability for each language.  A text gets the language with the lowest cross-entropy per character.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from offerlens.llm.stored import stored
 from offerlens.session import table_path
 
-GAP = 0
-CODES = 64
+ORDER = 5
+GAP = 32
 DISCOUNT = 0.75
-CALIBRATION_ROWS = 2000
+CALIBRATION_ROWS = 500
 REJECT_BELOW = 0.5
 CHUNK = 1 << 20
+HELD_RUNS = 1 << 20
+BLOCK_RUNS = 1 << 21
+FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, ORDER, np.uint64) | np.uint64(1)
 
 
-def _codes(text: str) -> np.ndarray:
-    """Letters of a text as small numbers, one gap between words and one at both ends."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    kinds, where = np.unique(points, return_inverse=True)
-    table = np.array([(k - 96 if 97 <= k <= 122 else 27 + k % 37) if chr(k).isalpha() else GAP
-                      for k in kinds.tolist()], np.int32)
-    codes = np.concatenate([[GAP], table[where], [GAP]]) if len(kinds) else np.zeros(2, np.int32)
-    keep = np.ones(len(codes), bool)
-    keep[1:] = (codes[1:] != GAP) | (codes[:-1] != GAP)
-    return codes[keep]
-
-
-def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct trigram hashes of a text, sorted, and how often each occurs; none if it has no letter."""
-    total: np.ndarray | None = None
-    text = text or ""
-    for at in range(0, len(text), CHUNK):
-        codes = _codes(text[at:at + CHUNK]).astype(np.int64)
-        found = np.unique(codes[:-2] * CODES ** 2 + codes[1:-1] * CODES + codes[2:], return_counts=True)
-        if total is None and len(text) <= CHUNK:
-            return found
-        total = np.zeros(CODES ** 3, np.int64) if total is None else total
-        total[found[0]] += found[1]
-    hashes = np.flatnonzero(total) if total is not None else np.zeros(0, np.int64)
-    return hashes, total[hashes] if total is not None else hashes
+@lru_cache(maxsize=1 << 16)
+def _kind(point: int) -> int:
+    """2 for a letter, 1 for a mark that belongs to one, 0 for anything else."""
+    return {"L": 2, "M": 1}.get(unicodedata.category(chr(point))[0], 0)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of a task's texts by language."""
-    totals: dict[str, np.ndarray] = {}
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            hashes, counts = trigrams(text)
-            totals.setdefault(lang, np.zeros(CODES ** 3, np.int64))[hashes] += counts
-    for lang, total in totals.items():
-        hashes = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(hashes), pa.string()), pa.array(hashes, pa.int64()),
-                                          pa.array(total[hashes], pa.int64())], ["lang", "hash", "n"])
-
-
-def kneser_ney(count: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """Interpolated trigram probabilities from a cube of counts: context, context, letter.
+def character_runs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Code points of a text, a piece at a time, and the hash of the run of five that ends at each.
 
-    The lower orders use continuation counts, in how many different contexts a letter follows, and the lowest
-    is mixed with the uniform distribution, so no probability is zero.
+    The points begin with four gaps, so that every character has a whole run.  A piece without letters is left out.
     """
-    def mixed(n: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        total = n.sum(-1, keepdims=True)
-        kinds = (n > 0).sum(-1, keepdims=True)
-        return np.where(total > 0, (np.maximum(n - discount, 0) + discount * kinds * lower) / np.maximum(total, 1), lower)
+    for at in range(0, len(text or ""), CHUNK):
+        points = np.frombuffer(text[at:at + CHUNK].lower().encode("utf-32-le", "surrogatepass"), "<u4")
+        different, where = np.unique(points, return_inverse=True)
+        kinds = np.array([_kind(p) for p in different.tolist()])
+        if kinds.max() < 2:
+            continue
+        points = np.concatenate([[GAP], np.where(kinds > 0, different, GAP)[where], [GAP]])
+        points = points[1:][(points[1:] != GAP) | (points[:-1] != GAP)]
+        points = np.concatenate([np.full(ORDER - 1, GAP), points]).astype(np.uint64)
+        size = len(points) - ORDER + 1
+        yield points, sum(points[k:k + size] * FACTORS[k] for k in range(ORDER)).view(np.int64)
 
-    pairs = (count > 0).sum(0)
-    single = mixed((pairs > 0).sum(0), np.full(count.shape[-1], 1 / count.shape[-1]))
-    return mixed(count, mixed(pairs, single))
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of a task's texts by language, with their hashes and counts; a run may come several times."""
+    held: dict[str | None, list] = {}
+    sizes: dict[str | None, int] = {}
+
+    def emptied(lang: str | None) -> pa.RecordBatch:
+        hashes, runs, counts = (np.concatenate(x) for x in zip(*held.pop(lang), strict=True))
+        hashes, first, where = np.unique(hashes, return_index=True, return_inverse=True)
+        names = np.ascontiguousarray(runs[first].astype("<u4")).view(f"<U{ORDER}").ravel()
+        total = np.bincount(where, counts).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(hashes), pa.string()), pa.array(names.tolist(), pa.string()),
+                                           pa.array(hashes), pa.array(total)], ["lang", "run", "hash", "n"])
 
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for points, hashes in character_runs(text):
+                different, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                held.setdefault(lang, []).append((different, points[first[:, None] + np.arange(ORDER)], counts))
+                sizes[lang] = sizes.get(lang, 0) + len(different)
+                if sizes[lang] > HELD_RUNS:
+                    sizes[lang] = 0
+                    yield emptied(lang)
+    for lang in list(held):
+        yield emptied(lang)
+
+
+def count_runs(texts: DataFrame) -> DataFrame:
+    """How often each run of five characters occurs in ``texts`` (lang, text): lang, run, hash and n."""
+    return (texts.select("lang", "text").mapInArrow(_counted, "lang string, run string, hash long, n long")
+            .groupBy("lang", "run", "hash").agg(F.sum("n").alias("n")))
+
+
+def kneser_ney(counts: DataFrame, discount: float = DISCOUNT) -> DataFrame:
+    """Interpolated probabilities from ``counts`` (lang, run, n) of runs of five characters.
+
+    Per lang and run of up to five characters: ``p``, the probability of its last character after the others, NULL if
+    the run is only a context, and ``backoff``, the weight of the shorter context after this run, NULL if nothing
+    follows it.  Shorter runs count in how many different contexts they occur.  The shortest are mixed with the uniform
+    distribution over all characters known and one unknown, so no probability is zero.
+    """
+    levels = [counts.select("lang", "run", "n")]
+    for _ in range(ORDER - 1):
+        levels.append(levels[-1].groupBy("lang", F.expr("substring(run, 2)").alias("run")).agg(F.count(F.lit(1)).alias("n")))
+        levels[-1] = stored(levels[-1], "runs")
+    characters = levels[-1].select("run").distinct().count() + 1
+    lower, rows = None, []
+    for size, level in enumerate(reversed(levels), 1):
+        context = F.substring("run", 1, size - 1).alias("context")
+        after = level.groupBy("lang", context).agg(F.sum("n").alias("total"), (discount * F.count(F.lit(1)) / F.sum("n")).alias("backoff"))
+        level = level.select("*", context, F.expr("substring(run, 2)").alias("shorter")).join(after, ["lang", "context"])
+        if lower is None:
+            level = level.withColumn("lower", F.lit(1 / characters))
+        else:
+            level = level.join(lower.select("lang", F.col("run").alias("shorter"), F.col("p").alias("lower")), ["lang", "shorter"])
+        p = F.greatest(F.col("n") - discount, F.lit(0.0)) / F.col("total") + F.col("backoff") * F.col("lower")
+        lower = stored(level.select("lang", "run", p.alias("p")), "probabilities")
+        rows += [lower.withColumn("backoff", F.lit(None).cast("double")),
+                 after.select("lang", F.col("context").alias("run"), F.lit(None).cast("double").alias("p"), "backoff")]
+    every = reduce(DataFrame.unionByName, rows).groupBy("lang", "run").agg(F.max("p").alias("p"), F.max("backoff").alias("backoff"))
+    return every.withColumn("characters", F.lit(characters))
+
+
+@dataclass
 class LanguageModels:
-    """Log-probabilities of every trigram seen, one column per language, and the temperature of the scores."""
-
-    def __init__(self, counts: pd.DataFrame) -> None:
-        """``counts``: rows of lang, hash and n."""
-        self.languages = sorted(counts["lang"].unique())
-        self.hashes = np.unique(counts["hash"].to_numpy(np.int64))
-        self.temperature = 1.0
-        self.logs = np.zeros((len(self.hashes) + 1, len(self.languages)), np.float32)
-        for k, lang in enumerate(self.languages):
-            own = counts[counts["lang"] == lang]
-            cube = np.zeros(CODES ** 3)
-            cube[own["hash"]] = own["n"]
-            p = kneser_ney(cube.reshape(CODES, CODES, CODES)).ravel()
-            self.logs[:-1, k] = np.log(p[self.hashes])
-            self.logs[-1, k] = np.log(p[p > 0].min())
-
-    def entropies(self, text: str | None) -> np.ndarray | None:
-        """Cross-entropy per letter under each language; None for a text without letters."""
-        hashes, n = trigrams(text)
-        if not hashes.any() or not self.languages:
-            return None
-        at = np.searchsorted(self.hashes, hashes)
-        at[at == len(self.hashes)] = 0
-        at = np.where(self.hashes[at] == hashes, at, len(self.hashes))
-        return -(n @ self.logs[at].astype(np.float64)) / n.sum()
-
-    def chances(self, entropies: np.ndarray) -> np.ndarray:
-        """Calibrated probability of each language."""
-        weight = np.exp(self.temperature * (entropies.min(-1, keepdims=True) - entropies))
-        return weight / weight.sum(-1, keepdims=True)
-
-    def calibrate(self, entropies: np.ndarray, right: np.ndarray) -> None:
-        """Choose the temperature under which the right languages of a sample (one row each) are likeliest."""
-        worth = {}
-        for self.temperature in 2.0 ** np.arange(-1, 8):
-            worth[self.temperature] = np.log(self.chances(entropies)[np.arange(len(right)), right] + 1e-9).sum()
-        self.temperature = float(max(worth, key=worth.get))
-
-
-def cross_entropies(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Per row: doc_id, lang and ``entropies``, one per language of the models; NULL for a text without letters."""
-    shipped = docs.sparkSession.sparkContext.broadcast(models)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shipped.value.entropies(text) for text in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.float64()))],
-                                             ["doc_id", "lang", "entropies"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
-    return rows.mapInArrow(measure, "doc_id long, lang string, entropies array<double>")
+    """The languages, their probabilities by run, and the temperature of the scores."""
+
+    languages: list[str]
+    runs: DataFrame
+    characters: int
+    temperature: float = 1.0
+
+
+def _models(counts: DataFrame) -> LanguageModels:
+    """Models with one row for each run: ``p`` and ``backoff`` are arrays over the languages."""
+    languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
+    table = stored(kneser_ney(counts), "models")
+    one = table.first()
+    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", F.struct("p", "backoff"))))
+    arrays = [F.array(*[F.col("of")[lang][part] for lang in languages]).alias(part) for part in ("p", "backoff")] if languages else [
+        F.array().cast("array<double>").alias(part) for part in ("p", "backoff")]
+    runs = stored(table.groupBy("run").agg(by_lang.alias("of")).select("run", *arrays), "models")
+    return LanguageModels(languages, runs, one["characters"] if one else 1)
+
+
+def run_probabilities(runs: DataFrame, models: LanguageModels) -> DataFrame:
+    """``p`` under each language, for each of the different ``runs`` (run, hash) of five characters."""
+    found = None
+    for size in range(1, ORDER + 1):
+        level = runs.select(F.expr(f"right(run, {size})").alias("run"), *(["hash"] if size == ORDER else [])).distinct()
+        level = level.select("*", F.substring("run", 1, size - 1).alias("context"), F.expr("substring(run, 2)").alias("shorter"))
+        level = (level.join(models.runs.select("run", "p"), "run", "left")
+                 .join(models.runs.select(F.col("run").alias("context"), "backoff"), "context", "left"))
+        if found is None:
+            level = level.withColumn("lower", F.array_repeat(F.lit(1 / models.characters), len(models.languages)))
+        else:
+            level = level.join(found.select(F.col("run").alias("shorter"), F.col("p").alias("lower")), "shorter")
+        p = F.transform("lower", lambda low, k: F.coalesce(F.get("p", k), F.coalesce(F.get("backoff", k), F.lit(1.0)) * low))
+        found = stored(level.select("run", p.alias("p"), *(["hash"] if size == ORDER else [])), "found")
+    return found
+
+
+def cross_entropies(docs: DataFrame, models: LanguageModels, block_runs: int = BLOCK_RUNS) -> DataFrame:
+    """Per id and text of ``docs``: doc_id, lang and ``entropies``, one per language; NULL for a text without letters.
+
+    The texts are read once for each block of at most about ``block_runs`` different runs, which bounds what is sent to tasks.
+    """
+    spark, size = docs.sparkSession, len(models.languages)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
+    different = count_runs(texts.select(F.lit(None).cast("string").alias("lang"), "text")).select("run", "hash")
+    known = run_probabilities(stored(different, "runs"), models)
+    blocks = max(1, -(-known.count() // block_runs))
+    sums = [f"s{k}" for k in range(size)]
+
+    def measured(block: int) -> DataFrame:
+        rows = known.where(F.pmod("hash", F.lit(blocks)) == block).select("hash", F.transform("p", lambda p: F.log(p)).alias("p")).toArrow()
+        hashes = rows["hash"].to_numpy()
+        order = np.argsort(hashes)
+        logs = rows["p"].combine_chunks().flatten().to_numpy().reshape(len(hashes), size)[order].astype(np.float32)
+        shipped = spark.sparkContext.broadcast((np.append(hashes[order], 0), np.concatenate([logs, np.zeros((1, size), np.float32)])))
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes, logs = shipped.value
+            for batch in batches:
+                n, total = np.zeros(len(batch), np.int64), np.zeros((len(batch), size))
+                for row, text in enumerate(batch.column(3).to_pylist()):
+                    for _, found in character_runs(text):
+                        n[row] += len(found)
+                        at = np.searchsorted(hashes[:-1], found)
+                        total[row] += logs[np.where(hashes[at] == found, at, len(logs) - 1)].sum(0, dtype=np.float64)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n), *[pa.array(c) for c in total.T]],
+                                                 ["doc_id", "lang", "text_hash", "n", *sums])
+
+        return texts.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+            measure, ", ".join(["doc_id long, lang string, text_hash long, n long", *[f"{s} double" for s in sums]]))
+
+    parts = reduce(DataFrame.unionByName, [measured(block) for block in range(blocks)])
+    each = [-F.avg(s) * blocks / F.max("n") for s in sums]
+    entropies = F.when(F.max("n") > 0, F.array(*each)) if sums else F.lit(None).cast("array<double>")
+    return parts.groupBy("doc_id", "lang", "text_hash").agg(F.max("n").alias("n"), entropies.alias("entropies")).select("doc_id", "lang", "entropies")
+
+
+def fitted_temperature(entropies: np.ndarray, right: np.ndarray) -> float:
+    """The temperature under which the right languages of a sample (one row each) are likeliest."""
+    def worth(temperature: float) -> float:
+        weight = np.exp(temperature * (entropies.min(1, keepdims=True) - entropies))
+        return np.log(weight[np.arange(len(right)), right] / weight.sum(1) + 1e-9).sum()
+
+    return float(max(2.0 ** np.arange(-1, 8), key=worth))
 
 
 def train_languages(docs: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> LanguageModels:
-    """Models from all rows of ``docs`` (lang, text) with a language.
+    """Models from all rows of ``docs`` (doc_id, lang, text) with a language and a text.
 
-    Counts cover every row.  The driver gets at most 2**18 counts a language, and the cross-entropies of
-    ``calibration_rows`` rows, from which the scores' temperature is fitted.
+    At most ``calibration_rows`` rows of each language, and no more than about a tenth of them, chosen by a hash of the
+    id, are kept out of the models; the temperature of the scores is fitted on them.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
-    counts = (known.select("lang", "text").mapInArrow(_counted, "lang string, hash long, n long")
-              .groupBy("lang", "hash").agg(F.sum("n").alias("n")))
-    models = LanguageModels(counts.toPandas())
-    sample = [row for row in cross_entropies(known.limit(calibration_rows), models).collect()
-              if row["entropies"] and row["lang"] in models.languages]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).select("doc_id", "lang").withColumn("place", place)
+    chosen = stored(chosen.where(F.col("place") <= calibration_rows).select("doc_id").distinct(), "calibration")
+    models = _models(stored(count_runs(known.join(F.broadcast(chosen), "doc_id", "left_anti")), "counts"))
+    sample = [r for r in cross_entropies(known.join(F.broadcast(chosen), "doc_id", "left_semi"), models).collect()
+              if r["entropies"] and r["lang"] in models.languages]
     if sample:
-        models.calibrate(np.array([row["entropies"] for row in sample]),
-                         np.array([models.languages.index(row["lang"]) for row in sample]))
+        models.temperature = fitted_temperature(np.array([r["entropies"] for r in sample]),
+                                                np.array([models.languages.index(r["lang"]) for r in sample]))
     return models
 
 
 def predict_languages(docs: DataFrame, models: LanguageModels, reject_below: float = REJECT_BELOW) -> DataFrame:
-    """Per row: doc_id, lang_pred, score (probability from 0 to 1) and ``accepted`` (score not below the limit).
+    """Per id and text: doc_id, lang_pred, score (probability from 0 to 1) and ``accepted`` (score not below the limit).
 
     A NULL text, a text without letters, and any text if there are no models, is ``und`` with score 0 and not
-    accepted.  Ties go to the language first in the alphabet.  Repeated rows are judged alike; other columns are
-    left out.
+    accepted.  Ties go to the language first in the alphabet.  Rows repeated with id and text give one row; other
+    columns are left out.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(models)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shipped.value
-        for batch in batches:
-            langs, scores = [], []
-            for text in batch.column(1).to_pylist():
-                entropies = models.entropies(text)
-                best = None if entropies is None else int(entropies.argmin())
-                langs.append("und" if best is None else models.languages[best])
-                scores.append(0.0 if best is None else float(models.chances(entropies)[best]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return (rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    judged = cross_entropies(docs.select("doc_id", F.lit(None).cast("string").alias("lang"), "text"), models)
+    least = F.array_min("entropies")
+    weights: Column = F.aggregate("entropies", F.lit(0.0), lambda total, e: total + F.exp(models.temperature * (least - e)))
+    names = F.array(*map(F.lit, models.languages)).cast("array<string>")
+    lang = F.coalesce(F.get(names, F.array_position("entropies", least).cast("int") - 1), F.lit("und"))
+    return (judged.select("doc_id", lang.alias("lang_pred"), F.coalesce(1 / weights, F.lit(0.0)).alias("score"))
             .withColumn("accepted", (F.col("lang_pred") != "und") & (F.col("score") >= reject_below)))
 
 

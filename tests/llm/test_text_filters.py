@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import random
 import re
 
@@ -74,11 +75,55 @@ def test_languages_of_new_texts(spark):
     assert got[6]["lang_pred"] in known and all(0 <= r["score"] <= 1 for r in got.values())
 
 
-@pytest.mark.parametrize("order", range(3))
-def test_character_model_probabilities_sum_to_one(order):
-    import numpy as np
-    counts = np.random.default_rng(order).poisson(0.1 + order, (6, 6, 6)).astype(float)
-    assert np.allclose(language_id.kneser_ney(counts).sum(-1), 1)
+def test_languages_that_share_a_script(spark):
+    known = {"ru": "это было давно и мы его ещё не видели, когда они приехали", "uk": "це було давно і ми його ще не бачили, коли вони приїхали",
+             "zh": "我们没有看见他们的房子，这个问题很难说", "ja": "私たちは彼らの家を見ていない、この問題は難しいです"}
+    docs = spark.createDataFrame([(i, lang, text) for i, (lang, text) in enumerate([*known.items()] * 4)], "doc_id long, lang string, text string")
+    new = {1: ("ru", "они его видели"), 2: ("uk", "вони його бачили"), 3: ("zh", "这个房子很难看"), 4: ("ja", "この家は彼らのです")}
+    asked = spark.createDataFrame([(k, t) for k, (_, t) in new.items()] * 2, "doc_id long, text string")
+    models = language_id.train_languages(docs)
+    got = language_id.predict_languages(asked, models).collect()
+    assert sorted((r["doc_id"], r["lang_pred"]) for r in got) == [(k, lang) for k, (lang, _) in new.items()]
+    assert language_id.predict_languages(asked.limit(0), models).count() == 0
+    none = language_id.predict_languages(asked, language_id.train_languages(docs.limit(0))).collect()
+    assert {(r["lang_pred"], r["score"], r["accepted"]) for r in none} == {("und", 0.0, False)}
+
+
+def direct_kneser_ney(texts, discount):
+    """Probability of a run's last character after the others, straight from the definition."""
+    runs = [collections.Counter()]
+    for text in texts:
+        padded = "    " + " ".join(re.findall("[a-z]+", text)) + " "
+        runs[0].update(padded[i:i + 5] for i in range(len(padded) - 4))
+    for _ in range(4):
+        runs.append(collections.Counter(run[1:] for run in runs[-1]))
+    characters = len(runs[-1]) + 1
+
+    def p(run):
+        if not run:
+            return 1 / characters
+        after = {r: n for r, n in runs[5 - len(run)].items() if r[:-1] == run[:-1]}
+        if not after:
+            return p(run[1:])
+        return (max(after.get(run, 0) - discount, 0) + discount * len(after) * p(run[1:])) / sum(after.values())
+    return p
+
+
+def test_cross_entropies_equal_the_definition(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choice("aabbc d") for _ in range(60)) for _ in range(5)]
+    counts = language_id.count_runs(spark.createDataFrame([("x", t) for t in texts], "lang string, text string"))
+    models = language_id._models(counts)
+    new = ["abc dab", "zab bca", "dd  aab cb"]
+    docs = spark.createDataFrame([(i, None, t) for i, t in enumerate(new)], "doc_id long, lang string, text string")
+    p = direct_kneser_ney(texts, language_id.DISCOUNT)
+    assert sum(p("ab d" + c) for c in "abcd z") == pytest.approx(1)
+    for block_runs in (1000, 3):
+        got = {r["doc_id"]: r["entropies"][0] for r in language_id.cross_entropies(docs, models, block_runs).collect()}
+        for i, text in enumerate(new):
+            padded = "    " + " ".join(text.split()) + " "
+            expected = [-math.log(p(padded[k:k + 5])) for k in range(len(padded) - 4)]
+            assert got[i] == pytest.approx(sum(expected) / len(expected), rel=1e-5)
 
 
 def test_url_rules_and_learned_verdicts(spark):
