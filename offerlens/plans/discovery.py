@@ -1,14 +1,17 @@
-"""Answers for users of the dashboard that are prepared once for each snapshot."""
+"""Answers for users of the dashboard that the stored snapshots and captured pages give."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cube import indicator_cells, indicator_cube
+from ..operators import demand, employers
 from ..operators.pay_context import pay_precedents as precedents
 from ..operators.pay_context import skill_pay_premium as premium
 from ..operators.ranking import search_index, write_search_index
-from ..session import work_dir
+from ..session import checkpoint_root, table_path, work_dir
+from ..sources import drift
+from ..sources.pages import read_pages
 from ..vocab import DEFAULT_AS_OF, SEARCH_ROLES
 from .dashboard import latest, snapshots
 
@@ -35,3 +38,24 @@ def pay_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each skill adds to the pay of comparable offers."""
     return premium(snapshots(spark, data_dir))
+
+
+def skill_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which demand for each skill was steady."""
+    return demand.skill_change_points(snapshots(spark, data_dir))
+
+
+def skill_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stack that each skill of the current offers belongs to."""
+    return demand.skill_communities(latest(spark, data_dir))
+
+
+def employer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One id for all spellings of each employer."""
+    checkpoint_root(spark)
+    return employers.employer_entities(snapshots(spark, data_dir))
+
+
+def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when the raw offers carried each field, and with which type."""
+    return drift.raw_schema_drift(read_pages(spark, table_path(data_dir, "api_pages")))
