@@ -9,6 +9,7 @@ a log-probability for each language.  A text gets the language with the lowest c
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,10 +35,10 @@ BLOCK_RUNS = 1 << 21
 FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, ORDER, np.uint64) | np.uint64(1)
 
 
-@lru_cache(maxsize=1 << 16)
-def _kind(point: int) -> int:
-    """2 for a letter, 1 for a mark that belongs to one, 0 for anything else."""
-    return {"L": 2, "M": 1}.get(unicodedata.category(chr(point))[0], 0)
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For every code point: 2 for a letter, 1 for a mark that belongs to one, 0 for anything else."""
+    return np.array([{"L": 2, "M": 1}.get(unicodedata.category(chr(p))[0], 0) for p in range(sys.maxunicode + 1)], np.uint8)
 
 
 def character_runs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -47,11 +48,10 @@ def character_runs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """
     for at in range(0, len(text or ""), CHUNK):
         points = np.frombuffer(text[at:at + CHUNK].lower().encode("utf-32-le", "surrogatepass"), "<u4")
-        different, where = np.unique(points, return_inverse=True)
-        kinds = np.array([_kind(p) for p in different.tolist()])
+        kinds = _kinds()[points]
         if kinds.max() < 2:
             continue
-        points = np.concatenate([[GAP], np.where(kinds > 0, different, GAP)[where], [GAP]])
+        points = np.concatenate([[GAP], np.where(kinds > 0, points, GAP), [GAP]])
         points = points[1:][(points[1:] != GAP) | (points[:-1] != GAP)]
         points = np.concatenate([np.full(ORDER - 1, GAP), points]).astype(np.uint64)
         size = len(points) - ORDER + 1
@@ -64,21 +64,24 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes: dict[str | None, int] = {}
 
     def emptied(lang: str | None) -> pa.RecordBatch:
-        hashes, runs, counts = (np.concatenate(x) for x in zip(*held.pop(lang), strict=True))
-        hashes, first, where = np.unique(hashes, return_index=True, return_inverse=True)
-        names = np.ascontiguousarray(runs[first].astype("<u4")).view(f"<U{ORDER}").ravel()
-        total = np.bincount(where, counts).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(hashes), pa.string()), pa.array(names.tolist(), pa.string()),
-                                           pa.array(hashes), pa.array(total)], ["lang", "run", "hash", "n"])
+        pieces = held.pop(lang)
+        sizes[lang] = 0
+        points, hashes = (np.concatenate(x) for x in zip(*pieces, strict=True))
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        before = np.repeat(np.arange(len(pieces)) * (ORDER - 1), [len(h) for _, h in pieces])
+        at = order[starts]
+        runs = points[(at + before[at])[:, None] + np.arange(ORDER)].astype("<u4").view(f"<U{ORDER}").ravel()
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(runs.tolist(), pa.string()),
+                                           pa.array(ranked[starts]), pa.array(np.diff(starts, append=len(ranked)))], ["lang", "run", "hash", "n"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             for points, hashes in character_runs(text):
-                different, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                held.setdefault(lang, []).append((different, points[first[:, None] + np.arange(ORDER)], counts))
-                sizes[lang] = sizes.get(lang, 0) + len(different)
+                held.setdefault(lang, []).append((points, hashes))
+                sizes[lang] = sizes.get(lang, 0) + len(hashes)
                 if sizes[lang] > HELD_RUNS:
-                    sizes[lang] = 0
                     yield emptied(lang)
     for lang in list(held):
         yield emptied(lang)
