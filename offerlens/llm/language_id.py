@@ -125,12 +125,12 @@ def kneser_ney(counts: DataFrame, discount: float = DISCOUNT) -> DataFrame:
 
 @dataclass
 class LanguageModels:
-    """The languages, their probabilities by run, and the temperature of the scores."""
+    """The languages, their probabilities by run, and texts of known language to fit the scores on."""
 
     languages: list[str]
     runs: DataFrame
     characters: int
-    temperature: float = 1.0
+    sample: DataFrame | None = None
 
 
 def _models(counts: DataFrame) -> LanguageModels:
@@ -215,18 +215,14 @@ def train_languages(docs: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -
     """Models from all rows of ``docs`` (doc_id, lang, text) with a language and a text.
 
     At most ``calibration_rows`` rows of each language, and no more than about a tenth of them, chosen by a hash of the
-    id, are kept out of the models; the temperature of the scores is fitted on them.
+    id, are kept out of the models; the scores are fitted on them.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).select("doc_id", "lang").withColumn("place", place)
     chosen = stored(chosen.where(F.col("place") <= calibration_rows).select("doc_id").distinct(), "calibration")
     models = _models(stored(count_runs(known.join(F.broadcast(chosen), "doc_id", "left_anti")), "counts"))
-    sample = [r for r in cross_entropies(known.join(F.broadcast(chosen), "doc_id", "left_semi"), models).collect()
-              if r["entropies"] and r["lang"] in models.languages]
-    if sample:
-        models.temperature = fitted_temperature(np.array([r["entropies"] for r in sample]),
-                                                np.array([models.languages.index(r["lang"]) for r in sample]))
+    models.sample = stored(known.join(F.broadcast(chosen), "doc_id", "left_semi"), "calibration")
     return models
 
 
@@ -237,12 +233,16 @@ def predict_languages(docs: DataFrame, models: LanguageModels, reject_below: flo
     accepted.  Ties go to the language first in the alphabet.  Rows repeated with id and text give one row; other
     columns are left out.
     """
-    judged = cross_entropies(docs.select("doc_id", F.lit(None).cast("string").alias("lang"), "text"), models)
+    judged = docs.select("doc_id", F.lit(None).cast("string").alias("lang"), "text")
+    judged = stored(cross_entropies(judged if models.sample is None else judged.unionByName(models.sample), models), "entropies")
+    sample = [r for r in judged.where("lang IS NOT NULL AND entropies IS NOT NULL").collect() if r["lang"] in models.languages]
+    temperature = fitted_temperature(np.array([r["entropies"] for r in sample]),
+                                     np.array([models.languages.index(r["lang"]) for r in sample])) if sample else 1.0
     least = F.array_min("entropies")
-    weights: Column = F.aggregate("entropies", F.lit(0.0), lambda total, e: total + F.exp(models.temperature * (least - e)))
+    weights: Column = F.aggregate("entropies", F.lit(0.0), lambda total, e: total + F.exp(temperature * (least - e)))
     names = F.array(*map(F.lit, models.languages)).cast("array<string>")
     lang = F.coalesce(F.get(names, F.array_position("entropies", least).cast("int") - 1), F.lit("und"))
-    return (judged.select("doc_id", lang.alias("lang_pred"), F.coalesce(1 / weights, F.lit(0.0)).alias("score"))
+    return (judged.where("lang IS NULL").select("doc_id", lang.alias("lang_pred"), F.coalesce(1 / weights, F.lit(0.0)).alias("score"))
             .withColumn("accepted", (F.col("lang_pred") != "und") & (F.col("score") >= reject_below)))
 
 
