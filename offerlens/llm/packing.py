@@ -7,7 +7,8 @@ documents as fit the token budget at that bound form a batch.
 
 from __future__ import annotations
 
-import numpy as np
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,29 +22,41 @@ BUCKETS = 16
 TOKEN_BUDGET = 65_536
 SHARD_ROWS = 5_000
 SHARD_BATCHES = 50
-STEPS = 64
-EXACT_LENGTHS = 4096
+
+
+def _one_more_bucket(best: list[int], longest: list[int], below: list[int]) -> tuple[list[int], list[int]]:
+    """The least padded size of the texts up to each length with one more bucket, and where the last bucket starts.
+
+    A bucket that starts at ``k`` costs ``before[k] + (below[i + 1] - below[k]) * longest[i]``, a line in ``longest[i]``
+    that falls faster the larger ``k`` is.  Only the lines of the lower envelope are kept, so each is looked at twice.
+    """
+    before, lines, first, sizes, starts = [0, *best], [], 0, [], []
+    for i, top in enumerate(longest):
+        while len(lines) - first > 1:
+            k, j = lines[-2:]
+            if (before[i] - before[k]) * (below[j] - below[k]) > (before[j] - before[k]) * (below[i] - below[k]):
+                break
+            lines.pop()
+        lines.append(i)
+        while len(lines) - first > 1 and before[lines[first + 1]] - below[lines[first + 1]] * top < before[lines[first]] - below[lines[first]] * top:
+            first += 1
+        start = lines[first]
+        starts.append(start)
+        sizes.append(before[start] + (below[i + 1] - below[start]) * top)
+    return sizes, starts
 
 
 def length_bounds(longest: list[int], counts: list[int], buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` buckets with the least total padding.
 
-    ``longest`` holds the longest length of each histogram bin, ascending, ``counts`` the texts in it.
+    ``longest`` holds the different lengths, ascending, ``counts`` the texts of each.
     """
     if not longest:
         return []
-    top, below = np.array(longest, np.float64), np.concatenate([[0.0], np.cumsum(counts, dtype=np.float64)])
-    n = len(top)
-    best, cuts = below[1:] * top, [np.zeros(n, np.int64)]
+    n, below = len(longest), [0, *accumulate(counts)]
+    best, cuts = [held * top for held, top in zip(below[1:], longest, strict=True)], [[0] * n]
     for _ in range(min(buckets, n) - 1):
-        before = np.concatenate([[0.0], best])
-        start = np.zeros(n, np.int64)
-        better = np.empty(n)
-        for last in range(n):
-            cost = before[:last + 1] + (below[last + 1] - below[:last + 1]) * top[last]
-            start[last] = cost.argmin()
-            better[last] = cost[start[last]]
-        best = better
+        best, start = _one_more_bucket(best, longest, below)
         cuts.append(start)
     bounds, last = [], n - 1
     for start in reversed(cuts):
@@ -61,19 +74,13 @@ def pack_batches(docs: DataFrame, length: Column, id_col: str = "doc_id", bucket
     ``length`` gives a row's tokens; NULL and 0 take one token's room.  A text longer than the budget has a
     batch of its own.  Columns with one of the four names are replaced.  An empty table gives no rows.
 
-    Up to 4,096 different lengths are counted exactly, and the padding is the least possible.  With more, the histogram
-    has at most 64 bins for each doubling of the length, which adds less than a 64th to the padded size.  A bucket's rows are dealt by a hash of
-    the id to shards of some thousand rows, so that no bucket is ranked in one task; each shard may end with one
-    batch that is not full.
+    The padding is the least that so many buckets allow.  Spark's driver gets one number for each different length; there are
+    fewer of them than the square root of twice all tokens.  A bucket's rows are dealt by a hash of the id to shards of some
+    thousand rows, so that no bucket is ranked in one task; each shard may end with one batch that is not full.
     """
     tokens = F.greatest(F.coalesce(length.cast("long"), F.lit(0)), F.lit(1).cast("long"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), tokens.alias("n"))
-    step = F.pow(F.lit(2.0), F.greatest(F.lit(0), F.floor(F.log2("longest")) - int(np.log2(STEPS))))
-    lengths = stored(docs.select(tokens.alias("longest")).groupBy("longest").agg(F.count(F.lit(1)).alias("count")), "lengths")
-    histogram = sorted(lengths.limit(EXACT_LENGTHS + 1).collect())
-    if len(histogram) > EXACT_LENGTHS:
-        histogram = (lengths.groupBy((F.ceil(F.col("longest") / step) * step).alias("bin"))
-                     .agg(F.max("longest").alias("longest"), F.sum("count").alias("count")).orderBy("longest").collect())
+    histogram = sorted(docs.select(tokens.alias("longest")).groupBy("longest").agg(F.count(F.lit(1)).alias("count")).collect())
     bounds = length_bounds([r["longest"] for r in histogram], [r["count"] for r in histogram], buckets)
     bound, shards, capacity = (F.lit(1).cast("long") for _ in range(3))
     for low, high in reversed(list(zip([0, *bounds], bounds, strict=False))):

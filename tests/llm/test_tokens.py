@@ -61,6 +61,13 @@ def test_bounds_fall_between_lengths_that_are_close(spark):
     assert all(r["padded_to"] == r["n_tokens"] for r in rows)
 
 
+def test_padding_is_the_least_with_thousands_of_lengths(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), (F.col("id") + 1 + F.expr("IF(id < 2000, 0, 3001)")).alias("n"))
+    lengths = sorted(r["n"] for r in docs.collect())
+    least = min(k * lengths[k - 1] + (len(lengths) - k) * lengths[-1] for k in range(1, len(lengths)))
+    assert packing.pack_batches(docs, F.col("n"), buckets=2).agg(F.sum("padded_to")).first()[0] == least
+
+
 def test_packed_lengths_are_tokens_not_words(spark, ranks):
     texts = [None, "", "two words", "QmFzZTY0" * 500, "漢字仮名" * 300]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
