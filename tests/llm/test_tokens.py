@@ -68,6 +68,12 @@ def test_padding_is_the_least_with_thousands_of_lengths(spark):
     assert packing.pack_batches(docs, F.col("n"), buckets=2).agg(F.sum("padded_to")).first()[0] == least
 
 
+def test_corpus_batches_have_the_least_padding_with_thousands_of_lengths(spark):
+    docs = spark.range(4200).select(F.col("id").alias("doc_id"), F.expr("repeat(' a', int(id) + 1)").alias("text"))
+    bounds = packing.length_bounds(list(range(1, 4201)), [1] * 4200, packing.BUCKETS)
+    assert sorted(r[0] for r in corpus_pipeline.pack(spark, docs, "").select("padded_to").distinct().collect()) == bounds
+
+
 def test_packed_lengths_are_tokens_not_words(spark, ranks):
     texts = [None, "", "two words", "QmFzZTY0" * 500, "漢字仮名" * 300]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
