@@ -103,6 +103,39 @@ def test_every_similar_pair_of_sets_shares_a_signature(percent):
             assert len(np.intersect1d(signed(a), signed(b)))
 
 
+def test_sets_that_only_quote_a_common_passage_share_no_signature():
+    def signed(tokens, common):
+        rare = shingle_join.without(tokens, common)
+        return np.concatenate([signatures(tokens, 85, level, rare) for level in levels(len(tokens), 85)])
+
+    draw = np.random.default_rng(2)
+    passage = np.sort(draw.integers(1, 1 << 62, 80, np.uint64))
+    quoting = [np.unique(np.concatenate([passage, draw.integers(1, 1 << 62, 120, np.uint64)])) for _ in range(60)]
+    found = np.concatenate([signed(q, passage) for q in quoting])
+    assert len(np.unique(found)) == len(found)
+    for kept in [0.0, 0.1, 0.3, 0.5, 0.8, 0.95, 1.0] * 20:
+        a = quoting[draw.integers(len(quoting))]
+        b = np.unique(np.concatenate([a[draw.random(len(a)) > 0.05], draw.integers(1, 1 << 62, 3, np.uint64)]))
+        common = np.union1d(a, b)[draw.random(len(np.union1d(a, b))) < kept]
+        if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
+            assert len(np.intersect1d(signed(a, common), signed(b, common)))
+
+
+def test_common_tokens_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "COMMON_TEXTS", 3)
+    monkeypatch.setattr(shingle_join, "BUCKET_TOKENS", 100)
+    draw = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for i in range(0, 60, 2):
+        words = passage[:draw.randrange(61)] + [f"w{i}-{k}" for k in range(draw.randrange(1, 60))]
+        texts += [(i, " ".join(words)), (i + 1, " ".join([*words[:-1], "other"]))]
+    sets = {k: shingles(t, 5) for k, t in texts}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = {r["doc_id"]: r["component_id"] for r in similar_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == components(sets, linked)
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     centres = np.repeat(draw.standard_normal((30, 24)), 5, axis=0)
