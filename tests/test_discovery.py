@@ -46,6 +46,7 @@ def test_cube_rows_equal_indicators_of_the_filtered_offers(spark, data_root, fol
         agrees(cube[key], apply_search(offers, spec_of({f: [v] for f, v in zip(FACETS, key, strict=True) if v != ALL})))
     roles = indicator_cells(offers).select(F.explode("role").alias("role")).distinct().count()
     assert {k[0] for k in cube if k[1:] == (ALL,) * 5} and len({k[0] for k in cube}) == roles + 1
+    offers.unpersist()
 
 
 def test_several_values_count_an_offer_once(spark, sf001):
@@ -58,6 +59,8 @@ def test_several_values_count_an_offer_once(spark, sf001):
     assert indicator_cube(indicator_cells(offers.limit(0))).count() == 0
     with pytest.raises(ValueError):
         indicators_for(cells, city=["Paris"])
+    cells.unpersist()
+    offers.unpersist()
 
 
 def words(text):
