@@ -20,8 +20,7 @@ from offerlens.session import table_path
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
-SHARD_ROWS = 5_000
-SHARD_BATCHES = 50
+SLICE_BITS = 10
 
 
 def _one_more_bucket(best: list[int], longest: list[int], below: list[int]) -> tuple[list[int], list[int]]:
@@ -75,30 +74,31 @@ def pack_batches(docs: DataFrame, length: Column, id_col: str = "doc_id", bucket
     batch of its own.  Columns with one of the four names are replaced.  An empty table gives no rows.
 
     The padding is the least that so many buckets allow.  Spark's driver gets one number for each different length; there are
-    fewer of them than the square root of twice all tokens.  A bucket's rows are dealt by a hash of the id to shards of some
-    thousand rows, so that no bucket is ranked in one task; each shard may end with one batch that is not full.
+    fewer of them than the square root of twice all tokens.  A bucket's rows stand in one order, by a hash of the id, and
+    each batch takes the next ones, so only the last batch of a bucket may not be full.  The order is cut into slices that are ranked
+    apart, each from the number of rows before it, so no bucket is ranked in one task.  ``batch_id`` is the bound, 0 and the batch's number.
     """
     tokens = F.greatest(F.coalesce(length.cast("long"), F.lit(0)), F.lit(1).cast("long"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), tokens.alias("n"))
-    histogram = sorted(docs.select(tokens.alias("longest")).groupBy("longest").agg(F.count(F.lit(1)).alias("count")).collect())
-    bounds = length_bounds([r["longest"] for r in histogram], [r["count"] for r in histogram], buckets)
-    bound, shards, capacity = (F.lit(1).cast("long") for _ in range(3))
-    for low, high in reversed(list(zip([0, *bounds], bounds, strict=False))):
-        held = sum(r["count"] for r in histogram if low < r["longest"] <= high)
-        room = max(1, token_budget // high)
-        fits = F.col("n") <= high
-        bound = F.when(fits, F.lit(high)).otherwise(bound)
-        capacity = F.when(fits, F.lit(room)).otherwise(capacity)
-        shards = F.when(fits, F.lit(-(-held // max(SHARD_ROWS, SHARD_BATCHES * room)))).otherwise(shards)
-    key = F.xxhash64(F.col("row")[id_col])
-    rows = rows.withColumns({"bound": bound, "capacity": capacity, "shard": F.pmod(key, shards)})
-    place = F.row_number().over(Window.partitionBy("bound", "shard").orderBy(F.xxhash64(F.lit(1), F.col("row")[id_col]),
-                                                                             F.col("row")[id_col])) - 1
-    rows = rows.withColumn("place", place)
+    place = F.xxhash64(F.lit(1), F.col(id_col))
+    part = F.shiftright(place, 64 - SLICE_BITS)
+    lengths = stored(docs.select(tokens.alias("n"), part.alias("slice")).groupBy("n", "slice").agg(F.count(F.lit(1)).alias("count")), "lengths")
+    histogram = sorted(lengths.groupBy("n").agg(F.sum("count").alias("count")).collect())
+    bounds = length_bounds([r["n"] for r in histogram], [r["count"] for r in histogram], buckets)
+    bound = capacity = F.lit(1).cast("long")
+    for high in reversed(bounds):
+        bound = F.when(F.col("n") <= high, F.lit(high).cast("long")).otherwise(bound)
+        capacity = F.when(F.col("n") <= high, F.lit(max(1, token_budget // high)).cast("long")).otherwise(capacity)
+    earlier = Window.partitionBy("bound").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (lengths.groupBy(bound.alias("bound"), "slice").agg(F.sum("count").alias("count"))
+              .select("bound", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")))
+    rows = (docs.select(F.struct(*docs.columns).alias("row"), tokens.alias("n"), place.alias("place"), part.alias("slice"))
+            .withColumns({"bound": bound, "capacity": capacity}).join(F.broadcast(before), ["bound", "slice"]))
+    rank = F.row_number().over(Window.partitionBy("bound", "slice").orderBy("place", F.col("row")[id_col]))
+    rows = rows.withColumn("at", F.col("before") + rank - 1)
     values = {c: F.col("row")[c] for c in docs.columns}
-    values |= {"n_tokens": F.col("n"), "padded_to": F.col("bound"), "batch_id": F.concat_ws(
-        "-", "bound", "shard", F.floor(F.col("place") / F.col("capacity"))),
-        "slot": (F.col("place") % F.col("capacity")).cast("int")}
+    values |= {"n_tokens": F.col("n"), "padded_to": F.col("bound"),
+               "batch_id": F.concat_ws("-", "bound", F.lit(0), F.floor(F.col("at") / F.col("capacity"))),
+               "slot": (F.col("at") % F.col("capacity")).cast("int")}
     return rows.select(*[value.alias(name) for name, value in values.items()])
 
 

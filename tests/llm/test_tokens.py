@@ -55,6 +55,13 @@ def test_batches_keep_every_row_and_the_budget(spark):
     assert packing.pack_batches(docs.limit(0), F.col("n")).count() == 0
 
 
+def test_only_the_last_batch_of_a_length_is_not_full_however_many_texts(spark):
+    for n in (900, 30_020):
+        docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(100).alias("n"))
+        sizes = sorted(r["count"] for r in packing.pack_batches(docs, F.col("n"), token_budget=5000).groupBy("batch_id").count().collect())
+        assert sizes == sorted([50] * (n // 50) + [n % 50] * (n % 50 > 0))
+
+
 def test_bounds_fall_between_lengths_that_are_close(spark):
     docs = spark.createDataFrame([(i, 1001 if i else 1003) for i in range(20)], "doc_id long, n int")
     rows = packing.pack_batches(docs, F.col("n"), buckets=2).collect()
