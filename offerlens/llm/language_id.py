@@ -125,12 +125,13 @@ def kneser_ney(counts: DataFrame, discount: float = DISCOUNT) -> DataFrame:
 
 @dataclass
 class LanguageModels:
-    """The languages, their probabilities by run, and texts of known language to fit the scores on."""
+    """The languages, their probabilities by run, texts of known language to fit the scores on, and the runs trained on."""
 
     languages: list[str]
     runs: DataFrame
     characters: int
     sample: DataFrame | None = None
+    counted: DataFrame | None = None
 
 
 def _models(counts: DataFrame) -> LanguageModels:
@@ -162,14 +163,35 @@ def run_probabilities(runs: DataFrame, models: LanguageModels) -> DataFrame:
     return found
 
 
+def hash_index(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sorted hashes with a last one that ends every search, and where those with the same upper bits begin."""
+    bits = len(hashes).bit_length() + 1
+    starts = np.searchsorted(hashes, np.arange(-1 << (bits - 1), 1 << (bits - 1), dtype=np.int64) << (64 - bits)).astype(np.int32)
+    return np.append(hashes, np.iinfo(np.int64).max), starts, bits
+
+
+def find_hashes(found: np.ndarray, hashes: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each one of ``found`` in an index; that of the last hash if it is not there."""
+    at = starts[(found >> (64 - bits)) + (1 << (bits - 1))]
+    later = np.flatnonzero(hashes[at] < found)
+    while len(later):
+        at[later] += 1
+        later = later[hashes[at[later]] < found[later]]
+    return np.where(hashes[at] == found, at, len(hashes) - 1)
+
+
 def cross_entropies(docs: DataFrame, models: LanguageModels, block_runs: int = BLOCK_RUNS) -> DataFrame:
     """Per id and text of ``docs``: doc_id, lang and ``entropies``, one per language; NULL for a text without letters.
 
+    Rows with ``trained``, if there is such a column, are texts whose runs the models have counted; they are not counted again.
     The texts are read once for each block of at most about ``block_runs`` different runs, which bounds what is sent to tasks.
     """
     spark, size = docs.sparkSession, len(models.languages)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
-    different = count_runs(texts.select(F.lit(None).cast("string").alias("lang"), "text")).select("run", "hash")
+    new = docs if models.counted is None or "trained" not in docs.columns else docs.where(~F.coalesce("trained", F.lit(False)))
+    different = count_runs(new.select(F.lit(None).cast("string").alias("lang"), "text")).select("run", "hash")
+    if new is not docs:
+        different = different.unionByName(models.counted).distinct()
     known = run_probabilities(stored(different, "runs"), models)
     blocks = max(1, -(-known.count() // block_runs))
     sums = [f"s{k}" for k in range(size)]
@@ -179,17 +201,16 @@ def cross_entropies(docs: DataFrame, models: LanguageModels, block_runs: int = B
         hashes = rows["hash"].to_numpy()
         order = np.argsort(hashes)
         logs = rows["p"].combine_chunks().flatten().to_numpy().reshape(len(hashes), size)[order].astype(np.float32)
-        shipped = spark.sparkContext.broadcast((np.append(hashes[order], 0), np.concatenate([logs, np.zeros((1, size), np.float32)])))
+        shipped = spark.sparkContext.broadcast((hash_index(hashes[order]), np.concatenate([logs, np.zeros((1, size), np.float32)])))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes, logs = shipped.value
+            index, logs = shipped.value
             for batch in batches:
                 n, total = np.zeros(len(batch), np.int64), np.zeros((len(batch), size))
                 for row, text in enumerate(batch.column(3).to_pylist()):
                     for _, found in character_runs(text):
                         n[row] += len(found)
-                        at = np.searchsorted(hashes[:-1], found)
-                        total[row] += logs[np.where(hashes[at] == found, at, len(logs) - 1)].sum(0, dtype=np.float64)
+                        total[row] += logs[find_hashes(found, *index)].sum(0, dtype=np.float64)
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n), *[pa.array(c) for c in total.T]],
                                                  ["doc_id", "lang", "text_hash", "n", *sums])
 
@@ -221,20 +242,25 @@ def train_languages(docs: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).select("doc_id", "lang").withColumn("place", place)
     chosen = stored(chosen.where(F.col("place") <= calibration_rows).select("doc_id").distinct(), "calibration")
-    models = _models(stored(count_runs(known.join(F.broadcast(chosen), "doc_id", "left_anti")), "counts"))
+    counts = stored(count_runs(known.join(F.broadcast(chosen), "doc_id", "left_anti")), "counts")
+    models = _models(counts)
+    models.counted = counts.select("run", "hash")
     models.sample = stored(known.join(F.broadcast(chosen), "doc_id", "left_semi"), "calibration")
     return models
 
 
-def predict_languages(docs: DataFrame, models: LanguageModels, reject_below: float = REJECT_BELOW) -> DataFrame:
+def predict_languages(docs: DataFrame, models: LanguageModels, reject_below: float = REJECT_BELOW,
+                      trained: Column | None = None) -> DataFrame:
     """Per id and text: doc_id, lang_pred, score (probability from 0 to 1) and ``accepted`` (score not below the limit).
 
     A NULL text, a text without letters, and any text if there are no models, is ``und`` with score 0 and not
     accepted.  Ties go to the language first in the alphabet.  Rows repeated with id and text give one row; other
-    columns are left out.
+    columns are left out.  ``trained`` may tell which rows of ``docs`` were given to ``train_languages`` with a language, which
+    saves counting their runs again.
     """
-    judged = docs.select("doc_id", F.lit(None).cast("string").alias("lang"), "text")
-    judged = stored(cross_entropies(judged if models.sample is None else judged.unionByName(models.sample), models), "entropies")
+    judged = docs.select("doc_id", F.lit(None).cast("string").alias("lang"), "text", (F.lit(False) if trained is None else trained).alias("trained"))
+    judged = judged if models.sample is None else judged.unionByName(models.sample.withColumn("trained", F.lit(False)))
+    judged = stored(cross_entropies(judged, models), "entropies")
     sample = [r for r in judged.where("lang IS NOT NULL AND entropies IS NOT NULL").collect() if r["lang"] in models.languages]
     temperature = fitted_temperature(np.array([r["entropies"] for r in sample]),
                                      np.array([models.languages.index(r["lang"]) for r in sample])) if sample else 1.0
@@ -250,5 +276,5 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a third of them, by a hash of the id, is held out of training."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    predicted = predict_languages(docs, train_languages(docs.where(~held_out)))
+    predicted = predict_languages(docs, train_languages(docs.where(~held_out)), trained=~held_out & F.col("lang").isNotNull())
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")

@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,27 @@ def direct_kneser_ney(texts, discount):
     return p
 
 
+def test_hashes_are_found_where_they_stand():
+    rng = np.random.default_rng(2)
+    for size, spread in ((0, 1 << 63), (1, 1 << 63), (5000, 1 << 63), (5000, 20_000)):
+        hashes = np.unique(rng.integers(-spread, spread - 1, size))
+        asked = np.concatenate([hashes, hashes + 1, rng.integers(-spread, spread - 1, 1000)])
+        places = {h: k for k, h in enumerate(hashes.tolist())}
+        found = language_id.find_hashes(asked, *language_id.hash_index(hashes))
+        assert found.tolist() == [places.get(h, len(hashes)) for h in asked.tolist()]
+
+
+def test_runs_of_texts_trained_on_are_not_counted_again(spark, monkeypatch):
+    texts = [(k, lang, f"{words} {k}" * 3) for k, (lang, words) in enumerate([("en", "the cat and the dog"), ("fr", "le chat et le chien")] * 20)]
+    docs = spark.createDataFrame([*texts, (90, None, "un chat noir"), (91, "en", None)], "doc_id long, lang string, text string")
+    models = language_id.train_languages(docs)
+    expected = language_id.predict_languages(docs, models).sort("doc_id").collect()
+    counted, count_runs = [], language_id.count_runs
+    monkeypatch.setattr(language_id, "count_runs", lambda rows: counted.append(rows.count()) or count_runs(rows))
+    assert language_id.predict_languages(docs, models, trained=F.col("lang").isNotNull()).sort("doc_id").collect() == expected
+    assert counted == [1 + models.sample.count()]
+
+
 def test_cross_entropies_equal_the_definition(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choice("aabbc d") for _ in range(60)) for _ in range(5)]
