@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.llm.components import connected_components
 from offerlens.llm.embedding_dedup import near_vectors
@@ -171,3 +172,16 @@ def test_default_recall_of_pairs_just_above_the_limit(spark):
     rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([first, second]))]
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("n_links > 0").count()
     assert found >= 0.93 * len(rows)
+
+
+def test_small_groups_are_compared_in_many_tasks(spark):
+    rows = spark.range(400).select("id", F.expr("id div 2").alias("grp"), F.lit(1).alias("chunks"), F.lit(10).alias("n_shingles"),
+                                   F.lit(bytes([1] * 10)).alias("held"))
+    links = shingle_join._links_in_groups(rows, 80, exact=False, parts=20)
+    tasks = links.select("a", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["a"] for r in tasks) == list(range(1, 400, 2))
+    assert len({r["task"] for r in tasks}) > 15
+
+
+def test_large_tables_are_sampled_in_proportion():
+    assert [shingle_join.sample_step(n) for n in (0, 5000, 25_000, 320_000, 10_000_000)] == [1, 1, 3, 32, 32]
