@@ -9,8 +9,8 @@ Plan: skills made only of word characters are found by splitting the text
 once on non-word runs and keeping the tokens found in the vocabulary (a
 hash-set membership test per token, independent of the vocabulary size).
 Only the few skills that hold spaces or punctuation ("ci/cd", "power bi")
-need a regex, and each is guarded by a cheap ``contains`` test.  One
-alternation regex would be wrong: it cannot report overlapping matches.
+need a regex, and only in texts that hold each of their words as a token.
+One alternation regex would be wrong: it cannot report overlapping matches.
 """
 
 from __future__ import annotations
@@ -51,12 +51,21 @@ def tag_skills(text, skills=DEFAULT_SKILLS, lowered: bool = False) -> Column:
     """
     src = (F.col(text) if isinstance(text, str) else text) if lowered else skill_text(text)
     words, phrases = split_vocabulary(skills)
-    found = F.filter(F.split(src, NON_WORD_RUN), lambda tok: tok.isin(*sorted(words))) if words \
+    parts = {p: re.findall(r"\w+", p) for p in phrases}
+    known = sorted({*words, *(w for p in phrases for w in parts[p])})
+    tokens = F.filter(F.split(src, NON_WORD_RUN), lambda tok: tok.isin(*known)) if known \
         else F.array().cast("array<string>")
-    if phrases:
-        hits = [
-            F.when(src.contains(p) & src.rlike(f"(?<!{WORD}){_java_quote(p)}(?!{WORD})"), F.lit(p))
-            for p in phrases
-        ]
-        found = F.concat(found, F.array_compact(F.array(*hits)))
-    return F.array_sort(F.array_distinct(found))
+
+    def matched(seen: Column) -> Column:
+        hits = []
+        for p in phrases:
+            # The literal comes first: the regex engine then skips ahead to it.
+            hit = src.rlike(f"{_java_quote(p)}(?<!{WORD}{_java_quote(p)})(?!{WORD})")
+            for w in reversed(parts[p]):
+                hit = F.array_contains(seen, w) & hit
+            hits.append(F.when(hit, F.lit(p)))
+        found = F.filter(seen, lambda tok: tok.isin(*sorted(words))) if words else F.array().cast("array<string>")
+        return F.concat(found, F.array_compact(F.array(*hits))) if hits else found
+
+    # The one-element array names the tokens, so that the text is split once.
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(F.array(tokens), matched))))

@@ -145,6 +145,8 @@ def test_fingerprint(spark):
     ("pyspark", ["pyspark"], ["spark"]),
     ("Azure Synapse, scikit-learn", ["azure", "azure synapse", "scikit", "scikit-learn", "synapse"], ["sklearn"]),
     ("power_bi and powerbi", ["powerbi"], ["power bi"]),
+    ("the power of BI", [], ["power bi", "power"]),
+    ("xpower bi, bi power; Power BI", ["power bi"], []),
 ])
 def test_skills(spark, text, has, lacks):
     got = one(spark, tag_skills("x"), text)
