@@ -285,6 +285,7 @@ def formatted_plan(df):
 
 
 def test_filters_reach_the_parquet_scan(spark, sf001):
+    spark.catalog.clearCache()  # a frame cached by another test would stand in for the scan
     plan = formatted_plan(apply_search(D.latest(spark, sf001), SearchSpec(source="wttj", days=7, contracts=("CDI",))))
     for pushed in ("EqualTo(source,wttj)", "GreaterThanOrEqual(date_publication,2024-01-24)",
                    "EqualTo(type_contrat,CDI)", "EqualTo(date_partition,ScalarSubquery"):
